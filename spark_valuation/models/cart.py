@@ -1,0 +1,149 @@
+"""Grow one squared-error regression tree on the bounded batch of rows that a task holds.
+
+The forest and the boosting job decide which rows meet in a task; this module is their shared
+in-task step. Trees grow level by level and try every threshold (Breiman et al. 1984).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+# A tree is an array of nodes with the root first. A row moves to `child` if its value of
+# `feature` is at most `threshold`, and to `child + 1` otherwise. A leaf is its own child.
+NODE = np.dtype([("feature", "<i4"), ("threshold", "<f4"), ("child", "<i4"), ("value", "<f8")])
+
+
+def from_bytes(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, dtype=NODE)
+
+
+def is_leaf(tree: np.ndarray) -> np.ndarray:
+    return tree["child"] == np.arange(len(tree))
+
+
+def find_leaves(tree: np.ndarray, features: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """The node at which each row of a feature matrix ends, or each of the given rows."""
+    rows = np.arange(len(features)) if rows is None else rows
+    cells = features.ravel(order="F")
+    column_start = tree["feature"].astype(np.intp) * len(features)
+    threshold, child = tree["threshold"].copy(), tree["child"].astype(np.intp)
+    leaves = np.zeros(len(rows), dtype=np.intp)
+    places, nodes = np.arange(len(rows)), leaves.copy()
+    while len(rows):
+        moved = child[nodes] + (cells[column_start[nodes] + rows] > threshold[nodes])
+        travelling, nodes = moved != nodes, moved
+        # Setting finished rows aside has a cost, so wait until they are the majority.
+        if 2 * np.count_nonzero(travelling) < len(rows):
+            leaves[places] = nodes
+            places, rows, nodes = places[travelling], rows[travelling], nodes[travelling]
+    return leaves
+
+
+class TreeGrower:
+    """Sorts a feature matrix once and then grows trees on it for any labels.
+
+    Only cells above their column's minimum can end up right of a threshold, so only those are
+    kept. A 0/1 column therefore costs as much as it has ones.
+    """
+
+    def __init__(self, features: np.ndarray, rng: np.random.Generator):
+        self._floor = features.min(axis=0)
+        columns, rows = np.divmod(np.flatnonzero((features > self._floor).T), len(features))
+        values = features[rows, columns]
+        # Equally good splits go to the earlier column, so each grower draws its own column order.
+        order = np.lexsort((-values, rng.permutation(features.shape[1])[columns]))
+        self._rows, columns, values = rows[order], columns[order], values[order]
+        distinct = _run_starts(columns, values)
+        self._codes = (np.cumsum(distinct) - 1).astype(np.int32)
+        self._code_column, self._code_value = columns[distinct], values[distinct]
+
+    def grow(self, labels: np.ndarray, weights: np.ndarray, max_depth: float, leaf_rows: float = 1) -> np.ndarray:
+        """Split every node of more than `leaf_rows` rows until its labels or features are constant."""
+        rows, codes = self._rows, self._codes
+        members = np.arange(len(labels))
+        node_of = np.zeros(len(labels), dtype=np.intp)
+        centred = np.zeros(len(labels))
+        levels, n_nodes, n_before = [], 1, 0
+        while True:
+            nodes, label, weight = node_of[members], labels[members], weights[members]
+            node_weight = np.bincount(nodes, weight, n_nodes)
+            level = np.zeros(n_nodes, dtype=NODE)
+            level["value"] = np.bincount(nodes, weight * label, n_nodes) / node_weight
+            level["threshold"] = np.inf
+            level["child"] = n_before + np.arange(n_nodes)
+            levels.append(level)
+            n_before += n_nodes
+            if len(levels) > max_depth or not len(rows):
+                break
+
+            some_label = np.empty(n_nodes)
+            some_label[nodes] = label
+            splittable = np.bincount(nodes, label != some_label[nodes], n_nodes) > 0
+            splittable &= np.bincount(nodes, minlength=n_nodes) > leaf_rows
+            centred[members] = weight * (label - level["value"][nodes])
+            split, column, threshold, right_rows = self._best_splits(
+                rows, codes, node_of[rows], centred, weights, node_weight, splittable
+            )
+            if not len(split):
+                break
+            level["feature"][split] = column
+            level["threshold"][split] = threshold
+            level["child"][split] = n_before + 2 * np.arange(len(split))
+
+            first_child = np.full(n_nodes, -1)
+            first_child[split] = 2 * np.arange(len(split))
+            node_of[members] = first_child[nodes]
+            members = members[node_of[members] >= 0]
+            node_of[right_rows] += 1
+            side = np.zeros(len(labels), dtype=np.int8)
+            side[members] = 1
+            side[right_rows] = 2
+            cell_side = side[rows]
+            # All left cells, then all right cells: each child's cells stay together and sorted.
+            order = np.concatenate([np.flatnonzero(cell_side == 1), np.flatnonzero(cell_side == 2)])
+            rows, codes, n_nodes = rows[order], codes[order], 2 * len(split)
+        return np.concatenate(levels)
+
+    def _best_splits(self, rows, codes, cell_nodes, centred, weights, node_weight, splittable):
+        """The nodes that split, their columns and thresholds, and the rows that go right."""
+        run_first = np.flatnonzero(_run_starts(cell_nodes, codes))
+        run_end = np.append(run_first[1:], len(rows))
+        node, code = cell_nodes[run_first], codes[run_first]
+        column = self._code_column[code]
+        opens_column = _run_starts(node, column)
+        column_first = np.maximum.accumulate(run_first * opens_column)
+
+        right_weight = _range_sums(weights[rows], column_first, run_end)
+        right_sum = _range_sums(centred[rows], column_first, run_end)
+        balance = right_weight * (node_weight[node] - right_weight)
+        gain = np.divide(right_sum**2, balance, out=np.full(len(node), -1.0), where=balance > 0)
+
+        best_gain = np.zeros(len(node_weight))
+        np.maximum.at(best_gain, node, gain)
+        best_gain[~splittable] = np.nan
+        best = np.flatnonzero(gain == best_gain[node])
+        best = best[_run_starts(node[best])]
+
+        following = np.minimum(best + 1, len(code) - 1)
+        is_lowest = opens_column[following] | (following == best)
+        lower = np.where(is_lowest, self._floor[column[best]], self._code_value[code[following]])
+        upper = self._code_value[code[best]]
+        middle = lower / 2 + upper / 2
+        lengths = run_end[best] - column_first[best]
+        right_cells = np.arange(lengths.sum()) + np.repeat(run_end[best] - np.cumsum(lengths), lengths)
+        return node[best], column[best], np.where(middle < upper, middle, lower), rows[right_cells]
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """True where any key differs from the position before."""
+    starts = np.zeros(len(keys[0]), dtype=bool)
+    starts[:1] = True
+    for key in keys:
+        starts[1:] |= key[1:] != key[:-1]
+    return starts
+
+
+def _range_sums(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    running = np.zeros(len(values) + 1)
+    np.cumsum(values, out=running[1:])
+    return running[end] - running[first]

@@ -1,0 +1,121 @@
+"""Where jobs keep intermediate and final tables.
+
+Intermediate data goes to the shared folder named by `spark.checkpoint.dir`, so it outlives any
+executor. All paths go through Hadoop's file system layer and may be on HDFS or an object store.
+"""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`. Only a local session may lack the setting."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="spark-valuation-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a reliable checkpoint. For narrow tables that are read back whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into Parquet, so that later passes read only the columns they need.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a file, or of the first data file found under a folder."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            io = spark._jvm.java.io
+            reader = io.BufferedReader(io.InputStreamReader(file_system.open(status.getPath()), "UTF-8"))
+            try:
+                return reader.readLine()
+            finally:
+                reader.close()
+    return None
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+class OutputFolder:
+    """The named tables that a job writes, each in a subfolder. Nothing else in the folder is touched.
+
+    Without a path, a new folder under `spark.checkpoint.dir` is used.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def subfolder(self, name: str) -> OutputFolder:
+        return OutputFolder(self.spark, self.path(name))
+
+    def has(self, name: str) -> bool:
+        """Whether the table was written to the end."""
+        return exists(self.spark, self.path(f"{name}/_SUCCESS"))
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the table as Parquet, in place of an earlier or unfinished copy, and read it back."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
+        return self.read(name, rows.schema)
+
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table if an earlier run finished it; otherwise build and store it now."""
+        return self.read(name) if self.has(name) else self.write(name, build())
+
+    def write_settings(self, name: str, settings: Mapping[str, Any]) -> None:
+        """Store a few values as one line of JSON."""
+        line = self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(settings)))
+        line.write.mode("overwrite").text(self.path(name))
+
+    def read_settings(self, name: str) -> dict[str, Any]:
+        return json.loads(self.spark.read.text(self.path(name)).first()[0])
