@@ -1,27 +1,67 @@
 """Point-in-polygon matching as an equi-join on grid cells.
 
 The polygon layer becomes a table with one row per grid cell, holding for every ring that reaches
-the cell just what the even-odd ray test needs there (Hormann and Agathos 2001). A point joins its
-one cell and is tested against a handful of edges, however detailed the polygons are. Points are
-neither multiplied nor, while the cell table is small enough to broadcast, shuffled.
+the cell just what the even-odd ray test needs there (Hormann and Agathos 2001). The grid lines are
+quantiles of the vertices, so cells are small where borders are dense. A point joins its one cell
+and is tested against a few edges. Points are neither multiplied nor, while the cell table is small
+enough to broadcast, shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spark_valuation.functions.geometry import ordinates, ray_crosses_edge, touches_edge
 from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.sources.storage import materialize
 
 BROADCAST_BYTES = 256 << 20
-_VERTICES_PER_CELL = 8
-_BYTES_PER_EDGE = 64
-_BYTES_PER_RING = 128
+_VERTICES_PER_CELL = 4
+_RING_BYTES = "128 + octet_length(to_json(feature)) + 64 * size(edges) + 8 * size(steps)"
+
+# The test of the point (_x, _y) against a ring `r` with edges `e`. The ray goes east, and a vertex
+# on it counts as below it. A point on an edge makes the count null: the line belongs to a hole,
+# but not to an outline.
+_TURN = "(e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1)"
+_CROSSINGS = f"""
+    aggregate(r.edges, size(filter(r.steps, height -> height > _y)), (n, e) ->
+        CASE WHEN _y < e.y1 OR _y > e.y2 THEN n
+             WHEN {_TURN} = 0 AND _x >= least(e.x1, e.x2) AND _x <= greatest(e.x1, e.x2) THEN NULL
+             WHEN {_TURN} > 0 AND _y < e.y2 THEN n + 1
+             ELSE n END)"""
+_HITS = f"if(isnan(_x + _y), NULL, filter(_rings, r -> coalesce({_CROSSINGS} % 2 = 1, r.is_hole)))"
+_CONTAINING = """
+    coalesce(sort_array(array_distinct(
+        filter(_hits, r -> NOT exists(_hits, h -> h.is_hole AND h.feature = r.feature AND h.polygon_no = r.polygon_no))
+            .feature)), array())"""
+
+
+class Grid(NamedTuple):
+    """The lines between grid columns and between grid rows, from minus to plus infinity."""
+
+    x_lines: list[float]
+    y_lines: list[float]
+
+    @classmethod
+    def fitted_to(cls, rings: DataFrame) -> Grid:
+        """A grid whose number of cells is in proportion to the vertices, whatever area they span."""
+        points = rings.selectExpr("explode(ring) AS vertex")
+        n_lines = math.isqrt(points.count() // _VERTICES_PER_CELL) + 1
+        levels = "array({})".format(", ".join(f"{i / n_lines!r}D" for i in range(n_lines + 1)))
+        found = points.selectExpr(*[f"percentile_approx(vertex[{axis}], {levels}, {4 * n_lines})" for axis in (0, 1)])
+        return cls(*[sorted({-math.inf, *(lines or [0.0]), math.inf}) for lines in found.first()])
+
+    def with_cells(self, rows: DataFrame, xs: dict[str, str], ys: dict[str, str]) -> DataFrame:
+        """Add the grid column of each x and the grid row of each y, under the names that they map to."""
+        outputs = [*xs.values(), *ys.values()]
+        lines = [self.x_lines] * len(xs) + [self.y_lines] * len(ys)
+        placed = Bucketizer(splitsArray=lines, inputCols=[*xs, *ys], outputCols=outputs, handleInvalid="keep")
+        return placed.transform(rows).withColumns({name: F.expr(f"int({name})") for name in outputs})
 
 
 @dataclass(frozen=True)
@@ -29,23 +69,29 @@ class PolygonIndex:
     """A polygon layer prepared for matching. Build it once and use it on batches or streams."""
 
     cells: DataFrame
-    cell_size: float
+    grid: Grid
     n_bytes: int
 
     @classmethod
-    def build(cls, layer: DataFrame, cell_size: float | None = None) -> PolygonIndex:
+    def build(cls, layer: DataFrame, grid: Grid | None = None) -> PolygonIndex:
         """Index the column `polygons`. The other columns identify a feature and come back in its matches."""
-        rings = _rings(layer)
-        cell_size = cell_size or _suitable_cell_size(rings)
-        entries = _ring_entries(rings, cell_size)
-        ring_bytes = _BYTES_PER_RING + F.octet_length(F.to_json("feature")) + _BYTES_PER_EDGE * F.size("edges")
-        cells = entries.groupBy("_cell_x", "_cell_y").agg(
-            F.collect_list(F.struct("feature", "polygon_no", "is_hole", "edges", "steps")).alias("_rings"),
-            F.sum(ring_bytes).alias("n_bytes"),
+        feature = F.struct(*layer.drop("polygons").columns).alias("feature")
+        rings = layer.select(feature, F.expr("posexplode(polygons) AS (polygon_no, polygon)")).selectExpr(
+            "feature", "polygon_no", "posexplode(polygon) AS (ring_no, ring)"
+        )
+        grid = grid or Grid.fitted_to(rings)
+        can_contain = "FILTER (WHERE size(edges) + size(steps) > 0)"
+        cells = (
+            _ring_entries(rings, grid)
+            .groupBy("_column", "_row")
+            .agg(
+                F.expr(f"collect_list(struct(feature, polygon_no, is_hole, edges, steps)) {can_contain} AS _rings"),
+                F.expr(f"sum({_RING_BYTES}) AS n_bytes"),
+            )
         )
         size = Observation()
-        stored = materialize(cells.observe(size, F.sum("n_bytes").alias("n_bytes")).drop("n_bytes"))
-        return cls(stored, cell_size, size.get["n_bytes"] or 0)
+        stored = materialize(cells.observe(size, F.expr("sum(n_bytes) AS n_bytes")).drop("n_bytes"))
+        return cls(stored, grid, size.get["n_bytes"] or 0)
 
     def locate(self, points: DataFrame, x: str, y: str, name: str) -> DataFrame:
         """Add the sorted array of the features that contain each point; rows are neither added nor lost.
@@ -53,45 +99,17 @@ class PolygonIndex:
         A feature contains a point that lies strictly inside the outline of one of its polygons and
         strictly outside that polygon's holes. Missing coordinates match nothing.
         """
-        keyed = points.withColumns({"_cell_x": _cell(x, self.cell_size), "_cell_y": _cell(y, self.cell_size)})
-        cells = broadcast_if_small(self.cells, self.n_bytes, BROADCAST_BYTES)
-        has_position = ~F.isnan(x) & ~F.isnan(y)
-        hits = F.when(has_position, F.filter("_rings", lambda ring: _is_hit(ring, F.col(x), F.col(y))))
+        positioned = points.withColumns({"_x": F.col(x), "_y": F.col(y)})
         return (
-            keyed.join(cells, ["_cell_x", "_cell_y"], "left")
-            .withColumn("_hits", hits)
-            .withColumn(name, F.coalesce(_containing_features(F.col("_hits")), F.array()))
-            .drop("_cell_x", "_cell_y", "_rings", "_hits")
+            self.grid.with_cells(positioned, {"_x": "_column"}, {"_y": "_row"})
+            .join(broadcast_if_small(self.cells, self.n_bytes, BROADCAST_BYTES), ["_column", "_row"], "left")
+            .withColumn("_hits", F.expr(_HITS))
+            .withColumn(name, F.expr(_CONTAINING))
+            .drop("_x", "_y", "_column", "_row", "_rings", "_hits")
         )
 
 
-def _cell(ordinate: str, cell_size: float) -> Column:
-    return F.floor(F.col(ordinate) / cell_size)
-
-
-def _rings(layer: DataFrame) -> DataFrame:
-    feature = F.struct(*[name for name in layer.columns if name != "polygons"]).alias("feature")
-    xs, ys = ordinates("ring", 0), ordinates("ring", 1)
-    return (
-        layer.select(feature, F.posexplode("polygons").alias("polygon_no", "polygon"))
-        .select("feature", "polygon_no", F.posexplode("polygon").alias("ring_no", "ring"))
-        .where(F.size("ring") > 0)
-        .withColumns({"west": F.array_min(xs), "east": F.array_max(xs), "height": F.array_max(ys) - F.array_min(ys)})
-    )
-
-
-def _suitable_cell_size(rings: DataFrame) -> float:
-    """A size at which the index grows in proportion to the layer's vertices, whatever area they span."""
-    n_vertices, area, span = rings.selectExpr(
-        "sum(size(ring))", "sum((east - west) * height)", "sum(east - west + height)"
-    ).first()
-    if not span:
-        return 1.0
-    n_cells = n_vertices / _VERTICES_PER_CELL
-    return max(math.sqrt(area / n_cells), span / n_cells)
-
-
-def _ring_entries(rings: DataFrame, cell_size: float) -> DataFrame:
+def _ring_entries(rings: DataFrame, grid: Grid) -> DataFrame:
     """Per ring and cell: the `edges` that come near the cell, and `steps` that stand for all edges east of it.
 
     An edge wholly east of the cell is crossed if exactly one of its ends lies above the ray. Along a
@@ -99,54 +117,28 @@ def _ring_entries(rings: DataFrame, cell_size: float) -> DataFrame:
     the crossings are odd. An end either belongs to a near edge, or lies outside the cell's row: below
     every ray, or above every ray. `steps` lists the heights of the ends that can lie above a ray.
     """
-    ring = ["feature", "polygon_no", "ring_no", "west", "east"]
-    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
-    ends = ("x1", "y1", "x2", "y2")
+    ring = ["feature", "polygon_no", "ring_no"]
+    # Every edge points north, so two polygons that share it judge a point beside it alike.
+    edges = (
+        rings.selectExpr(*ring, "inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) (a, b)")
+        .selectExpr(*ring, "if(a[1] <= b[1], a, b) AS low", "if(a[1] <= b[1], b, a) AS high")
+        .selectExpr(*ring, "low[0] AS x1", "low[1] AS y1", "high[0] AS x2", "high[1] AS y2")
+    )
     bands = (
-        rings.select(*ring, F.inline(F.arrays_zip(F.col("ring").alias("a"), following.alias("b"))))
-        .selectExpr(*ring, "a[0] AS x1", "a[1] AS y1", "b[0] AS x2", "b[1] AS y2")
-        .select(*ring, F.struct(*ends, *[_cell(end, cell_size).alias(f"cell_{end}") for end in ends]).alias("edge"))
-        .withColumn("_cell_y", F.explode(F.sequence("edge.cell_y1", "edge.cell_y2")))
-        .groupBy(*ring, "_cell_y")
-        .agg(F.collect_list("edge").alias("band"))
+        grid.with_cells(edges, {"x1": "column1", "x2": "column2"}, {"y1": "row1", "y2": "row2"})
+        .selectExpr("*", "least(column1, column2) AS west", "greatest(column1, column2) AS east")
+        .selectExpr("*", "explode(sequence(row1, row2)) AS _row")
+        .groupBy(*ring, "_row")
+        .agg(F.expr("collect_list(struct(struct(x1, y1, x2, y2) AS edge, column1, column2, row1, row2, west, east)) band"))
     )
     return (
-        bands.withColumn("_cell_x", F.explode(F.sequence(_cell("west", cell_size), _cell("east", cell_size))))
+        bands.selectExpr("*", "explode(sequence(array_min(band.west), array_max(band.east))) AS _column")
+        .selectExpr("*", "filter(band, e -> e.west <= _column AND _column <= e.east) AS near")
         .selectExpr(
-            "*",
-            "filter(band, e -> _cell_x BETWEEN least(e.cell_x1, e.cell_x2) AND greatest(e.cell_x1, e.cell_x2)) AS near",
-            """size(filter(band, e -> least(e.cell_x1, e.cell_x2) > _cell_x
-                                      AND greatest(e.cell_y1, e.cell_y2) > _cell_y)) AS ends_above""",
-        )
-        .selectExpr(
-            "_cell_x",
-            "_cell_y",
-            "feature",
-            "polygon_no",
-            "ring_no > 0 AS is_hole",
-            "transform(near, e -> struct(e.x1 AS x1, e.y1 AS y1, e.x2 AS x2, e.y2 AS y2)) AS edges",
-            """concat(transform(filter(near, e -> e.cell_x1 > _cell_x AND e.cell_y1 = _cell_y), e -> e.y1),
-                      transform(filter(near, e -> e.cell_x2 > _cell_x AND e.cell_y2 = _cell_y), e -> e.y2),
-                      array_repeat(double('infinity'), ends_above % 2)) AS steps""",
+            *("_column", "_row", "feature", "polygon_no", "ring_no > 0 AS is_hole", "near.edge AS edges"),
+            """concat(filter(near, e -> e.column1 > _column AND e.row1 = _row).edge.y1,
+                      filter(near, e -> e.column2 > _column AND e.row2 = _row).edge.y2,
+                      array_repeat(double('infinity'), size(filter(band, e -> e.west > _column AND e.row2 > _row)) % 2))
+               AS steps""",
         )
     )
-
-
-def _is_hit(ring: Column, x: Column, y: Column) -> Column:
-    """Whether the point is inside the ring. The line itself belongs to a hole, but not to an outline."""
-    near = F.size(F.filter(ring["edges"], lambda edge: ray_crosses_edge(edge, x, y)))
-    far = F.size(F.filter(ring["steps"], lambda height: height > y))
-    on_line = F.exists(ring["edges"], lambda edge: touches_edge(edge, x, y))
-    return F.when(on_line, ring["is_hole"]).otherwise((near + far) % 2 == 1)
-
-
-def _containing_features(hits: Column) -> Column:
-    def is_clear_of_holes(ring: Column) -> Column:
-        return ~F.exists(
-            hits,
-            lambda hole: (
-                hole["is_hole"] & (hole["feature"] == ring["feature"]) & (hole["polygon_no"] == ring["polygon_no"])
-            ),
-        )
-
-    return F.sort_array(F.array_distinct(F.transform(F.filter(hits, is_clear_of_holes), lambda ring: ring["feature"])))

@@ -1,7 +1,8 @@
-"""Comparing a job's result with a statement in DuckDB."""
+"""Comparing results with each other, with DuckDB and with the files that were written."""
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
 import duckdb
@@ -45,3 +46,16 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def csv_parts(folder: str) -> list[Path]:
+    return sorted(Path(folder).glob("part-*.csv"))
+
+
+def read_csv_folder(folder: str) -> list[dict[str, str]]:
+    """The rows of a folder of CSV files, as Python's own reader sees them."""
+    rows = []
+    for part in csv_parts(folder):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
