@@ -6,7 +6,8 @@ call instead of one call per operator.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def or_unknown(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(UNKNOWN))
 
@@ -37,10 +43,17 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum((F.coalesce(condition.cast("int"), F.lit(0)) for condition in conditions), F.lit(0))
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
-    """An array of the names whose condition holds."""
-    names = F.array(*[F.when(condition, F.lit(name)) for name, condition in conditions.items()])
-    return F.array_compact(names.cast("array<string>"))
+def is_one_of(text: str, values: Iterable[str]) -> str:
+    """SQL that looks a text up among many values. They are spelled in hex, so data never becomes syntax."""
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return f"{text} IN ({literals})" if literals else "false"
+
+
+def names_where(conditions: Mapping[str, Column], *more: Column) -> Column:
+    """An array of the names whose condition holds, and of the further names that are not null."""
+    names = [*(F.when(condition, name) for name, condition in conditions.items()), *more]
+    # `array_compact` would have Spark interpret all the conditions instead of compiling them.
+    return F.array_remove(F.array(*[F.concat_ws("", name) for name in names]).cast("array<string>"), "")
 
 
 def joined_names(names: Column | str) -> Column:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import io
+import itertools
 import math
+import pickle
 from collections.abc import Callable, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ Arrays = Sequence[np.ndarray]
 
 PARTIALS_SCHEMA = "key int, part int, payload binary"
 _FAN_IN = 32
+_COLLECTED_PARTS = 8
 
 
 def feature_count(rows: DataFrame) -> int:
@@ -38,7 +41,8 @@ def weighted_examples(rows: DataFrame, label: str, seed: int) -> DataFrame:
     All random choices derive from that key. They are therefore the same on a retry and for any
     row order, and a much repeated row takes the room of one.
     """
-    examples = rows.select(*sparse_features(), F.col(label).cast("double").alias("label"))
+    indices, values = sparse_features()
+    examples = rows.select(indices, values.cast("array<float>"), F.col(label).cast("double").alias("label"))
     counted = examples.groupBy(*examples.columns).agg(F.count("*").cast("double").alias("weight"))
     return counted.withColumn("key", F.xxhash64(F.lit(seed), *examples.columns))
 
@@ -68,21 +72,16 @@ def feature_matrix(batch: pa.Table | pa.RecordBatch, width: int, dtype: type = n
 
 
 def pack(arrays: Arrays) -> bytes:
-    buffer = io.BytesIO()
-    for array in arrays:
-        np.save(buffer, array, allow_pickle=False)
-    return buffer.getvalue()
+    """Arrays as one binary cell, for passing between the tasks of a fit. Saved models do not use this."""
+    return pickle.dumps(list(arrays), pickle.HIGHEST_PROTOCOL)
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
-    buffer, arrays = io.BytesIO(payload), []
-    while buffer.tell() < len(payload):
-        arrays.append(np.load(buffer, allow_pickle=False))
-    return arrays
+    return pickle.loads(payload)
 
 
 def partials_batch(part: int, partials: Sequence[Arrays]) -> pa.RecordBatch:
-    """One task's partial results, keyed by their position, in the layout that `merge_partials` reads."""
+    """One task's partial results, keyed by their position, in the layout that `gather_partials` reads."""
     return pa.record_batch(
         {
             "key": pa.array(range(len(partials)), pa.int32()),
@@ -92,8 +91,8 @@ def partials_batch(part: int, partials: Sequence[Arrays]) -> pa.RecordBatch:
     )
 
 
-def merge_partials(partials: DataFrame, n_parts: int, combine: Callable[[list[Arrays]], Arrays]) -> list[Arrays]:
-    """Combine the tasks' partial results into one per key, in key order.
+def gather_partials(partials: DataFrame, n_parts: int, combine: Callable[[list[Arrays]], Arrays]) -> list[list[Arrays]]:
+    """Collect the tasks' partial results by key, after combining them down to at most eight per key.
 
     Partials meet a few dozen at a time and in a fixed order: no task receives them all, and
     floating-point sums come out the same on every run.
@@ -104,7 +103,8 @@ def merge_partials(partials: DataFrame, n_parts: int, combine: Callable[[list[Ar
         merged = combine([unpack(payload) for payload in group["payload"].to_pylist()])
         return pa.table({"key": group["key"][:1], "part": group["merged_part"][:1], "payload": [pack(merged)]})
 
-    while n_parts > 1:
+    while n_parts > _COLLECTED_PARTS:
         grouped = partials.withColumn("merged_part", F.expr(f"int(part div {_FAN_IN})")).groupBy("key", "merged_part")
         partials, n_parts = grouped.applyInArrow(merge, PARTIALS_SCHEMA), math.ceil(n_parts / _FAN_IN)
-    return [unpack(payload) for payload in partials.toArrow().sort_by("key")["payload"].to_pylist()]
+    collected = partials.toArrow().sort_by([("key", "ascending"), ("part", "ascending")]).to_pylist()
+    return [[unpack(row["payload"]) for row in rows] for _, rows in itertools.groupby(collected, itemgetter("key"))]

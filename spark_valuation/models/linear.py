@@ -7,6 +7,7 @@ tells whether it is unique, where MLlib's solver would fall back to iterating wi
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -135,13 +136,13 @@ class LeastSquares:
             matrix -= mean
             return Moments(len(matrix), mean, matrix.T @ matrix)
 
+        def total(parts: Iterable[Sequence]) -> Moments:
+            return Moments.empty(width).plus(parts)
+
         def task_moments(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            moments = Moments.empty(width).plus(map(batch_moments, task_batches))
-            yield batches.partials_batch(TaskContext.get().partitionId(), [moments])
+            yield batches.partials_batch(TaskContext.get().partitionId(), [total(map(batch_moments, task_batches))])
 
         examples = rows.select(*batches.sparse_features(), F.col(self.label).alias("label"))
         partials = examples.mapInArrow(task_moments, batches.PARTIALS_SCHEMA)
-        merged = batches.merge_partials(
-            partials, examples.rdd.getNumPartitions(), lambda parts: Moments.empty(width).plus(parts)
-        )
-        return LinearModel.solve(Moments.empty(width).plus(merged))
+        gathered = batches.gather_partials(partials, examples.rdd.getNumPartitions(), total)
+        return LinearModel.solve(total(itertools.chain(*gathered)))

@@ -14,7 +14,7 @@ from spark_valuation.operators.encoding import FEATURES, INDICATORS, vector_name
 from spark_valuation.operators.preprocessing import Preprocessing, Recipe
 from spark_valuation.operators.shaping import require_columns, select_present
 from spark_valuation.operators.splits import TRAIN, in_split
-from spark_valuation.sources.storage import OutputFolder, materialize, scratch_table
+from spark_valuation.sources.storage import OutputFolder, scratch_table
 
 # The features of the selected model. Days on market are known only once a home is sold. State and
 # property type are the same for every row of the model table, so they are not encoded.
@@ -38,11 +38,14 @@ ALL_SEGMENTS = replace(BASE, nominal=schema.NOMINAL)
 
 
 def encode_splits(sales: DataFrame, recipe: Recipe, *, flag_any_split: bool = False) -> tuple[DataFrame, Preprocessing]:
-    """Keep the plausible sales, learn from those whose `split` is 'train', and encode them all alike."""
+    """Keep the plausible sales, learn from those whose `split` is 'train', and encode them all alike.
+
+    Learning takes a few narrow passes, so the sales should come from a stored table.
+    """
     require_columns(sales, [*schema.REQUIRED, *schema.POSITIVE])
     recipe = recipe.limited_to(sales.columns)
     carried = ["split", schema.KEY, schema.LABEL]
-    kept = materialize(select_present(sales.where(is_plausible()), [*carried, *recipe.input_types]))
+    kept = select_present(sales.where(is_plausible()), [*carried, *recipe.input_types])
     preprocessing = recipe.fit(kept.where(in_split(TRAIN)), kept if flag_any_split else None)
     return select_present(preprocessing.encode(kept), [*carried, *recipe.numbers, INDICATORS]), preprocessing
 

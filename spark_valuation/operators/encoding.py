@@ -13,13 +13,12 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.functions.columns import names_where, or_unknown, quoted
-from spark_valuation.functions.features import split_list
+from spark_valuation.functions.columns import is_one_of, names_where, quoted, text_array
 from spark_valuation.operators.bounded import collect_at_most
 from spark_valuation.operators.frequencies import most_frequent, value_counts, with_column_totals
 from spark_valuation.operators.imputation import fill_unknown
 from spark_valuation.operators.shaping import to_long
-from spark_valuation.schema import OTHER
+from spark_valuation.schema import OTHER, UNKNOWN
 
 INDICATORS = "indicators"
 FEATURES = "features"
@@ -35,19 +34,20 @@ class Categories:
     column: str
     counts: Mapping[str, int]
 
-    def bucketed(self) -> Column:
-        value = or_unknown(self.column)
-        return F.when(value.isin(list(self.counts)), value).otherwise(OTHER)
-
     @property
     def indicator_names(self) -> list[str]:
         """The first category in code-point order is the baseline and has no column."""
         return [f"{self.column}_{category}" for category in sorted(self.counts)[1:]]
 
-    def indicators(self) -> Column:
+    def bucketed(self) -> Column:
+        value = _or_unknown(self.column)
+        return F.expr(f"if({is_one_of(value, self.counts)}, {value}, '{OTHER}')")
+
+    def indicator(self) -> Column:
+        """The name of the row's column, or null if its category has none."""
         without_column = sorted(self.counts)[:1] + ([] if OTHER in self.counts else [OTHER])
-        category = F.array_except(F.array(self.bucketed()), F.lit(without_column))
-        return _prefixed(self.column, category)
+        category = self.bucketed()
+        return F.when(~category.isin(without_column), F.concat(F.lit(f"{self.column}_"), category))
 
 
 @dataclass(frozen=True)
@@ -62,15 +62,16 @@ class Tokens:
         return [f"{self.column}_{token}" for token in sorted(self.counts)]
 
     def indicators(self) -> Column:
-        return _prefixed(self.column, F.filter(_tokens(self.column), lambda token: token.isin(list(self.counts))))
+        known = F.expr(f"filter({_tokens(self.column)}, token -> {is_one_of('token', self.counts)})")
+        return F.transform(known, lambda token: F.concat(F.lit(f"{self.column}_"), token))
 
 
-def _tokens(column: str) -> Column:
-    return F.array_distinct(split_list(or_unknown(column)))
+def _or_unknown(column: str) -> str:
+    return f"coalesce({quoted(column)}, '{UNKNOWN}')"
 
 
-def _prefixed(column: str, items: Column) -> Column:
-    return F.transform(items, lambda item: F.concat(F.lit(f"{column}_"), item))
+def _tokens(column: str) -> str:
+    return f"array_distinct(split({_or_unknown(column)}, ','))"
 
 
 def learn_categories(rows: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> list[Categories]:
@@ -93,7 +94,7 @@ def learn_tokens(rows: DataFrame, columns: Sequence[str], limit: int = MAX_TOKEN
     """Every token of each column, null as 'Unknown'; one pass serves all columns."""
     if not columns:
         return []
-    tokens = to_long(rows, columns, "items").select("column_name", F.explode(_tokens("items")).alias("token"))
+    tokens = to_long(rows, columns, "items").select("column_name", F.expr(f"explode({_tokens('items')}) AS token"))
     counts: dict[str, dict[str, int]] = {name: {} for name in columns}
     found = collect_at_most(tokens.groupBy("column_name", "token").count(), limit, f"tokens in {', '.join(columns)}")
     for name, token, n_rows in found:
@@ -101,9 +102,11 @@ def learn_tokens(rows: DataFrame, columns: Sequence[str], limit: int = MAX_TOKEN
     return [Tokens(name, counts[name]) for name in columns]
 
 
-def indicators(conditions: dict[str, Column], vocabularies: Iterable[Categories | Tokens]) -> Column:
+def indicators(conditions: dict[str, Column], vocabularies: Sequence[Categories | Tokens]) -> Column:
     """The sorted names of the conditions that hold and of the tokens and categories that the row has."""
-    return F.sort_array(F.concat(names_where(conditions), *[vocabulary.indicators() for vocabulary in vocabularies]))
+    categories = [each.indicator() for each in vocabularies if isinstance(each, Categories)]
+    tokens = [each.indicators() for each in vocabularies if isinstance(each, Tokens)]
+    return F.sort_array(F.concat(names_where(conditions, *categories), *tokens))
 
 
 def indicator_names(vocabularies: Iterable[Categories | Tokens]) -> list[str]:
@@ -133,9 +136,8 @@ def as_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     Names may differ only by case. CSV takes them as they are; selecting one by name needs
     `spark.sql.caseSensitive`.
     """
-    others = [quoted(name) for name in rows.columns if name != INDICATORS]
-    vocabulary = F.lit(list(names)).cast("array<string>")
+    others = rows.drop(INDICATORS).columns
+    vocabulary = text_array(names)
     placed = rows.withColumn("_places", F.transform(INDICATORS, lambda name: F.array_position(vocabulary, name)))
-    return placed.selectExpr(
-        *others, *[f"int(array_contains(_places, {i}L)) AS {quoted(name)}" for i, name in enumerate(names, start=1)]
-    )
+    ones = [f"int(array_contains(_places, {place}L))" for place in range(1, len(names) + 1)]
+    return placed.selectExpr(*map(quoted, others), *ones).toDF(*others, *names)

@@ -12,10 +12,11 @@ from spark_valuation.functions.features import derived_features
 from spark_valuation.functions.rules import is_in_market, is_single_family
 from spark_valuation.operators.bounded import small_table
 from spark_valuation.operators.districts import with_unified_district
-from spark_valuation.operators.outliers import TrimStep, trim_upper_tails
+from spark_valuation.operators.outliers import UpperTrim
 from spark_valuation.operators.profiling import SPARSE_SHARE, null_counts
 from spark_valuation.operators.shaping import require_columns, select_present
 from spark_valuation.operators.spatial import PolygonIndex
+from spark_valuation.session import run_together
 from spark_valuation.sources.storage import scratch_table
 
 _NEVER_DROPPED = {schema.KEY, schema.CLOSE_DATE, "city", "state_or_province", *schema.SEGMENT, *schema.TRIM_ORDER}
@@ -26,7 +27,8 @@ class CleanHistory(NamedTuple):
 
     rows: DataFrame
     null_shares: DataFrame
-    trim_steps: list[TrimStep]
+    untrimmed: DataFrame
+    trim: UpperTrim
 
 
 def drop_leakage(listings: DataFrame) -> DataFrame:
@@ -43,13 +45,18 @@ def clean_history(listings: DataFrame) -> CleanHistory:
     require_columns(listings, [*schema.SEGMENT, *schema.TRIM_ORDER])
     sales = scratch_table(drop_leakage(listings.where(is_single_family())).distinct())
 
-    shares = [
-        (name, share, name not in _NEVER_DROPPED and share is not None and share >= SPARSE_SHARE)
-        for name, share in null_counts(sales).select("column_name", "prop_null").collect()
-    ]
-    trim = trim_upper_tails(sales.drop(*[name for name, _, dropped in shares if dropped]), schema.TRIM_ORDER)
-    report = small_table(listings.sparkSession, shares, "column_name string, prop_null double, dropped boolean")
-    return CleanHistory(trim.survivors, report, trim.steps)
+    spark = listings.sparkSession
+    trim, null_shares = run_together(
+        spark,
+        [
+            lambda: UpperTrim.learn(sales, schema.TRIM_ORDER),
+            lambda: null_counts(sales).select("column_name", "prop_null").collect(),
+        ],
+    )
+    sparse = {name for name, share in null_shares if (share or 0) >= SPARSE_SHARE} - _NEVER_DROPPED
+    records = [(name, share, name in sparse) for name, share in null_shares]
+    report = small_table(spark, records, "column_name string, prop_null double, dropped boolean")
+    return CleanHistory(trim.apply(sales).drop(*sparse), report, sales, trim)
 
 
 def history_template(listings: DataFrame) -> list[str]:

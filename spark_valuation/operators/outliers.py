@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import itertools
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.functions.columns import count_true
-from spark_valuation.operators.bounded import small_table
-from spark_valuation.operators.profiling import per_column, quantile
+from spark_valuation.functions.columns import count_true, quoted
+from spark_valuation.operators.profiling import per_column
 from spark_valuation.operators.quantiles import Quantile, summarize
 from spark_valuation.operators.sketches import approx_quantile
 
@@ -22,67 +22,69 @@ def mask_outside_band(
     rows: DataFrame, columns: Sequence[str], lower: float = LOWER_LEVEL, upper: float = UPPER_LEVEL
 ) -> DataFrame:
     """Blank each column's values outside its own inclusive quantile band; `n_masked` counts them per row."""
-    bands = per_column(rows, columns, {"low": quantile(lower), "high": quantile(upper)}).collect()
+    bands = per_column(rows, columns, {"low": Quantile("value", lower), "high": Quantile("value", upper)}).collect()
     inside = {name: F.col(name).between(low, high) for name, low, high in bands}
     masked = {name: F.when(is_inside, F.col(name)) for name, is_inside in inside.items()}
     return rows.withColumns({"n_masked": count_true(~is_inside for is_inside in inside.values()), **masked})
 
 
-class TrimStep(NamedTuple):
-    """One column's upper bound and what became of the rows that it was applied to."""
+@dataclass(frozen=True)
+class UpperTrim:
+    """Upper bounds on several columns, each of which was taken over the survivors of those before it.
 
-    column_name: str
-    upper_bound: float | None
-    rows_in: int
-    rows_null: int
-    rows_above: int
-    rows_out: int
-
-
-class Trim(NamedTuple):
-    survivors: DataFrame
-    steps: list[TrimStep]
-
-
-def trim_upper_tails(
-    rows: DataFrame,
-    columns: Sequence[str],
-    level: float = UPPER_LEVEL,
-    *,
-    keep_nulls: bool = False,
-    rank_error: float | None = None,
-) -> Trim:
-    """Drop the rows above each column's quantile in turn, each taken over the survivors of the last.
-
-    The bounds depend on one another, so each takes a pass, which reads only the columns so far and
-    pushes the earlier bounds into the scan. Rows null in a column go too, unless `keep_nulls`.
-    With a `rank_error`, the bounds come from a sketch; the row counts are exact either way.
+    A row that is null in one of the columns is removed too, unless `keep_nulls`.
     """
-    found, n_rows = [], None
-    for name in columns:
-        bound = Quantile(name, level) if rank_error is None else approx_quantile(name, level, rank_error)
-        measures = {"bound": bound, "n_rows": F.count("*"), "n_values": F.count(name)}
-        upper, n_rows, n_values = summarize(rows, [], measures, group_size=n_rows).first()
-        found.append((name, upper, n_rows, n_rows - n_values))
-        rows = rows.where(_is_within(name, upper, keep_nulls))
-
-    remaining = [*(rows_in for _, _, rows_in, _ in found[1:]), rows.count()]
-    steps = [
-        TrimStep(name, upper, rows_in, rows_null, rows_in - rows_out - (0 if keep_nulls else rows_null), rows_out)
-        for (name, upper, rows_in, rows_null), rows_out in zip(found, remaining, strict=False)
-    ]
-    return Trim(rows, steps)
-
-
-def _is_within(name: str, upper: float | None, keep_nulls: bool) -> Column:
-    within = F.col(name) <= F.lit(upper)
-    return within | F.col(name).isNull() if keep_nulls else within
-
-
-def trim_report(spark: SparkSession, steps: Sequence[TrimStep]) -> DataFrame:
-    return small_table(
-        spark,
-        [(number, *step) for number, step in enumerate(steps, start=1)],
-        "round_no int, column_name string, upper_bound double, "
-        "rows_in bigint, rows_null bigint, rows_above bigint, rows_out bigint",
-    )
+
+    bounds: Mapping[str, float | None]
+    keep_nulls: bool = False
+
+    @classmethod
+    def learn(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        level: float = UPPER_LEVEL,
+        *,
+        keep_nulls: bool = False,
+        rank_error: float | None = None,
+    ) -> UpperTrim:
+        """Find the bounds, exactly or from sketches with the given rank error.
+
+        They depend on one another, so each takes a pass of its own. That pass reads only the
+        columns so far, with the earlier bounds as a filter.
+        """
+        n_rows = rows.count() if rank_error is None else None
+        bounds = {}
+        for name in columns:
+            bound = Quantile(name, level) if rank_error is None else approx_quantile(name, level, rank_error)
+            survivors = cls(bounds, keep_nulls).apply(rows)
+            ((bounds[name],),) = summarize(survivors, [], {name: bound}, group_size=n_rows).collect()
+        return cls(bounds, keep_nulls)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._survives(len(self.bounds)))
+
+    def report(self, rows: DataFrame) -> DataFrame:
+        """For each bound in turn, what became of the rows that it was applied to; one pass counts them all."""
+        steps = [
+            F.struct(
+                F.lit(step + 1).alias("round_no"),
+                F.lit(name).alias("column_name"),
+                F.lit(bound).cast("double").alias("upper_bound"),
+                F.expr(f"count_if(_passed >= {step}) AS rows_in"),
+                F.expr(f"count_if(_passed >= {step} AND {quoted(name)} IS NULL) AS rows_null"),
+                F.expr(f"count_if(_passed = {step} AND {quoted(name)} IS NOT NULL) AS rows_above"),
+                F.expr(f"count_if(_passed >= {step + 1}) AS rows_out"),
+            )
+            for step, (name, bound) in enumerate(self.bounds.items())
+        ]
+        n_passed = count_true(F.expr(self._survives(step + 1)) for step in range(len(steps)))
+        return rows.withColumn("_passed", n_passed).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+
+    def _survives(self, n_steps: int) -> str:
+        """SQL for a row being within the first so many bounds."""
+        tests = ["true"]
+        for name, bound in itertools.islice(self.bounds.items(), n_steps):
+            within = "false" if bound is None else f"{quoted(name)} <= double('{bound!r}')"
+            tests.append(f"({within} OR {quoted(name)} IS NULL)" if self.keep_nulls else within)
+        return " AND ".join(tests)

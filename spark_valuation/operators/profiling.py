@@ -2,58 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_valuation.functions.columns import quoted
+from spark_valuation.functions.columns import quoted, text_array
 from spark_valuation.operators.bounded import small_table
 from spark_valuation.operators.ordering import report_rank
 from spark_valuation.operators.quantiles import Quantile, summarize
-from spark_valuation.operators.shaping import columns_of_type, to_long
+from spark_valuation.operators.shaping import columns_of_type, to_long, union_by_name, with_groups
 
 # A column with at least this share of nulls is too empty to keep.
 SPARSE_SHARE = 0.95
 
-Statistic = Callable[[str], Column | Quantile]
 
+def per_column(rows: DataFrame, columns: Sequence[str], measures: Mapping[str, Column | Quantile]) -> DataFrame:
+    """One row per `column_name`, even for an empty table, with measures over the cells of that numeric column.
 
-def per_column(rows: DataFrame, columns: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
-    """One row per `column_name`, with each statistic computed for that column."""
-    measures = {
-        f"{name}_{i}": statistic(column) for name, statistic in statistics.items() for i, column in enumerate(columns)
-    }
-    arrays = {name: [f"{name}_{i}" for i in range(len(columns))] for name in statistics}
-    return summarize(rows, [], measures).select(_transposed(columns, arrays))
-
-
-def aggregate(template: str) -> Statistic:
-    """A statistic given as SQL text, in which `{0}` stands for the column."""
-    return lambda column: F.expr(template.format(quoted(column)))
-
-
-def quantile(q: float) -> Statistic:
-    return lambda column: Quantile(column, q)
+    The measures see a cell's `value`, whether it `is_null`, and the `position` of its column.
+    """
+    cells = _cells(rows, [f"double({quoted(name)})" for name in columns]).withColumn("is_null", F.isnull("value"))
+    n_rows = rows.count() if any(isinstance(measure, Quantile) for measure in measures.values()) else None
+    summary = summarize(with_groups(cells, "position", range(len(columns))), ["position"], measures, group_size=n_rows)
+    return summary.select(text_array(columns)[F.col("position")].alias("column_name"), *measures)
 
 
-def _transposed(columns: Sequence[str], fields: Mapping[str, Sequence[str]]) -> Column:
-    """A generator of one row per column, from one SQL expression per field and column."""
-    names = F.split(F.lit("\0".join(columns)), "\0").alias("column_name")
-    return F.inline(F.arrays_zip(names, *[F.expr(f"array({', '.join(sql)})").alias(n) for n, sql in fields.items()]))
+def _cells(rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    return rows.selectExpr(f"posexplode(array({', '.join(expressions)})) AS (position, value)")
 
 
 def null_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and column: `data_type`, `n_rows`, `num_null` and `prop_null`, which is null without rows."""
     types = {name: data_type for name, data_type in rows.dtypes if name not in keys}
     filled = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in types)})")
-    totals = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), filled.alias("_filled"))
-    fields = {
-        "data_type": [f"'{data_type}'" for data_type in types.values()],
-        "num_null": [f"n_rows - _filled[{i}]" for i in range(len(types))],
-    }
-    counts = totals.select(*keys, "n_rows", _transposed(list(types), fields))
-    return counts.withColumn("prop_null", F.try_divide("num_null", "n_rows"))
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), filled.alias("filled"))
+    columns = F.arrays_zip(text_array(types).alias("column_name"), text_array(types.values()).alias("data_type"), "filled")
+    return totals.select(*keys, "n_rows", F.inline(columns)).selectExpr(
+        *map(quoted, keys),
+        *("column_name", "data_type", "n_rows", "n_rows - filled AS num_null"),
+        "try_divide(n_rows - filled, n_rows) AS prop_null",
+    )
 
 
 def ranked_null_counts(rows: DataFrame) -> DataFrame:
@@ -72,13 +61,11 @@ def ranked_null_counts(rows: DataFrame) -> DataFrame:
 def describe(rows: DataFrame) -> DataFrame:
     """Type and fill of every column, with mean, sample deviation, extremes and quartiles for doubles."""
     statistics = {
-        "mean_value": aggregate("avg({0})"),
-        "std_value": aggregate("stddev_samp({0})"),
-        "min_value": aggregate("min({0})"),
-        "q25": quantile(0.25),
-        "q50": quantile(0.5),
-        "q75": quantile(0.75),
-        "max_value": aggregate("max({0})"),
+        "mean_value": F.avg("value"),
+        "std_value": F.stddev_samp("value"),
+        "min_value": F.min("value"),
+        **{f"q{percent}": Quantile("value", percent / 100) for percent in (25, 50, 75)},
+        "max_value": F.max("value"),
     }
     fill = null_counts(rows).selectExpr("column_name", "data_type", "n_rows", "n_rows - num_null AS non_null")
     doubles = columns_of_type(rows, "double")
@@ -89,8 +76,8 @@ def describe(rows: DataFrame) -> DataFrame:
 
 def quantile_table(rows: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:
     """One row per column and level `q`, with the exact `quantile_value`."""
-    statistics = {f"level{i}": quantile(q) for i, q in enumerate(levels)}
-    summary = per_column(rows, columns, {"n_values": aggregate("count({0})"), **statistics})
+    statistics = {f"level{i}": Quantile("value", q) for i, q in enumerate(levels)}
+    summary = per_column(rows, columns, {"n_values": F.count("value"), **statistics})
     pairs = F.arrays_zip(F.lit(list(levels)).alias("q"), F.array(*statistics).alias("quantile_value"))
     return summary.select("*", F.inline(pairs)).select("column_name", "q", "n_values", "quantile_value")
 
@@ -98,16 +85,19 @@ def quantile_table(rows: DataFrame, columns: Sequence[str], levels: Sequence[flo
 def cardinality(rows: DataFrame) -> DataFrame:
     """The exact number of different values in every column, null being one of them.
 
-    Cells become (column, value) pairs, so that one partial aggregation serves all columns and the
-    values of a column are spread over all tasks.
+    The cells of each type become (column, value) pairs, so that one partial aggregation serves many
+    columns and the values of a column are spread over all tasks.
     """
-    floating = set(columns_of_type(rows, "double", "float"))
-    # Adding zero turns -0.0 into 0.0, so that the two get the same text.
-    texts = [f"string({quoted(name)}{' + 0' if name in floating else ''})" for name in rows.columns]
-    values = rows.selectExpr(f"posexplode(array({', '.join(texts)})) AS (position, value)").distinct()
-    counts = values.groupBy("position").agg(F.count("*").alias("n"), F.count("value").alias("n_filled"))
-    names = small_table(rows.sparkSession, enumerate(rows.columns), "position int, column_name string")
-    return names.join(F.broadcast(counts), "position", "left").selectExpr(
+
+    def count_values(data_type: str) -> DataFrame:
+        names = columns_of_type(rows, data_type)
+        values = _cells(rows, map(quoted, names)).distinct()
+        counted = values.groupBy("position").agg(F.count("*").alias("n"), F.count("value").alias("n_filled"))
+        return counted.withColumn("column_name", text_array(names)[F.col("position")])
+
+    counts = union_by_name(map(count_values, sorted({data_type for _, data_type in rows.dtypes})))
+    all_columns = small_table(rows.sparkSession, zip(rows.columns), "column_name string")
+    return all_columns.join(F.broadcast(counts), "column_name", "left").selectExpr(
         "column_name", "coalesce(n, 0) AS n_distinct", "coalesce(n > n_filled, false) AS has_null"
     )
 
@@ -117,7 +107,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], n_bins: int = 20) -> Dat
 
     A constant column is given a range of one unit, and a column without values gives no rows.
     """
-    extremes = per_column(rows, columns, {"low": aggregate("double(min({0}))"), "high": aggregate("double(max({0}))")})
+    extremes = per_column(rows, columns, {"low": F.min("value"), "high": F.max("value")})
     ranges = {
         name: (low, high) if low < high else (low - 0.5, high + 0.5)
         for name, low, high in extremes.collect()

@@ -18,8 +18,8 @@ from spark_valuation.functions.columns import quoted
 from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.sources.storage import materialize
 
-# The most values of one group that a single task is asked to hold.
-BUFFER_VALUES = 250_000
+# The most values of one group, over all of its columns, that a single task is asked to hold.
+BUFFER_VALUES = 1_000_000
 _BINS_PER_DOUBLING = 1024
 _BINS_PER_RANGE = 8192
 _SMALLEST_EXPONENT = -1075
@@ -52,12 +52,14 @@ def summarize(
     plain = [measure.alias(name) for name, measure in measures.items() if name not in quantiles]
     if quantiles and group_size is None:
         group_size = _largest_group(rows, keys)
-    if not quantiles or group_size <= BUFFER_VALUES:
+    if not quantiles or group_size * len(_levels_by_column(quantiles)) <= BUFFER_VALUES:
         summary = rows.groupBy(*keys).agg(*plain, *_buffered(quantiles))
     else:
-        groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *plain)
-        both = groups.unionByName(_narrowed(rows, keys, quantiles), allowMissingColumns=True)
-        summary = both.groupBy(*keys).agg(*[F.first(quoted(name), ignorenulls=True).alias(name) for name in measures])
+        found = _narrowed(rows, keys, quantiles)
+        if keys or plain:
+            groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *plain)
+            found = groups.unionByName(found, allowMissingColumns=True)
+        summary = found.groupBy(*keys).agg(*[F.first(quoted(name), ignorenulls=True).alias(name) for name in measures])
     return summary.selectExpr(*map(quoted, [*keys, *measures]))
 
 

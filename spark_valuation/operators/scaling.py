@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.operators.profiling import aggregate, per_column
+from spark_valuation.operators.profiling import per_column
 
 
 class Scale(NamedTuple):
@@ -22,10 +22,11 @@ def learn_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     if not columns:
         return {}
     statistics = {
-        "mean": aggregate("if(min({0}) = max({0}), min({0}), avg({0}))"),
-        "std": aggregate("if(min({0}) = max({0}), 1D, stddev_pop({0}))"),
+        "mean": F.expr("if(min(value) = max(value), min(value), avg(value))"),
+        "std": F.expr("if(min(value) = max(value), 1D, stddev_pop(value))"),
     }
-    return {name: Scale(mean, std) for name, mean, std in per_column(rows, columns, statistics).collect()}
+    found = {name: Scale(mean, std) for name, mean, std in per_column(rows, columns, statistics).collect()}
+    return {name: found[name] for name in columns}
 
 
 def standard_scores(scales: Mapping[str, Scale], suffix: str = "") -> dict[str, Column]:

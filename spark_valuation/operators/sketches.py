@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spark_valuation.functions.columns import quoted
 from spark_valuation.operators.bounded import small_table
 from spark_valuation.operators.frequencies import most_frequent, value_counts
-from spark_valuation.operators.profiling import aggregate, per_column
+from spark_valuation.operators.profiling import per_column
 from spark_valuation.operators.shaping import to_long
 
 # 2^14 registers give a standard error of 0.8%, which puts 5% six deviations away.
@@ -34,10 +34,7 @@ def approx_quantile_table(
     rows: DataFrame, columns: Sequence[str], levels: Sequence[float], rank_error: float
 ) -> DataFrame:
     """One row per column and level `q`, with the exact `n_values` and the quantile's `estimate`."""
-    statistics = {
-        "n_values": aggregate("count({0})"),
-        "estimates": lambda column: approx_quantile(quoted(column), list(levels), rank_error),
-    }
+    statistics = {"n_values": F.count("value"), "estimates": approx_quantile("value", list(levels), rank_error)}
     summary = per_column(rows, columns, statistics).select("*", F.posexplode(F.lit(list(levels))).alias("i", "q"))
     return summary.select("column_name", "q", "n_values", F.get("estimates", "i").alias("estimate"))
 

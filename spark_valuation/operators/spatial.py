@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_valuation.operators.bounded import broadcast_if_small
@@ -89,9 +89,8 @@ class PolygonIndex:
                 F.expr(f"sum({_RING_BYTES}) AS n_bytes"),
             )
         )
-        size = Observation()
-        stored = materialize(cells.observe(size, F.expr("sum(n_bytes) AS n_bytes")).drop("n_bytes"))
-        return cls(stored, grid, size.get["n_bytes"] or 0)
+        stored = materialize(cells)
+        return cls(stored.drop("n_bytes"), grid, stored.agg(F.sum("n_bytes")).first()[0] or 0)
 
     def locate(self, points: DataFrame, x: str, y: str, name: str) -> DataFrame:
         """Add the sorted array of the features that contain each point; rows are neither added nor lost.

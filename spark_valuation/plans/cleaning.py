@@ -53,7 +53,7 @@ def mask_quantile_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequential_trim_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight upper outlier bounds, each taken on the survivors of the last, and every row that they remove."""
     measures = read_listings(spark, data_dir).select(*schema.TRIM_ORDER)
-    return outliers.trim_report(spark, outliers.trim_upper_tails(measures, schema.TRIM_ORDER).steps)
+    return outliers.UpperTrim.learn(measures, schema.TRIM_ORDER).report(measures)
 
 
 def price_floor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def build_clean_history(spark: SparkSession, data_dir: str, output_dir: str | No
         [
             lambda: write_csv(output, "clean_history", cleaned.rows),
             lambda: write_report(output, "null_shares", cleaned.null_shares, [F.desc("prop_null"), "column_name"]),
-            lambda: write_report(output, "trim", outliers.trim_report(spark, cleaned.trim_steps), ["round_no"]),
+            lambda: write_report(output, "trim", cleaned.trim.report(cleaned.untrimmed), ["round_no"]),
         ],
     )
     n_columns = F.lit(len(cleaned.rows.columns)).alias("n_columns")

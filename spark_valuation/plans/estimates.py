@@ -11,7 +11,7 @@ from spark_valuation.operators import sketches
 from spark_valuation.operators.encoding import MAX_CATEGORIES
 from spark_valuation.operators.imputation import fill_unknown
 from spark_valuation.operators.metrics import percentage_error
-from spark_valuation.operators.outliers import trim_report, trim_upper_tails
+from spark_valuation.operators.outliers import UpperTrim
 from spark_valuation.plans.exploration import QUANTILE_COLUMNS, QUANTILE_LEVELS
 from spark_valuation.sources.storage import OutputFolder
 from spark_valuation.sources.tables import read_listings
@@ -41,9 +41,10 @@ def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_trim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The eight dependent outlier trims with sketched bounds and exact row counts. Writes `survivors`."""
-    trim = trim_upper_tails(read_listings(spark, data_dir), schema.TRIM_ORDER, rank_error=RANK_ERROR)
-    OutputFolder(spark, output_dir).write("survivors", trim.survivors)
-    return trim_report(spark, trim.steps).drop("rows_null", "rows_above")
+    listings = read_listings(spark, data_dir)
+    trim = UpperTrim.learn(listings, schema.TRIM_ORDER, rank_error=RANK_ERROR)
+    OutputFolder(spark, output_dir).write("survivors", trim.apply(listings))
+    return trim.report(listings).drop("rows_null", "rows_above")
 
 
 def approx_median_error(spark: SparkSession, data_dir: str) -> DataFrame:

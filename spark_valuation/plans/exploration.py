@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_valuation import schema
@@ -11,6 +11,7 @@ from spark_valuation.operators import frequencies, profiling
 from spark_valuation.operators.encoding import MAX_CATEGORIES
 from spark_valuation.operators.imputation import fill_unknown
 from spark_valuation.operators.outliers import UPPER_LEVEL, mask_outside_band
+from spark_valuation.operators.quantiles import Quantile
 from spark_valuation.operators.shaping import union_by_name
 from spark_valuation.sources.csv_files import write_report
 from spark_valuation.sources.storage import OutputFolder, materialize
@@ -80,20 +81,18 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_holdout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next month's single-family numbers beside the history's, to see how far the untrimmed month departs."""
 
-    def profile(side: str, rows: DataFrame, **more: profiling.Statistic) -> DataFrame:
+    def profile(side: str, rows: DataFrame, **more: Column | Quantile) -> DataFrame:
         statistics = {
-            f"{side}_null_share": profiling.aggregate("avg(int({0} IS NULL))"),
-            f"{side}_mean": profiling.aggregate("avg({0})"),
-            f"{side}_std": profiling.aggregate("stddev_samp({0})"),
+            f"{side}_null_share": F.avg(F.col("is_null").cast("int")),
+            f"{side}_mean": F.avg("value"),
+            f"{side}_std": F.stddev_samp("value"),
         }
         return profiling.per_column(rows.where(is_single_family()), schema.TRIM_ORDER, {**statistics, **more})
 
-    history = profile("history", read_listings(spark, data_dir), history_p99=profiling.quantile(UPPER_LEVEL))
-    history = materialize(history)
+    history = materialize(profile("history", read_listings(spark, data_dir), history_p99=Quantile("value", UPPER_LEVEL)))
     bounds = dict(history.select("column_name", "history_p99").collect())
-    holdout = profile(
-        "holdout", read_holdout(spark, data_dir), holdout_above_p99=lambda name: F.count_if(F.col(name) > bounds[name])
-    )
+    bound = F.lit([bounds[name] for name in schema.TRIM_ORDER])[F.col("position")]
+    holdout = profile("holdout", read_holdout(spark, data_dir), holdout_above_p99=F.count_if(F.col("value") > bound))
     paired = [f"{side}_{statistic}" for statistic in ("null_share", "mean", "std") for side in ("history", "holdout")]
     both = holdout.join(F.broadcast(history), "column_name")
     return both.select("column_name", *paired, "history_p99", "holdout_above_p99")

@@ -18,7 +18,7 @@ from spark_valuation.operators.spatial import PolygonIndex
 from spark_valuation.operators.splits import TEST, TRAIN, VALIDATION, in_split, split_at_random, split_by_time
 from spark_valuation.session import run_together
 from spark_valuation.sources.csv_files import write_report
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.sources.storage import OutputFolder, scratch_table
 from spark_valuation.sources.tables import read_districts, read_holdout, read_listings
 
 
@@ -56,7 +56,7 @@ def encode_for_tuning(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pr
             model_table(next_month, districts).distinct().withColumn("split", F.lit(TEST)),
         ]
     )
-    return encode_splits(sales.where(meets_price_floor()), TUNING, flag_any_split=True)
+    return encode_splits(scratch_table(sales.where(meets_price_floor())), TUNING, flag_any_split=True)
 
 
 def build_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

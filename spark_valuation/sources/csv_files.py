@@ -17,12 +17,20 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITING = {**DIALECT, "emptyValue": "", "lineSep": "\n"}
 
 
 def write_csv(output: OutputFolder, name: str, rows: DataFrame) -> str:
     """Write a folder of CSV files in parallel, each with the header, and return its path."""
-    rows.write.mode("overwrite").options(**DIALECT, emptyValue="", lineSep="\n").csv(output.path(name))
-    return output.path(name)
+    path = output.next_path(name)
+    rows.write.options(**_WRITING).csv(path)
+    return path
+
+
+def publish_csv(output: OutputFolder, name: str, rows: DataFrame) -> str:
+    """Like `write_csv`, for another program that reads a fixed folder: its content is replaced, without versions."""
+    rows.write.mode("overwrite").options(**_WRITING).csv(output.location(name))
+    return output.location(name)
 
 
 def write_report(output: OutputFolder, name: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> str:

@@ -9,8 +9,9 @@ from spark_valuation.operators.duplicates import latest_per_key
 from spark_valuation.operators.shaping import union_by_name
 from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, KEY, LABEL
 from spark_valuation.session import run_together
-from spark_valuation.sources.storage import OutputFolder, matching_paths
+from spark_valuation.sources.storage import OutputFolder
 
+CURRENT, WITHOUT_KEY = "current_listings", "listings_without_key"
 # Among the rows of one listing, the greatest in these columns is the current one.
 PRECEDENCE = (EXPORT_MONTH, LABEL, "living_area", CLOSE_DATE)
 
@@ -21,42 +22,34 @@ def store_months(table: OutputFolder, delivery: DataFrame) -> None:
     Each delivery also leaves an empty file with its columns. Reading merges those few schemas
     instead of opening every data file.
     """
-    delivery.limit(0).write.mode("append").parquet(table.path("columns"))
-    writer = delivery.hint("rebalance", EXPORT_MONTH).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(EXPORT_MONTH).parquet(table.path("months"))
+    delivery.limit(0).write.mode("append").parquet(table.location("columns"))
+    writer = delivery.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(EXPORT_MONTH).parquet(table.location("months"))
 
 
 def read_months(table: OutputFolder) -> DataFrame:
     """All stored months, with every column that any delivery had."""
-    schema = table.spark.read.option("mergeSchema", True).parquet(table.path("columns")).schema
-    return table.read("months", schema)
+    schema = table.spark.read.option("mergeSchema", True).parquet(table.location("columns")).schema
+    return table.spark.read.schema(schema).parquet(table.location("months"))
 
 
-def merge_listings(table: OutputFolder, delivery: DataFrame) -> DataFrame:
-    """Merge a delivery into the table of current listings, and set its rows without a key aside.
+def merge_listings(output: OutputFolder, delivery: DataFrame) -> DataFrame:
+    """Merge a delivery into `current_listings`, and its rows without a key into `listings_without_key`.
 
-    The result is written as a new version beside the one that it was read from, so a merge that
-    stops leaves the table as it was. Older versions stay until their owner removes them.
+    The rows that are set aside replace those of the same export months.
     """
-    keyed = delivery.where(F.isnotnull(KEY))
-    stored = read_current_listings(table)
-    merged = latest_per_key(keyed if stored is None else union_by_name([stored, keyed]), KEY, PRECEDENCE)
-    version = max(_versions(table), default=0) + 1
-    current, _ = run_together(
-        table.spark,
-        [
-            lambda: table.write(f"version_{version}", merged),
-            lambda: store_months(table.subfolder("without_key"), delivery.where(F.isnull(KEY))),
-        ],
-    )
-    return current
-
 
-def read_current_listings(table: OutputFolder) -> DataFrame | None:
-    """The newest version that was written to the end, or None before the first merge."""
-    names = (f"version_{version}" for version in sorted(_versions(table), reverse=True))
-    return next((table.read(name) for name in names if table.has(name)), None)
+    def merge() -> DataFrame:
+        stored = [output.read(CURRENT)] if output.has(CURRENT) else []
+        rows = union_by_name([*stored, delivery.where(F.isnotnull(KEY))])
+        return output.write(CURRENT, latest_per_key(rows, KEY, PRECEDENCE))
 
+    def set_aside() -> None:
+        keyless = delivery.where(F.isnull(KEY))
+        if output.has(WITHOUT_KEY):
+            months = [month for (month,) in keyless.select(EXPORT_MONTH).distinct().collect()]
+            keyless = union_by_name([output.read(WITHOUT_KEY).where(~F.col(EXPORT_MONTH).isin(months)), keyless])
+        output.write(WITHOUT_KEY, keyless)
 
-def _versions(table: OutputFolder) -> list[int]:
-    return [int(path.rpartition("_")[2]) for path in matching_paths(table.spark, table.path("version_*"))]
+    current, _ = run_together(output.spark, [merge, set_aside])
+    return current

@@ -47,11 +47,6 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
@@ -79,34 +74,51 @@ def _locate(spark: SparkSession, path: str):
 
 
 class OutputFolder:
-    """The named tables that a job writes, each in a subfolder. Nothing else in the folder is touched.
+    """The named tables that a job writes. Without a path, a new folder under `spark.checkpoint.dir` is used.
 
-    Without a path, a new folder under `spark.checkpoint.dir` is used.
+    Each write goes to a new folder `NAME/version_N`, and the table is the newest version that Spark
+    marked as finished. A write that stops therefore leaves the table as it was, and a table can be
+    rebuilt while it is being read. Older versions stay until their owner removes them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
-    def path(self, name: str) -> str:
+    def location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def subfolder(self, name: str) -> OutputFolder:
-        return OutputFolder(self.spark, self.path(name))
+        return OutputFolder(self.spark, self.location(name))
+
+    def finished_paths(self, name: str) -> list[str]:
+        """The folders of all finished versions of a table, or of all tables that a pattern matches."""
+        markers = matching_paths(self.spark, f"{self.location(name)}/version_*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
     def has(self, name: str) -> bool:
-        """Whether the table was written to the end."""
-        return exists(self.spark, self.path(f"{name}/_SUCCESS"))
+        return bool(self.finished_paths(name))
+
+    def path(self, name: str) -> str:
+        """The folder that holds the table now."""
+        if finished := self.finished_paths(name):
+            return max(finished, key=_version)
+        raise FileNotFoundError(f"{self.location(name)} has no finished version")
+
+    def next_path(self, name: str) -> str:
+        """The folder to write the table's next version to."""
+        begun = matching_paths(self.spark, f"{self.location(name)}/version_*")
+        return f"{self.location(name)}/version_{max(map(_version, begun), default=0) + 1}"
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write the table as Parquet, in place of an earlier or unfinished copy, and read it back."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-        return self.read(name, rows.schema)
+        """Write the table as Parquet and read it back."""
+        path = self.next_path(name)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if an earlier run finished it; otherwise build and store it now."""
@@ -115,7 +127,11 @@ class OutputFolder:
     def write_settings(self, name: str, settings: Mapping[str, Any]) -> None:
         """Store a few values as one line of JSON."""
         line = self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(settings)))
-        line.write.mode("overwrite").text(self.path(name))
+        line.write.text(self.next_path(name))
 
     def read_settings(self, name: str) -> dict[str, Any]:
-        return json.loads(self.spark.read.text(self.path(name)).first()[0])
+        return json.loads(first_line(self.spark, self.path(name)))
+
+
+def _version(path: str) -> int:
+    return int(path.rpartition("_")[2])

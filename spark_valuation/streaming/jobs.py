@@ -42,7 +42,7 @@ def stream_export_ingest(
     counted = stored.select("file_name", LABEL, CLOSE_DATE, "outcome").schema
     tally = (
         spark.readStream.schema(counted)
-        .parquet(output.path("records"))
+        .parquet(output.location("records"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_records"),

@@ -2,33 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from spark_valuation.functions.columns import fingerprint
-from spark_valuation.sources.storage import OutputFolder, exists
+from spark_valuation.sources.storage import OutputFolder
 
 
 def append_rows(rows: DataFrame, output: OutputFolder, name: str, *partition_by: str) -> DataFrame:
     """Append to a Parquet table whose commit log hides the files of unfinished batches; returns the table."""
-    writer = rows.writeStream.format("parquet").option("path", output.path(name))
+    writer = rows.writeStream.format("parquet").option("path", output.location(name))
     _drain(writer.partitionBy(*partition_by), output, name)
-    return _stored(output, name, rows.schema)
+    return output.spark.read.schema(rows.schema).parquet(output.location(name))
 
 
 def keep_current(summary: DataFrame, output: OutputFolder, name: str) -> DataFrame:
-    """Rewrite a summary table from the aggregation's checkpointed state after every batch; returns the table.
-
-    A batch that stops while writing is replayed, and then writes the same rows.
-    """
+    """Write a summary table anew from the aggregation's checkpointed state after every batch; returns the table."""
 
     def rewrite(current: DataFrame, _batch_id: int) -> None:
         output.write(name, current.hint("rebalance"))
 
     _drain(summary.writeStream.outputMode("complete").foreachBatch(rewrite), output, name)
-    return _stored(output, name, summary.schema)
+    return output.spark.read.schema(summary.schema).parquet(*[output.path(name)] if output.has(name) else [])
 
 
 def append_first_appearances(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
@@ -36,32 +31,28 @@ def append_first_appearances(rows: DataFrame, output: OutputFolder, name: str) -
 
     A streaming `dropDuplicates` would keep every row ever seen in the state store, and would send
     all copies of a row to one task. Here copies are combined before the shuffle, and the table is
-    its own state: a batch reads just the fingerprint column of the batches before it. Each batch has
-    its own partition, so a replay replaces what it wrote the first time.
+    its own state: a batch reads just the fingerprint column of the batches before it. A batch that
+    is replayed after it was stored finds all of its rows there, and adds none.
     """
-    marked = rows.withColumn("fingerprint", fingerprint(rows.columns))
-    schema = StructType(list(marked.schema)).add("batch", "long")
+    identity = fingerprint(rows.columns)
+    schema = rows.withColumn("fingerprint", identity).schema
+
+    def stored(spark: SparkSession) -> DataFrame:
+        return spark.read.schema(schema).parquet(*output.finished_paths(f"{name}/batch_*"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table = OutputFolder(batch.sparkSession, output.root)
-        seen = _stored(table, name, schema).where(F.col("batch") < batch_id).select("fingerprint")
-        fresh = batch.distinct().withColumn("fingerprint", fingerprint(batch.columns))
-        table.write(f"{name}/batch={batch_id}", fresh.join(seen, "fingerprint", "left_anti"))
+        seen = stored(batch.sparkSession).select("fingerprint")
+        fresh = batch.distinct().withColumn("fingerprint", identity).join(seen, "fingerprint", "left_anti")
+        output.write(f"{name}/batch_{batch_id}", fresh)
 
     _drain(rows.writeStream.foreachBatch(append), output, name)
-    return _stored(output, name, schema).drop("fingerprint", "batch")
+    return stored(output.spark).drop("fingerprint")
 
 
 def _drain(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
-    query = writer.option("checkpointLocation", output.path(f"progress/{name}")).trigger(availableNow=True).start()
+    writer = writer.option("checkpointLocation", output.location(f"progress/{name}"))
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _stored(output: OutputFolder, name: str, schema: StructType) -> DataFrame:
-    """The table, which is empty until its first batch."""
-    if exists(output.spark, output.path(name)):
-        return output.read(name, schema)
-    return output.spark.createDataFrame([], schema).limit(0)

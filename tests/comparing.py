@@ -49,7 +49,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def csv_parts(folder: str) -> list[Path]:
-    return sorted(Path(folder).glob("part-*.csv"))
+    return sorted(Path(folder.removeprefix("file:")).glob("part-*.csv"))
 
 
 def read_csv_folder(folder: str) -> list[dict[str, str]]:

@@ -6,7 +6,7 @@ from spark_valuation import schema
 from spark_valuation.functions.columns import all_positive
 from spark_valuation.operators import duplicates, history, shaping
 from spark_valuation.operators.metrics import score_predictions
-from spark_valuation.operators.outliers import trim_upper_tails
+from spark_valuation.operators.outliers import UpperTrim
 from spark_valuation.operators.profiling import cardinality, histograms, ranked_null_counts
 from spark_valuation.plans.cleaning import build_clean_history, screen_listings
 from spark_valuation.sources.tables import read_listings
@@ -16,14 +16,19 @@ PAIRS = [(1.0, 10.0), (2.0, 30.0), (3.0, 20.0), (4.0, 40.0), (None, 5.0)]
 
 
 def test_each_trim_bound_is_taken_on_the_survivors_of_the_last(table):
-    trim = trim_upper_tails(table(PAIRS, "a double, b double"), ["a", "b"])
-    assert sorted(trim.survivors.collect()) == [(1, 10), (3, 20)]
-    assert trim.steps == [("a", pytest.approx(3.97), 5, 1, 1, 3), ("b", pytest.approx(29.8), 3, 0, 1, 2)]
+    rows = table(PAIRS, "a double, b double")
+    trim = UpperTrim.learn(rows, ["a", "b"])
+    assert sorted(trim.apply(rows).collect()) == [(1, 10), (3, 20)]
+    assert trim.report(rows).collect() == [
+        (1, "a", pytest.approx(3.97), 5, 1, 1, 3),
+        (2, "b", pytest.approx(29.8), 3, 0, 1, 2),
+    ]
 
 
 def test_trim_can_keep_nulls(table):
-    trim = trim_upper_tails(table(PAIRS, "a double, b double"), ["a"], keep_nulls=True)
-    assert trim.steps == [("a", pytest.approx(3.97), 5, 1, 1, 4)]
+    rows = table(PAIRS, "a double, b double")
+    trim = UpperTrim.learn(rows, ["a"], keep_nulls=True)
+    assert trim.report(rows).collect() == [(1, "a", pytest.approx(3.97), 5, 1, 1, 4)]
 
 
 def test_only_real_numbers_above_zero_are_positive(table):
@@ -95,5 +100,6 @@ def test_screening_stores_every_row_on_one_side(spark, small_dir, output):
     n_rows = screen_listings(spark, small_dir, output.root).count()
     counts = {row["verdict"]: int(row["n_rows"]) for row in read_csv_folder(output.path("verdict_counts"))}
     assert sum(counts.values()) == n_rows == read_listings(spark, small_dir).count()
-    assert output.read("screened/status=accepted").count() == counts.pop("accepted")
-    assert dict(output.read("screened/status=quarantined").groupBy("verdict").count().collect()) == counts
+    stored = output.read("screened")
+    assert stored.where("status = 'accepted'").count() == counts.pop("accepted")
+    assert dict(stored.where("status = 'quarantined'").groupBy("verdict").count().collect()) == counts

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spark_valuation.functions import cells
 from spark_valuation.plans.ingestion import store_sales, write_sample_extract
 from spark_valuation.sources import boundaries
-from spark_valuation.sources.csv_files import read_csv, write_csv
+from spark_valuation.sources.csv_files import publish_csv, read_csv, write_csv
 from spark_valuation.sources.exports import read_exports, write_export_files
 from spark_valuation.sources.records import Headers
 from tests.comparing import assert_same_rows, csv_parts, read_csv_folder
@@ -59,9 +59,9 @@ def test_csv_comes_back_unchanged(spark, table, output):
 
 
 def test_rewriting_a_csv_folder_leaves_its_neighbours_alone(table, output):
-    write_csv(output, "rows", table([(1,), (2,)], "x int"))
+    publish_csv(output, "rows", table([(1,), (2,)], "x int"))
     Path(output.root, "notes.txt").write_text("kept")
-    assert read_csv_folder(write_csv(output, "rows", table([(3,)], "x int"))) == [{"x": "3"}]
+    assert read_csv_folder(publish_csv(output, "rows", table([(3,)], "x int"))) == [{"x": "3"}]
     assert Path(output.root, "notes.txt").read_text() == "kept"
 
 
@@ -86,7 +86,7 @@ def test_files_and_tables_of_records_are_parsed_alike(spark, table, output):
 
     columns = ["listing_key", "city", "levels", "reason", "record_text", "export_month"]
     from_files = read_exports(spark, write_export_files(files, records, output, "exports", records_per_part=7_000))
-    assert len(list(Path(output.path("exports")).rglob("part-*"))) == 3
+    assert len(list(Path(output.location("exports")).rglob("part-*"))) == 3
     for parsed in (from_files, Headers(files).parse(records)):
         assert sorted(parsed.select(columns).collect()) == list(map(expected_row, written))
 
@@ -105,7 +105,7 @@ def test_plain_export_files_bind_by_name_and_rebuild_the_same_table(tmp_path, ou
             ("202501", -120, 35, None),
             ("202502", -122, 36, True),
         ]
-    quarantined = output.read("sales/outcome=rejected").select("file_name", "reason", "record_text")
+    quarantined = output.read("sales").where("outcome = 'rejected'").select("file_name", "reason", "record_text")
     assert quarantined.collect() == [("sold202502.csv", "too_many_cells", f"1,2,{home},true,")]
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_valuation.operators.bounded import collect_at_most
-from spark_valuation.sources.deliveries import merge_listings, read_current_listings, read_months, store_months
+from spark_valuation.sources.deliveries import CURRENT, WITHOUT_KEY, merge_listings, read_months, store_months
 from spark_valuation.sources.storage import scratch_table, shared_folder
 from tests.comparing import assert_same_rows, sorted_rows
 
@@ -42,11 +42,20 @@ def test_a_stage_is_reused_only_once_it_is_finished(spark, output):
     assert output.stage("numbers", lambda: spark.range(5)).count() == 3
 
 
+def test_a_rewrite_that_stops_leaves_the_table_as_it_was(spark, output):
+    earlier = output.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        output.write("numbers", failing(spark.range(9)))
+    assert output.read("numbers").count() == 3
+    output.write("numbers", earlier.union(earlier))
+    assert (output.read("numbers").count(), earlier.count()) == (6, 3)
+
+
 def test_a_delivered_month_replaces_only_itself(table, output):
     history = table([("202501", 1), ("202501", 1), ("202502", 2)], "export_month string, a int")
     delivery = table([("x", "202502")], "b string, export_month string")
     store_months(output, history)
-    untouched = sorted(Path(output.path("months/export_month=202501")).iterdir())
+    untouched = sorted(Path(output.location("months/export_month=202501")).iterdir())
     with pytest.raises(Exception, match="stopped on purpose"):
         store_months(output, failing(delivery))
     assert read_months(output).count() == 3
@@ -54,7 +63,7 @@ def test_a_delivered_month_replaces_only_itself(table, output):
         store_months(output, delivery)
         stored = read_months(output).select("export_month", "a", "b")
         assert sorted_rows(stored) == [("202501", 1, None), ("202501", 1, None), ("202502", None, "x")]
-    assert sorted(Path(output.path("months/export_month=202501")).iterdir()) == untouched
+    assert sorted(Path(output.location("months/export_month=202501")).iterdir()) == untouched
 
 
 def test_merging_does_not_depend_on_order_repeats_or_stops(table, output):
@@ -66,11 +75,11 @@ def test_merging_does_not_depend_on_order_repeats_or_stops(table, output):
     merge_listings(forwards, older)
     with pytest.raises(Exception, match="stopped on purpose"):
         merge_listings(forwards, failing(newer))
-    assert read_current_listings(forwards).count() == 2
+    assert forwards.read(CURRENT).count() == 2
     current = merge_listings(forwards, newer)
     assert [row[:4] for row in sorted_rows(current)] == [(1, "202502", 100, None), (2, "202502", 5, 10), (3, "202502", 7, 7)]
 
     for delivery in (newer, older, older):
         merge_listings(backwards, delivery)
-    assert_same_rows(read_current_listings(backwards), current)
-    assert read_months(backwards.subfolder("without_key")).count() == 1
+    assert_same_rows(backwards.read(CURRENT), current)
+    assert backwards.read(WITHOUT_KEY).count() == 1
