@@ -37,8 +37,8 @@ def null_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     types = {name: data_type for name, data_type in rows.dtypes if name not in keys}
     filled = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in types)})")
     totals = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), filled.alias("filled"))
-    columns = F.arrays_zip(text_array(types).alias("column_name"), text_array(types.values()).alias("data_type"), "filled")
-    return totals.select(*keys, "n_rows", F.inline(columns)).selectExpr(
+    names, data_types = text_array(types).alias("column_name"), text_array(types.values()).alias("data_type")
+    return totals.select(*keys, "n_rows", F.inline(F.arrays_zip(names, data_types, "filled"))).selectExpr(
         *map(quoted, keys),
         *("column_name", "data_type", "n_rows", "n_rows - filled AS num_null"),
         "try_divide(n_rows - filled, n_rows) AS prop_null",

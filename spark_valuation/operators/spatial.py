@@ -117,9 +117,11 @@ def _ring_entries(rings: DataFrame, grid: Grid) -> DataFrame:
     every ray, or above every ray. `steps` lists the heights of the ends that can lie above a ray.
     """
     ring = ["feature", "polygon_no", "ring_no"]
-    # Every edge points north, so two polygons that share it judge a point beside it alike.
+    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
+    band_entry = "struct(struct(x1, y1, x2, y2) AS edge, column1, column2, row1, row2, west, east)"
+    # Every edge points north, so two polygons that share it agree on which side a point is.
     edges = (
-        rings.selectExpr(*ring, "inline(arrays_zip(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)))) (a, b)")
+        rings.selectExpr(*ring, f"inline(arrays_zip(ring, {following})) AS (a, b)")
         .selectExpr(*ring, "if(a[1] <= b[1], a, b) AS low", "if(a[1] <= b[1], b, a) AS high")
         .selectExpr(*ring, "low[0] AS x1", "low[1] AS y1", "high[0] AS x2", "high[1] AS y2")
     )
@@ -128,7 +130,7 @@ def _ring_entries(rings: DataFrame, grid: Grid) -> DataFrame:
         .selectExpr("*", "least(column1, column2) AS west", "greatest(column1, column2) AS east")
         .selectExpr("*", "explode(sequence(row1, row2)) AS _row")
         .groupBy(*ring, "_row")
-        .agg(F.expr("collect_list(struct(struct(x1, y1, x2, y2) AS edge, column1, column2, row1, row2, west, east)) band"))
+        .agg(F.expr(f"collect_list({band_entry}) AS band"))
     )
     return (
         bands.selectExpr("*", "explode(sequence(array_min(band.west), array_max(band.east))) AS _column")

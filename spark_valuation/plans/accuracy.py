@@ -1,4 +1,4 @@
-"""How far prices paid lie from a prediction. The asking price is the prediction that every model must be held against."""
+"""How far prices paid lie from the asking price, the yardstick for any model's predictions."""
 
 from __future__ import annotations
 
@@ -26,4 +26,6 @@ def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = homes.select(LABEL, "list_price", *[or_unknown(value).alias(name) for name, value in segments.items()])
     by_segment = labelled.unpivot([LABEL, "list_price"], list(segments), "dimension", "segment")
     metrics = score_predictions(by_segment, ["dimension", "segment"], prediction="list_price")
-    return metrics.withColumn("mae_rank", F.row_number().over(Window.partitionBy("dimension").orderBy("mae", "segment")))
+    # The ranking sorts one row per county, city or month, however many sales there are.
+    best_first = Window.partitionBy("dimension").orderBy("mae", "segment")
+    return metrics.withColumn("mae_rank", F.row_number().over(best_first))

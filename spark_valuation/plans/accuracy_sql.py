@@ -3,7 +3,8 @@
 from spark_valuation.plans.common_sql import SALES, SINGLE_FAMILY, metrics, stacked
 
 REGRESSION_METRICS = stacked(
-    f"SELECT '{{0}}' AS predictor, count(*) AS n_rows, {metrics('{0}')} FROM {SALES} WHERE close_price + {{0}} IS NOT NULL",
+    f"""SELECT '{{0}}' AS predictor, count(*) AS n_rows, {metrics("{0}")}
+        FROM {SALES} WHERE close_price + {{0}} IS NOT NULL""",
     ("list_price", "original_list_price"),
 )
 

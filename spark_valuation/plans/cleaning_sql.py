@@ -38,7 +38,8 @@ SELECT listing_key, export_month, close_price,
 FROM {SALES}"""
 
 _IN_BAND = ", ".join(
-    f"{name} BETWEEN (SELECT {quantile(name, 0.01)} FROM sales) AND (SELECT {quantile(name, 0.99)} FROM sales) AS {name}_ok"
+    f"""{name} BETWEEN (SELECT {quantile(name, 0.01)} FROM sales)
+                   AND (SELECT {quantile(name, 0.99)} FROM sales) AS {name}_ok"""
     for name in schema.DISTRIBUTIONS
 )
 MASK_QUANTILE_BAND = f"""

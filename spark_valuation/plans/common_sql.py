@@ -48,7 +48,8 @@ def metrics(prediction: str) -> str:
 
 def quantile(column: str, q: float | str) -> str:
     """An interpolated quantile that is exactly the value itself wherever both neighbours are equal."""
-    values, place = f"list({column} ORDER BY {column}) FILTER ({column} IS NOT NULL)", f"({q}::DOUBLE * (count({column}) - 1))"
+    values = f"list({column} ORDER BY {column}) FILTER ({column} IS NOT NULL)"
+    place = f"({q}::DOUBLE * (count({column}) - 1))"
     low, high = (f"{values}[{side}({place})::BIGINT + 1]" for side in ("floor", "ceil"))
     return f"({low} + ({place} - floor({place})) * ({high} - {low}))"
 
@@ -84,7 +85,8 @@ def containment(name: str, layer: str = "districts") -> str:
               FROM {name}_edges GROUP BY ALL) ON x BETWEEN west AND east AND y BETWEEN south AND north),
     {name}_tests AS (
         SELECT x, y, district_id, polygon_no, ring_no,
-               count(*) FILTER ((y1 > y) <> (y2 > y) AND sign((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) = sign(y2 - y1))
+               count(*) FILTER ((y1 > y) <> (y2 > y)
+                                AND sign((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) = sign(y2 - y1))
                    % 2 = 1 AS inside,
                bool_or((x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
                        AND x BETWEEN least(x1, x2) AND greatest(x1, x2)
@@ -94,7 +96,8 @@ def containment(name: str, layer: str = "districts") -> str:
     {name} AS MATERIALIZED (
         SELECT DISTINCT x AS longitude, y AS latitude, district_id, district_name, district_type
         FROM (SELECT x, y, district_id, polygon_no FROM {name}_tests GROUP BY ALL
-              HAVING bool_or(ring_no = 1 AND inside AND NOT on_line) AND NOT bool_or(ring_no > 1 AND (inside OR on_line)))
+              HAVING bool_or(ring_no = 1 AND inside AND NOT on_line)
+                 AND NOT bool_or(ring_no > 1 AND (inside OR on_line)))
         JOIN {layer} USING (district_id))"""
 
 
@@ -106,7 +109,8 @@ def first_district(pairs: str, district_type: str, name: str) -> str:
 
 def text_cells(rows: str, columns: Iterable[str], keep: str = "") -> str:
     """A row per cell of the columns as `column_name` and `item`, null as 'Unknown'; `keep` ends with a comma."""
-    return "(" + stacked(f"SELECT {keep} '{{0}}' AS column_name, coalesce({{0}}, 'Unknown') AS item FROM {rows}", columns) + ")"
+    one_column = f"SELECT {keep} '{{0}}' AS column_name, coalesce({{0}}, 'Unknown') AS item FROM {rows}"
+    return f"({stacked(one_column, columns)})"
 
 
 def one_hot(rows: str, columns: Iterable[str]) -> str:
@@ -122,7 +126,8 @@ def one_hot(rows: str, columns: Iterable[str]) -> str:
     categories AS (SELECT column_name, item, count(*) AS n FROM bucketed WHERE split = 'train' GROUP BY ALL),
     category_columns AS (FROM categories QUALIFY item > min(item) OVER (PARTITION BY column_name)),
     category_ones AS (
-        SELECT row_id, column_name || '_' || item AS name FROM bucketed JOIN category_columns USING (column_name, item))"""
+        SELECT row_id, column_name || '_' || item AS name
+        FROM bucketed JOIN category_columns USING (column_name, item))"""
 
 
 def multi_hot(rows: str) -> str:

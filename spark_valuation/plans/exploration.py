@@ -89,7 +89,8 @@ def compare_holdout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         return profiling.per_column(rows.where(is_single_family()), schema.TRIM_ORDER, {**statistics, **more})
 
-    history = materialize(profile("history", read_listings(spark, data_dir), history_p99=Quantile("value", UPPER_LEVEL)))
+    p99 = Quantile("value", UPPER_LEVEL)
+    history = materialize(profile("history", read_listings(spark, data_dir), history_p99=p99))
     bounds = dict(history.select("column_name", "history_p99").collect())
     bound = F.lit([bounds[name] for name in schema.TRIM_ORDER])[F.col("position")]
     holdout = profile("holdout", read_holdout(spark, data_dir), holdout_above_p99=F.count_if(F.col("value") > bound))

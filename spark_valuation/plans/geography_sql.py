@@ -57,7 +57,8 @@ located AS (
 
 ATTACH_DISTRICTS_BY_TYPE = f"""
 WITH {_LOCATED}
-SELECT listing_key, longitude, latitude, elementary_district, high_district, unified_district, n_districts FROM located"""
+SELECT listing_key, longitude, latitude, elementary_district, high_district, unified_district, n_districts
+FROM located"""
 
 DISTRICT_COVERAGE = f"""
 WITH {_LOCATED}

@@ -10,7 +10,8 @@ PARSED = rf"""
 declared (column_name, data_type) AS (VALUES {_TYPES}),
 records AS MATERIALIZED (
     SELECT record_id, file_name, string_split(header_text, ',') AS names,
-           regexp_extract_all(',' || record_text, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS raw, len(raw) - len(names) AS surplus
+           regexp_extract_all(',' || record_text, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS raw,
+           len(raw) - len(names) AS surplus
     FROM export_records JOIN export_files USING (file_id)),
 cells AS MATERIALIZED (
     SELECT record_id, file_name, column_name, coalesce(data_type, 'string') AS data_type,
@@ -20,7 +21,8 @@ cells AS MATERIALIZED (
            if(text SIMILAR TO '-?\d+(\.\d+)?([eE][+-]?\d+)?', try_cast(text AS DOUBLE), NULL) AS number,
            CASE lower(text) WHEN 'true' THEN true WHEN 'false' THEN false END AS flag,
            if(text SIMILAR TO '\d\d\d\d-\d\d-\d\d', try_cast(text AS DATE), NULL) AS day
-    FROM (SELECT record_id, file_name, unnest(names) AS column_name, unnest(raw) AS cell FROM records WHERE surplus <= 0)
+    FROM (SELECT record_id, file_name, unnest(names) AS column_name, unnest(raw) AS cell
+          FROM records WHERE surplus <= 0)
     LEFT JOIN declared USING (column_name)),
 parsed AS (
     SELECT record_id, file_name,
@@ -40,7 +42,8 @@ FROM parsed WHERE {SINGLE_FAMILY}"""
 
 INFER_EXPORT_SCHEMA = f"""
 WITH {PARSED},
-all_names AS (SELECT list(DISTINCT name) FROM (SELECT unnest(string_split(header_text, ',')) AS name FROM export_files)),
+all_names AS (
+    SELECT list(DISTINCT name) FROM (SELECT unnest(string_split(header_text, ',')) AS name FROM export_files)),
 grid AS (SELECT file_name, header_text, unnest((FROM all_names)) AS column_name FROM export_files)
 SELECT file_name, column_name, list_position(string_split(header_text, ','), column_name) - 1 AS header_position,
        CASE WHEN header_position IS NULL THEN 'absent'
@@ -63,9 +66,10 @@ SELECT record_id, column_name, file_name,
             WHEN data_type = 'date' AND day IS NULL THEN 'bad_date' END AS problem, text
 FROM cells WHERE text IS NOT NULL AND problem IS NOT NULL"""
 
+_TEXTS = ("flooring", "city", "unparsed_address", "subdivision_name", "list_office_name")
 WRITE_LISTINGS_CSV = f"""
 SELECT listing_key, close_date, close_price, longitude, view_yn,
-       {each("nullif({0}, '') AS {0}", ("flooring", "city", "unparsed_address", "subdivision_name", "list_office_name"))}
+       {each("nullif({0}, '') AS {0}", _TEXTS)}
 FROM {SALES}"""
 
 WRITE_SAMPLE_EXTRACT = f"""

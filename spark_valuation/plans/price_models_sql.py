@@ -13,4 +13,5 @@ line AS MATERIALIZED (
     FROM kept WHERE NOT is_test HAVING count(DISTINCT living_area) > 1)
 SELECT (SELECT count(*) FROM kept WHERE NOT is_test) AS train_rows, count(*) AS test_rows,
        (SELECT slope FROM line) AS slope, (SELECT intercept FROM line) AS intercept, {metrics("fitted")}
-FROM (SELECT *, (SELECT intercept FROM line) + (SELECT slope FROM line) * living_area AS fitted FROM kept WHERE is_test)"""
+FROM (SELECT *, (SELECT intercept FROM line) + (SELECT slope FROM line) * living_area AS fitted
+      FROM kept WHERE is_test)"""

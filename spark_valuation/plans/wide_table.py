@@ -43,18 +43,17 @@ def encode_whole_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     encoded, category_names = _encode(filled)
     names = [*flag_names, *category_names]
     first_rows = encoded.orderBy(F.asc_nulls_last(schema.KEY), schema.CLOSE_DATE, schema.LABEL).limit(EXTRACT_ROWS)
-    reports = {
-        "nulls_left": profiling.ranked_null_counts(filled.drop(INDICATORS)),
-        "one_hot_cardinality": profiling.cardinality(select_present(filled, schema.ONE_HOT)),
-    }
+    nulls_left = profiling.ranked_null_counts(filled.drop(INDICATORS))
+    cardinality = profiling.cardinality(select_present(filled, schema.ONE_HOT))
+    windows = window_summary(filled, SUMMARY_WINDOWS)
     run_together(
         spark,
         [
             lambda: write_csv(output, "wide_table", encoding.as_columns(encoded, names)),
             lambda: write_csv(output, "wide_extract", encoding.as_columns(first_rows, names).coalesce(1)),
-            lambda: write_report(output, "nulls_left", reports["nulls_left"], ["null_rank"]),
-            lambda: write_report(output, "one_hot_cardinality", reports["one_hot_cardinality"], ["column_name"]),
-            lambda: write_report(output, "windows", window_summary(filled, SUMMARY_WINDOWS), ["window_months", "split"]),
+            lambda: write_report(output, "nulls_left", nulls_left, ["null_rank"]),
+            lambda: write_report(output, "one_hot_cardinality", cardinality, ["column_name"]),
+            lambda: write_report(output, "windows", windows, ["window_months", "split"]),
         ],
     )
     return align_columns(encoded.withColumn(INDICATORS, joined_names(INDICATORS)), _SHOWN)

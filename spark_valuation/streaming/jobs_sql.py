@@ -28,8 +28,10 @@ STREAM_DISTRICT_ACTIVITY = f"""
 WITH {containment("contained")}
 SELECT coalesce(name, 'Unknown') AS unified_district, close_month, count(*) AS n_sales,
        avg(close_price) AS mean_price, max(close_price) AS max_price
-FROM {_DATED_SALES} LEFT JOIN {first_district("contained", "Unified", "name")} USING (longitude, latitude) GROUP BY ALL"""
+FROM {_DATED_SALES} LEFT JOIN {first_district("contained", "Unified", "name")} USING (longitude, latitude)
+GROUP BY ALL"""
 
 STREAM_ERROR_MONITOR = f"""
 SELECT * EXCLUDE (mdape)
-FROM (SELECT close_month, count(*) AS n_rows, {metrics("list_price")} FROM {_DATED_SALES} WHERE list_price > 0 GROUP BY 1)"""
+FROM (SELECT close_month, count(*) AS n_rows, {metrics("list_price")}
+      FROM {_DATED_SALES} WHERE list_price > 0 GROUP BY 1)"""

@@ -1,6 +1,7 @@
 """The modelling workflows end to end, with short ensembles; `test_price_models` covers the full ones."""
 
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -124,13 +125,14 @@ def test_a_search_resumes_and_its_winner_can_be_refitted(spark, data_dir, tuning
 
 def test_training_from_files_goes_on_after_a_stop(spark, data_dir, output):
     paths = valuation.lay_out_exports(data_dir, output), valuation.lay_out_boundaries(data_dir, output)
+    train = partial(valuation.train_price_models, spark, *paths)
     with pytest.raises(InterruptedError):
-        valuation.train_price_models(spark, *paths, output.location("stopped"), regressors={**SHORT, BOOSTED: Stopping()})
+        train(output.location("stopped"), regressors={**SHORT, BOOSTED: Stopping()})
     finished = modified_at(output.location("stopped"))
     only_the_rest = {**dict.fromkeys(SHORT, Stopping()), BOOSTED: SHORT[BOOSTED]}
-    resumed = valuation.train_price_models(spark, *paths, output.location("stopped"), regressors=only_the_rest)
+    resumed = train(output.location("stopped"), regressors=only_the_rest)
     assert finished.items() <= modified_at(output.location("stopped")).items()
-    assert_same_rows(resumed, valuation.train_price_models(spark, *paths, output.location("unbroken"), regressors=SHORT))
+    assert_same_rows(resumed, train(output.location("unbroken"), regressors=SHORT))
 
     features = PriceModel.load(output.subfolder("stopped/models/random_forest")).preprocessing.feature_names
     assert not [name for name in features if "price" in name or "days_on_market" in name]

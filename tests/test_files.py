@@ -52,7 +52,7 @@ def test_cells_are_typed_strictly(table, data_type, good, bad):
 
 def test_csv_comes_back_unchanged(spark, table, output):
     texts = [*PIECES, *awkward_texts(2000), '"x,' * 30_000, "NA", "null", "text"]
-    rows = table([(i, text, 0.1 * i**7, text) for i, text in enumerate(texts)], "i int, text string, x double, z string")
+    rows = table([(i, text, 0.1 * i**7, text) for i, text in enumerate(texts)], "i int, a string, x double, z string")
     path = write_csv(output, "rows", rows.repartition(3))
     assert sorted(read_csv(spark, path, rows.schema).collect()) == sorted(rows.collect())
     assert {int(row["i"]): row["z"] for row in read_csv_folder(path)} == dict(enumerate(texts))

@@ -77,7 +77,8 @@ def test_merging_does_not_depend_on_order_repeats_or_stops(table, output):
         merge_listings(forwards, failing(newer))
     assert forwards.read(CURRENT).count() == 2
     current = merge_listings(forwards, newer)
-    assert [row[:4] for row in sorted_rows(current)] == [(1, "202502", 100, None), (2, "202502", 5, 10), (3, "202502", 7, 7)]
+    winners = [(1, "202502", 100, None), (2, "202502", 5, 10), (3, "202502", 7, 7)]
+    assert [row[:4] for row in sorted_rows(current)] == winners
 
     for delivery in (newer, older, older):
         merge_listings(backwards, delivery)
