@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from spark_valuation.plans import (
     accuracy,
     cleaning,
+    diagnostics,
     estimates,
     experiments,
     exploration,
@@ -42,6 +43,7 @@ _MODULES = (
     accuracy,
     price_models,
     experiments,
+    diagnostics,
     valuation,
     streams,
 )

@@ -18,6 +18,8 @@ from spark_valuation.operators.encoding import FEATURES
 
 Arrays = Sequence[np.ndarray]
 
+# Tasks hold their rows, and least squares its scatter matrix, in dense form.
+MAX_FEATURES = 4096
 PARTIALS_SCHEMA = "key int, part int, payload binary"
 _FAN_IN = 32
 _COLLECTED_PARTS = 8
@@ -25,7 +27,10 @@ _COLLECTED_PARTS = 8
 
 def feature_count(rows: DataFrame) -> int:
     declared = rows.schema[FEATURES].metadata.get("ml_attr", {}).get("num_attrs")
-    return declared or rows.select(FEATURES).first()[0].size
+    width = declared or rows.select(FEATURES).first()[0].size
+    if width > MAX_FEATURES:
+        raise ValueError(f"{width} features do not fit a task; the limit is {MAX_FEATURES}")
+    return width
 
 
 def sparse_features() -> tuple[Column, Column]:

@@ -122,12 +122,9 @@ class LeastSquares:
     """Least squares with an intercept on a feature vector. Each task reduces its rows to one scatter matrix."""
 
     label: str = LABEL
-    max_features: int = 4096
 
     def fit(self, rows: DataFrame) -> LinearModel:
         width = batches.feature_count(rows)
-        if width > self.max_features:
-            raise ValueError(f"the scatter matrix of {width} features is too large; the limit is {self.max_features}")
 
         def batch_moments(batch: pa.RecordBatch) -> Moments:
             matrix = batches.feature_matrix(batch, width + 1, np.float64)

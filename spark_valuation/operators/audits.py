@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.functions.columns import count_true
+from spark_valuation.functions.columns import count_true, text_array
 from spark_valuation.functions.rules import meets_price_floor
 from spark_valuation.operators.bounded import small_table
+from spark_valuation.operators.encoding import FEATURES, vector_names
 from spark_valuation.operators.imputation import fill_unknown
 from spark_valuation.operators.shaping import to_long, with_groups
 from spark_valuation.operators.splits import TEST, TRAIN, VALIDATION, in_split
@@ -69,3 +72,18 @@ def audit_alignment(rows: DataFrame, columns: Sequence[str]) -> Alignment:
         F.lit(all(n_columns == n_features for _, _, n_columns in shapes)).alias("all_aligned"),
     )
     return Alignment(features, small_table(rows.sparkSession, shapes, "split string, n_rows bigint, n_columns bigint"))
+
+
+def describe_features(rows: DataFrame) -> DataFrame:
+    """Per split and slot of the vector `features`: non-zero rows, mean, sample deviation and extremes."""
+    statistics = {"numNonZeros": "n_nonzero", **{name: f"{name}_value" for name in ("mean", "std", "min", "max")}}
+    summary = Summarizer.metrics("count", *statistics).summary(F.col(FEATURES))
+    slots = F.arrays_zip(
+        text_array(vector_names(rows)).alias("feature"),
+        *[vector_to_array(F.col("summary")[metric]).alias(name) for metric, name in statistics.items()],
+    )
+    by_slot = rows.groupBy("split").agg(summary.alias("summary")).select("split", "summary.count", F.inline(slots))
+    return by_slot.selectExpr(
+        *("split", "feature", "count AS n_rows", "bigint(n_nonzero) AS n_nonzero", "mean_value"),
+        *("if(count > 1, std_value, NULL) AS std_value", "min_value", "max_value"),
+    )

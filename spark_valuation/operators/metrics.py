@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.operators.quantiles import median, summarize
+from spark_valuation.functions.columns import count_true
+from spark_valuation.operators.quantiles import Quantile, median, summarize
 from spark_valuation.schema import LABEL
 
 PREDICTION = "prediction"
@@ -47,8 +48,20 @@ def score_predictions(
     prediction: str = PREDICTION,
     *,
     group_size: int | None = None,
+    **more: Column,
 ) -> DataFrame:
-    """Per group: `n_rows`, `r2`, `mae`, `rmse`, `mape` and the exact median percentage error `mdape`."""
+    """Per group: `n_rows`, `r2`, `mae`, `rmse`, `mape`, the exact median percentage error `mdape`, and any more."""
     with_error = rows.withColumn("_percentage_error", percentage_error(label, prediction))
-    measures = {**running_metrics(label, prediction), "mdape": median("_percentage_error")}
+    measures = {**running_metrics(label, prediction), "mdape": median("_percentage_error"), **more}
     return summarize(with_error, keys, measures, group_size=group_size)
+
+
+def score_by_price_band(rows: DataFrame, n_bands: int = 5) -> DataFrame:
+    """The metrics within bands of equally many sales, numbered from 1, with `bias`, the mean excess of the prediction.
+
+    The bands are cut at exact quantiles of the price; a price on a cut belongs to the lower band.
+    """
+    cuts = summarize(rows, [], {f"cut{i}": Quantile(LABEL, i / n_bands) for i in range(1, n_bands + 1)}).first()
+    banded = rows.withColumn("price_band", 1 + count_true(F.col(LABEL) > cut for cut in cuts))
+    extent = {"min_price": F.min(LABEL), "max_price": F.max(LABEL), "bias": F.avg(F.col(PREDICTION) - F.col(LABEL))}
+    return score_predictions(banded, ["price_band"], **extent)

@@ -46,6 +46,11 @@ def store_training_sets(table: DataFrame, output: OutputFolder) -> Datasets:
     return Datasets.build(split_by_time(table), ENGINEERED, output.subfolder("training_sets"))
 
 
+def prepare_training_sets(data_dir: str, output: OutputFolder) -> Datasets:
+    """All the way from the listings to stored training sets."""
+    return store_training_sets(store_model_table(*history_and_districts(output.spark, data_dir), output), output)
+
+
 def encode_for_tuning(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Preprocessing]:
     """The history, split at random into train and validation, and the untrimmed next month as test."""
     history, districts = history_and_districts(spark, data_dir)
@@ -77,8 +82,7 @@ def build_training_sets(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes `model_table`, and `training_sets` with the feature vectors and the learned preprocessing.
     """
-    output = OutputFolder(spark, output_dir)
-    sets = store_training_sets(store_model_table(*history_and_districts(spark, data_dir), output), output)
+    sets = prepare_training_sets(data_dir, OutputFolder(spark, output_dir))
     return align_columns(
         sets.rows.withColumns(_for_display(sets.preprocessing)),
         "split string, listing_key bigint, close_price double, living_area_z double, lot_size_square_feet_z double, "

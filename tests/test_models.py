@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spark_valuation.models import cart, forest
+from spark_valuation.models import boosting, cart, forest
 from spark_valuation.models.boosting import BoostedTrees, Shards
 from spark_valuation.models.forest import RandomForest
 from spark_valuation.models.linear import LeastSquares, fit_columns
@@ -158,6 +158,20 @@ def test_boosting_in_blocks_is_about_as_accurate_as_searching_every_split_on_all
     assert brute_force.metrics(y_test, blocks)["r2"] > brute_force.metrics(y_test, exhaustive)["r2"] - 0.005
 
 
+def test_boosting_survives_losing_its_cached_residuals(spark, examples, monkeypatch):
+    rows, learner = examples(*planted(300, 10)), BoostedTrees(max_depth=2, n_trees=12, block_size=4)
+    expected = predictions(learner.fit(rows), rows)
+    collect_proposals = boosting._collect_proposals
+
+    def collect_and_lose(state):
+        proposals = collect_proposals(state)
+        spark.catalog.clearCache()
+        return proposals
+
+    monkeypatch.setattr(boosting, "_collect_proposals", collect_and_lose)
+    assert predictions(learner.fit(rows), rows).tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize("setting", [{"max_depth": 0}, {"max_depth": 11}, {"learning_rate": 1.5}])
 def test_unworkable_boosting_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
