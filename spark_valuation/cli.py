@@ -26,7 +26,7 @@ from spark_valuation.plans import (
     wide_table,
 )
 from spark_valuation.session import get_session
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 from spark_valuation.streaming import jobs as streams
 
 _MODULES = (

@@ -65,7 +65,7 @@ def fingerprint(names: Sequence[str], seed: int = 0) -> Column:
     """A 128-bit hash of a row, to shuffle in place of columns that only take part in comparisons.
 
     Spark's hash skips nulls, so the pattern of nulls is hashed too. Among 10^12 rows, the chance
-    that any two different ones share a fingerprint is about 10^-15.
+    that any two different ones share a fingerprint is below 10^-10.
     """
     content = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in sorted(names))
     return F.expr(f"struct(xxhash64({seed}L, 1, {content}) AS high, xxhash64({seed}L, 2, {content}) AS low)")

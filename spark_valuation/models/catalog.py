@@ -14,7 +14,7 @@ from spark_valuation.models.linear import LeastSquares, LinearModel
 from spark_valuation.models.tree import DecisionTree, TreeModel
 from spark_valuation.operators.metrics import PREDICTION
 from spark_valuation.operators.preprocessing import Preprocessing
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 
 
 class Fitted(Protocol):

@@ -22,7 +22,7 @@ from spark_valuation.functions.columns import quoted
 from spark_valuation.models import batches
 from spark_valuation.operators.metrics import PREDICTION
 from spark_valuation.schema import LABEL
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 
 # Relative sizes below which a feature's spread, or an eigenvalue of the correlations, is noise.
 _CONSTANT_TOLERANCE = 1e-13

@@ -18,7 +18,7 @@ from spark_valuation.operators.imputation import fill_unknown
 from spark_valuation.operators.shaping import to_long, with_groups
 from spark_valuation.operators.splits import TEST, TRAIN, VALIDATION, in_split
 from spark_valuation.schema import LABEL, PRICE_FLOOR
-from spark_valuation.sources.storage import materialize
+from spark_valuation.storage import materialize
 
 # A price below this is a token amount or a rent, not just a cheap sale.
 TOKEN_PRICE = 10_000

@@ -14,7 +14,7 @@ from spark_valuation.operators.encoding import FEATURES, INDICATORS, vector_name
 from spark_valuation.operators.preprocessing import Preprocessing, Recipe
 from spark_valuation.operators.shaping import require_columns, select_present
 from spark_valuation.operators.splits import TRAIN, in_split
-from spark_valuation.sources.storage import OutputFolder, scratch_table
+from spark_valuation.storage import OutputFolder, scratch_table
 
 # The features of the selected model. Days on market are known only once a home is sold. State and
 # property type are the same for every row of the model table, so they are not encoded.

@@ -17,7 +17,7 @@ from spark_valuation.operators.profiling import SPARSE_SHARE, null_counts
 from spark_valuation.operators.shaping import require_columns, select_present
 from spark_valuation.operators.spatial import PolygonIndex
 from spark_valuation.session import run_together
-from spark_valuation.sources.storage import scratch_table
+from spark_valuation.storage import scratch_table
 
 _NEVER_DROPPED = {schema.KEY, schema.CLOSE_DATE, "city", "state_or_province", *schema.SEGMENT, *schema.TRIM_ORDER}
 

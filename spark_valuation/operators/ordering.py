@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_valuation.operators.bounded import small_table
-from spark_valuation.sources.storage import materialize
+from spark_valuation.storage import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its low bits, below the partition number.
 _ROW_BITS = 33

@@ -21,7 +21,7 @@ from spark_valuation.operators.imputation import (
 )
 from spark_valuation.operators.scaling import Scale, learn_scales, standard_scores
 from spark_valuation.session import run_together
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 
 FACTS_SCHEMA = "kind string, column_name string, item string, amount double"
 

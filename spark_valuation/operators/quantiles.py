@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spark_valuation.functions.columns import quoted
 from spark_valuation.operators.bounded import broadcast_if_small
-from spark_valuation.sources.storage import materialize
+from spark_valuation.storage import materialize
 
 # The most values of one group, over all of its columns, that a single task is asked to hold.
 BUFFER_VALUES = 1_000_000

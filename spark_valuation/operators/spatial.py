@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_valuation.operators.bounded import broadcast_if_small
-from spark_valuation.sources.storage import materialize
+from spark_valuation.storage import materialize
 
 BROADCAST_BYTES = 256 << 20
 _VERTICES_PER_CELL = 4

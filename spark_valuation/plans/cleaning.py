@@ -13,8 +13,8 @@ from spark_valuation.operators.splits import TEST, TRAIN
 from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, KEY, LABEL
 from spark_valuation.session import run_together
 from spark_valuation.sources.csv_files import write_csv, write_report
-from spark_valuation.sources.storage import OutputFolder
 from spark_valuation.sources.tables import read_holdout, read_listings, read_train_and_test
+from spark_valuation.storage import OutputFolder
 
 
 def distinct_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from spark_valuation.operators.metrics import PREDICTION, score_by_price_band
 from spark_valuation.operators.splits import TEST, TRAIN
 from spark_valuation.plans.training_data import prepare_training_sets
 from spark_valuation.schema import LABEL
-from spark_valuation.sources.storage import OutputFolder, materialize
+from spark_valuation.storage import OutputFolder, materialize
 
 
 def describe_training_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

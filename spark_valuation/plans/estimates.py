@@ -13,8 +13,8 @@ from spark_valuation.operators.imputation import fill_unknown
 from spark_valuation.operators.metrics import percentage_error
 from spark_valuation.operators.outliers import UpperTrim
 from spark_valuation.plans.exploration import QUANTILE_COLUMNS, QUANTILE_LEVELS
-from spark_valuation.sources.storage import OutputFolder
 from spark_valuation.sources.tables import read_listings
+from spark_valuation.storage import OutputFolder
 
 RANK_ERROR = 0.001
 MEDIAN_RANK_ERROR = 0.005

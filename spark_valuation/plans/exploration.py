@@ -14,8 +14,8 @@ from spark_valuation.operators.outliers import UPPER_LEVEL, mask_outside_band
 from spark_valuation.operators.quantiles import Quantile
 from spark_valuation.operators.shaping import union_by_name
 from spark_valuation.sources.csv_files import write_report
-from spark_valuation.sources.storage import OutputFolder, materialize
 from spark_valuation.sources.tables import read_holdout, read_listings
+from spark_valuation.storage import OutputFolder, materialize
 
 QUANTILE_COLUMNS = (*schema.TRIM_ORDER, *schema.COORDINATES)
 QUANTILE_LEVELS = (0.01, 0.25, 0.5, 0.75, 0.99)

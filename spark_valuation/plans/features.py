@@ -20,8 +20,8 @@ from spark_valuation.operators.encoding import FEATURES, INDICATORS
 from spark_valuation.operators.preprocessing import Preprocessing
 from spark_valuation.operators.splits import TEST, TRAIN, in_split
 from spark_valuation.schema import KEY
-from spark_valuation.sources.storage import OutputFolder
 from spark_valuation.sources.tables import read_holdout, read_listings, read_train_and_test
+from spark_valuation.storage import OutputFolder
 
 
 def _both_splits(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:

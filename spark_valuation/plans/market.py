@@ -12,8 +12,8 @@ from spark_valuation.operators.districts import index_districts, with_containing
 from spark_valuation.operators.duplicates import project_distinct
 from spark_valuation.operators.quantiles import Quantile, median, summarize
 from spark_valuation.schema import CLOSE_DATE, COORDINATES, EXPORT_MONTH, LABEL
-from spark_valuation.sources.storage import materialize
 from spark_valuation.sources.tables import read_districts, read_listings
+from spark_valuation.storage import materialize
 
 
 def _priced_homes(spark: SparkSession, data_dir: str) -> DataFrame:

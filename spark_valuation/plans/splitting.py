@@ -10,8 +10,8 @@ from spark_valuation.operators.audits import audit_alignment
 from spark_valuation.operators.ordering import number_rows
 from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, KEY, LABEL
 from spark_valuation.sources.csv_files import write_report
-from spark_valuation.sources.storage import OutputFolder
 from spark_valuation.sources.tables import read_listings, read_train_and_test
+from spark_valuation.storage import OutputFolder
 
 SUMMARY_WINDOWS = (3, 6, 12)
 

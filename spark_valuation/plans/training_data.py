@@ -18,8 +18,8 @@ from spark_valuation.operators.spatial import PolygonIndex
 from spark_valuation.operators.splits import TEST, TRAIN, VALIDATION, in_split, split_at_random, split_by_time
 from spark_valuation.session import run_together
 from spark_valuation.sources.csv_files import write_report
-from spark_valuation.sources.storage import OutputFolder, scratch_table
 from spark_valuation.sources.tables import read_districts, read_holdout, read_listings
+from spark_valuation.storage import OutputFolder, scratch_table
 
 
 def history_and_districts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PolygonIndex]:

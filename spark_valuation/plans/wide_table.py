@@ -21,8 +21,8 @@ from spark_valuation.plans.ingestion import EXTRACT_ROWS
 from spark_valuation.plans.splitting import SUMMARY_WINDOWS
 from spark_valuation.session import run_together
 from spark_valuation.sources.csv_files import write_csv, write_report
-from spark_valuation.sources.storage import OutputFolder
 from spark_valuation.sources.tables import read_listings
+from spark_valuation.storage import OutputFolder
 
 _NEEDED = ("postal_code", *schema.REQUIRED)
 _SHOWN = (

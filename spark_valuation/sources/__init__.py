@@ -1 +1 @@
-"""Readers and writers: Parquet tables, CSV exports, GeoJSON boundaries and job output."""
+"""Readers and writers: Parquet tables, CSV exports and reports, and GeoJSON boundaries."""

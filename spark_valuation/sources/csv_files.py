@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 
 # Inner quotes are doubled, a backslash is plain text and nothing is trimmed.
 DIALECT = {

@@ -9,7 +9,7 @@ from spark_valuation.operators.duplicates import latest_per_key
 from spark_valuation.operators.shaping import union_by_name
 from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, KEY, LABEL
 from spark_valuation.session import run_together
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 
 CURRENT, WITHOUT_KEY = "current_listings", "listings_without_key"
 # Among the rows of one listing, the greatest in these columns is the current one.

@@ -17,8 +17,8 @@ from spark_valuation.operators.shaping import require_columns
 from spark_valuation.plans.price_models import SIZE_AND_ROOMS
 from spark_valuation.schema import CLOSE_DATE, KEY, LABEL, SEGMENT
 from spark_valuation.sources.records import Headers
-from spark_valuation.sources.storage import OutputFolder
 from spark_valuation.sources.tables import read_districts, read_listings, read_table, stream_table
+from spark_valuation.storage import OutputFolder
 from spark_valuation.streaming.sinks import append_first_appearances, append_rows, keep_current
 
 

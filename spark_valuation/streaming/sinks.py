@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spark_valuation.functions.columns import fingerprint
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 
 
 def append_rows(rows: DataFrame, output: OutputFolder, name: str, *partition_by: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from spark_valuation.operators.bounded import small_table
 from spark_valuation.session import get_session
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 from tests import variants
 
 

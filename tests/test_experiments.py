@@ -15,7 +15,7 @@ from spark_valuation.models.forest import RandomForest
 from spark_valuation.models.tuning import Grid, best_setting
 from spark_valuation.operators.datasets import Datasets
 from spark_valuation.plans import experiments, training_data, valuation
-from spark_valuation.sources.storage import OutputFolder
+from spark_valuation.storage import OutputFolder
 from tests import brute_force, variants
 from tests.comparing import assert_same_rows, csv_parts, read_csv_folder
 

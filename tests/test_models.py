@@ -1,18 +1,21 @@
 """The four regressors on a planted signal."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spark_valuation.models import boosting, cart, forest
+from spark_valuation.models import boosting, cart, forest_parts
 from spark_valuation.models.boosting import BoostedTrees, Shards
 from spark_valuation.models.forest import RandomForest
 from spark_valuation.models.linear import LeastSquares, fit_columns
 from spark_valuation.models.tree import DecisionTree
 from spark_valuation.operators.encoding import as_vector
+from spark_valuation.session import run_together
+from spark_valuation.storage import materialize
 from tests import brute_force
 
 QUICK = [LeastSquares(), DecisionTree(), RandomForest(n_trees=5), BoostedTrees(max_depth=3, n_trees=50)]
@@ -31,7 +34,8 @@ def examples(table):
     def build(x: np.ndarray, y: np.ndarray):
         names = [f"x{i}" for i in range(x.shape[1])]
         schema = ", ".join(f"{name} double" for name in ("row", "close_price", *names))
-        return as_vector(table(np.column_stack([np.arange(len(y)), y, x]).tolist(), schema), names, [])
+        rows = table(np.column_stack([np.arange(len(y)), y, x]).tolist(), schema)
+        return materialize(as_vector(rows, names, []))
 
     return build
 
@@ -102,10 +106,11 @@ def test_a_fit_knows_whether_it_is_unique(table, records, is_unique):
     assert fit_columns(table(records, "a double, b double, close_price double"), ["a", "b"]).is_unique == is_unique
 
 
-def test_a_forest_grown_in_parts_is_as_good_and_predicts_alike_both_ways(examples, monkeypatch):
+def test_a_forest_grown_in_parts_is_as_good_and_alike_whatever_is_broadcast(examples, monkeypatch):
     (x, y), (x_test, y_test) = planted(4000, 4), planted(500, 5)
     train, test = examples(x, y), examples(x_test, y_test)
-    whole, in_parts = (RandomForest(n_trees=6, rows_per_task=size).fit(train) for size in (4000, 150))
+    fits = [partial(RandomForest(n_trees=6, rows_per_task=size).fit, train) for size in (4000, 150)]
+    whole, in_parts = run_together(train.sparkSession, fits)
     assert whole.parts.count() == 6
     assert in_parts.parts.selectExpr("max(stage)").first()[0] >= 2
 
@@ -114,8 +119,13 @@ def test_a_forest_grown_in_parts_is_as_good_and_predicts_alike_both_ways(example
     assert whole_error < 0.15 * y_test.std()
     assert brute_force.metrics(y_test, in_place)["rmse"] < 1.3 * whole_error
     assert y.min() <= in_place.min() and in_place.max() <= y.max()
-    monkeypatch.setattr(forest, "BROADCAST_BYTES", 0)
+
+    crowns_only = in_parts.parts.where("is_crown").selectExpr("sum(n_bytes)").first()[0]
+    monkeypatch.setattr(forest_parts, "BROADCAST_BYTES", crowns_only)
     assert predictions(in_parts, test) == pytest.approx(in_place, rel=1e-12)
+    monkeypatch.setattr(forest_parts, "BROADCAST_BYTES", 0)
+    by_shuffles = RandomForest(n_trees=6, rows_per_task=150).fit(train)
+    assert predictions(by_shuffles, test) == pytest.approx(in_place, rel=1e-12)
 
 
 def test_a_forest_copes_with_a_third_of_all_rows_sharing_their_features(examples):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spark_valuation.operators.bounded import collect_at_most
 from spark_valuation.sources.deliveries import CURRENT, WITHOUT_KEY, merge_listings, read_months, store_months
-from spark_valuation.sources.storage import scratch_table, shared_folder
+from spark_valuation.storage import scratch_table, shared_folder
 from tests.comparing import assert_same_rows, sorted_rows
 
 LISTINGS = "listing_key bigint, export_month string, close_price double, living_area double, close_date date"
