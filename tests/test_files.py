@@ -109,6 +109,15 @@ def test_plain_export_files_bind_by_name_and_rebuild_the_same_table(tmp_path, ou
     assert quarantined.collect() == [("sold202502.csv", "too_many_cells", f"1,2,{home},true,")]
 
 
+def test_parts_of_one_export_must_share_their_header(spark, tmp_path):
+    export = tmp_path / "closed_202501.csv"
+    export.mkdir()
+    (export / "a.csv").write_text("longitude,latitude\n-120,35\n")
+    (export / "b.csv").write_text("latitude,longitude\n35,-120\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_exports(spark, str(tmp_path)).collect()
+
+
 def test_a_folder_without_exports_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no monthly exports"):
         read_exports(spark, str(tmp_path))
