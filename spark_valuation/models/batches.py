@@ -22,7 +22,6 @@ Arrays = Sequence[np.ndarray]
 MAX_FEATURES = 4096
 PARTIALS_SCHEMA = "key int, part int, payload binary"
 _FAN_IN = 32
-_COLLECTED_PARTS = 8
 
 
 def feature_count(rows: DataFrame) -> int:
@@ -96,8 +95,10 @@ def partials_batch(part: int, partials: Sequence[Arrays]) -> pa.RecordBatch:
     )
 
 
-def gather_partials(partials: DataFrame, n_parts: int, combine: Callable[[list[Arrays]], Arrays]) -> list[list[Arrays]]:
-    """Collect the tasks' partial results by key, after combining them down to at most eight per key.
+def gather_partials(
+    partials: DataFrame, n_parts: int, combine: Callable[[list[Arrays]], Arrays], at_most: int
+) -> list[list[Arrays]]:
+    """Collect the tasks' partial results by key, after combining them down to `at_most` per key.
 
     Partials meet a few dozen at a time and in a fixed order: no task receives them all, and
     floating-point sums come out the same on every run.
@@ -108,7 +109,7 @@ def gather_partials(partials: DataFrame, n_parts: int, combine: Callable[[list[A
         merged = combine([unpack(payload) for payload in group["payload"].to_pylist()])
         return pa.table({"key": group["key"][:1], "part": group["merged_part"][:1], "payload": [pack(merged)]})
 
-    while n_parts > _COLLECTED_PARTS:
+    while n_parts > at_most:
         grouped = partials.withColumn("merged_part", F.expr(f"int(part div {_FAN_IN})")).groupBy("key", "merged_part")
         partials, n_parts = grouped.applyInArrow(merge, PARTIALS_SCHEMA), math.ceil(n_parts / _FAN_IN)
     collected = partials.toArrow().sort_by([("key", "ascending"), ("part", "ascending")]).to_pylist()

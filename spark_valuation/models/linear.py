@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spark_valuation.functions.columns import quoted
 from spark_valuation.models import batches
+from spark_valuation.operators.bounded import in_few_tasks
 from spark_valuation.operators.metrics import PREDICTION
 from spark_valuation.schema import LABEL
 from spark_valuation.storage import OutputFolder
@@ -27,6 +28,7 @@ from spark_valuation.storage import OutputFolder
 # Relative sizes below which a feature's spread, or an eigenvalue of the correlations, is noise.
 _CONSTANT_TOLERANCE = 1e-13
 _RANK_TOLERANCE = 1e-11
+_COLLECTED_CELLS = 8_000_000
 
 
 class Moments(NamedTuple):
@@ -139,7 +141,8 @@ class LeastSquares:
         def task_moments(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batches.partials_batch(TaskContext.get().partitionId(), [total(map(batch_moments, task_batches))])
 
-        examples = rows.select(*batches.sparse_features(), F.col(self.label).alias("label"))
+        examples = in_few_tasks(rows).select(*batches.sparse_features(), F.col(self.label).alias("label"))
         partials = examples.mapInArrow(task_moments, batches.PARTIALS_SCHEMA)
-        gathered = batches.gather_partials(partials, examples.rdd.getNumPartitions(), total)
+        affordable = max(1, _COLLECTED_CELLS // (width + 1) ** 2)
+        gathered = batches.gather_partials(partials, examples.rdd.getNumPartitions(), total, affordable)
         return LinearModel.solve(total(itertools.chain(*gathered)))

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 500_000
+_FEW_TASKS = 4096
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -37,3 +38,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores; leave larger ones be."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read very many splits in a few thousand tasks, where every task's partial result goes to the same place."""
+    return rows.coalesce(max(_FEW_TASKS, rows.sparkSession.sparkContext.defaultParallelism))

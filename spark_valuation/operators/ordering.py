@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_valuation.operators.bounded import small_table
+from spark_valuation.operators.bounded import in_few_tasks, small_table
 from spark_valuation.storage import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its low bits, below the partition number.
@@ -40,7 +40,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, name: str) -> DataFrame:
     """The first n rows with zero-based positions. Each task hands on no more than n rows."""
-    return rows.orderBy(*order).limit(n).select((report_rank(*order) - 1).alias(name), "*")
+    return in_few_tasks(rows).orderBy(*order).limit(n).select((report_rank(*order) - 1).alias(name), "*")
 
 
 def report_rank(*order: Column | str) -> Column:

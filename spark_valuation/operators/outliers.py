@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_valuation.functions.columns import count_true, quoted
+from spark_valuation.operators.bounded import in_few_tasks
 from spark_valuation.operators.profiling import per_column
 from spark_valuation.operators.quantiles import Quantile, summarize
 from spark_valuation.operators.sketches import approx_quantile
@@ -57,7 +58,7 @@ class UpperTrim:
         bounds = {}
         for name in columns:
             bound = Quantile(name, level) if rank_error is None else approx_quantile(name, level, rank_error)
-            survivors = cls(bounds, keep_nulls).apply(rows)
+            survivors = in_few_tasks(cls(bounds, keep_nulls).apply(rows).select(quoted(name)))
             ((bounds[name],),) = summarize(survivors, [], {name: bound}, group_size=n_rows).collect()
         return cls(bounds, keep_nulls)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_valuation.functions.columns import quoted
-from spark_valuation.operators.bounded import small_table
+from spark_valuation.operators.bounded import in_few_tasks, small_table
 from spark_valuation.operators.frequencies import most_frequent, value_counts
 from spark_valuation.operators.profiling import per_column
 from spark_valuation.operators.shaping import to_long
@@ -35,8 +35,9 @@ def approx_quantile_table(
 ) -> DataFrame:
     """One row per column and level `q`, with the exact `n_values` and the quantile's `estimate`."""
     statistics = {"n_values": F.count("value"), "estimates": approx_quantile("value", list(levels), rank_error)}
-    summary = per_column(rows, columns, statistics).select("*", F.posexplode(F.lit(list(levels))).alias("i", "q"))
-    return summary.select("column_name", "q", "n_values", F.get("estimates", "i").alias("estimate"))
+    summary = per_column(in_few_tasks(rows), columns, statistics)
+    by_level = summary.select("*", F.posexplode(F.lit(list(levels))).alias("i", "q"))
+    return by_level.select("column_name", "q", "n_values", F.get("estimates", "i").alias("estimate"))
 
 
 def approx_distinct_counts(rows: DataFrame, columns: Sequence[str], scope: str) -> DataFrame:
@@ -46,7 +47,7 @@ def approx_distinct_counts(rows: DataFrame, columns: Sequence[str], scope: str)
     """
     # The sketch would skip null and empty text, so it is fed hashes.
     sketches = [F.hll_sketch_agg(F.xxhash64(quoted(name)), _HLL_LOG2_REGISTERS).alias(name) for name in columns]
-    by_scope = rows.groupBy(F.col(scope).alias("scope")).agg(F.count("*").alias("n_rows"), *sketches)
+    by_scope = in_few_tasks(rows).groupBy(F.col(scope).alias("scope")).agg(F.count("*").alias("n_rows"), *sketches)
     return (
         to_long(by_scope, columns, "sketch", keep=["scope", "n_rows"])
         .withColumn("scope", F.explode(F.array("scope", F.lit("all"))))
@@ -63,8 +64,8 @@ def approx_top_values(rows: DataFrame, columns: Sequence[str], k: int, count_err
     """
     slots = 2 ** math.ceil(math.log2(max(_COUNT_ERROR_FACTOR / count_error, 2 * k)))
     tracked = int(slots * _LOAD_FACTOR)
-    cells = to_long(rows, columns, "category").where(F.col("category").isNotNull())
-    # Merging in two steps keeps the sketches of all input splits from meeting in one task.
+    cells = to_long(in_few_tasks(rows), columns, "category").where(F.col("category").isNotNull())
+    # Merging in two steps keeps these large sketches from all meeting in one task.
     sketched = (
         cells.groupBy("column_name", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(category, {tracked})").alias("sketch"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spark_valuation import schema
 from spark_valuation.functions.columns import all_positive, or_unknown
 from spark_valuation.operators import sketches
+from spark_valuation.operators.bounded import in_few_tasks
 from spark_valuation.operators.encoding import MAX_CATEGORIES
 from spark_valuation.operators.imputation import fill_unknown
 from spark_valuation.operators.metrics import percentage_error
@@ -51,7 +52,7 @@ def approx_median_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asking price's median percentage error per city, off in rank by at most 0.5%, beside the exact mean."""
     error = percentage_error(prediction="list_price")
     priced = read_listings(spark, data_dir).where(all_positive([schema.LABEL, "list_price"]))
-    return priced.groupBy(or_unknown("city").alias("city")).agg(
+    return in_few_tasks(priced).groupBy(or_unknown("city").alias("city")).agg(
         F.count("*").alias("n_rows"),
         F.avg(error).alias("mape"),
         sketches.approx_quantile(error, 0.5, MEDIAN_RANK_ERROR).alias("mdape_estimate"),

@@ -15,6 +15,7 @@ from spark_valuation.functions.features import fee_frequency_code
 from spark_valuation.operators import encoding, imputation, profiling, scaling
 from spark_valuation.operators.encoding import INDICATORS
 from spark_valuation.operators.history import clean_history
+from spark_valuation.operators.ordering import first_rows
 from spark_valuation.operators.shaping import align_columns, columns_of_type, require_columns, select_present
 from spark_valuation.operators.splits import window_summary
 from spark_valuation.plans.ingestion import EXTRACT_ROWS
@@ -42,7 +43,8 @@ def encode_whole_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     filled, flag_names = _fill(clean_history(read_listings(spark, data_dir)).rows)
     encoded, category_names = _encode(filled)
     names = [*flag_names, *category_names]
-    first_rows = encoded.orderBy(F.asc_nulls_last(schema.KEY), schema.CLOSE_DATE, schema.LABEL).limit(EXTRACT_ROWS)
+    order = [F.asc_nulls_last(name) for name in (schema.KEY, schema.CLOSE_DATE, schema.LABEL)]
+    extract = first_rows(encoded, order, EXTRACT_ROWS, "_position").drop("_position")
     nulls_left = profiling.ranked_null_counts(filled.drop(INDICATORS))
     cardinality = profiling.cardinality(select_present(filled, schema.ONE_HOT))
     windows = window_summary(filled, SUMMARY_WINDOWS)
@@ -50,7 +52,7 @@ def encode_whole_table(spark: SparkSession, data_dir: str, output_dir: str | Non
         spark,
         [
             lambda: write_csv(output, "wide_table", encoding.as_columns(encoded, names)),
-            lambda: write_csv(output, "wide_extract", encoding.as_columns(first_rows, names).coalesce(1)),
+            lambda: write_csv(output, "wide_extract", encoding.as_columns(extract, names).coalesce(1)),
             lambda: write_report(output, "nulls_left", nulls_left, ["null_rank"]),
             lambda: write_report(output, "one_hot_cardinality", cardinality, ["column_name"]),
             lambda: write_report(output, "windows", windows, ["window_months", "split"]),

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spark_valuation.models import boosting, cart, forest_parts
-from spark_valuation.models.boosting import BoostedTrees, Shards
+from spark_valuation.models.boosting import BoostedTrees, Shards, fit_together
 from spark_valuation.models.forest import RandomForest
 from spark_valuation.models.linear import LeastSquares, fit_columns
 from spark_valuation.models.tree import DecisionTree
@@ -140,7 +140,7 @@ def test_boosted_leaves_have_the_values_of_one_by_one_fitting_on_all_rows(exampl
     x, y = (values[[*range(900), *[0] * 450]] for values in planted(900, 7))
     rows = examples(x, y)
     learner = BoostedTrees(max_depth=4, learning_rate=0.3, n_trees=45, block_size=block_size)
-    model = learner.fit_shards(Shards.of(rows, shard_rows=shard_rows))
+    (model,) = fit_together([learner], Shards.of(rows, shard_rows=shard_rows))
     assert len(model.trees) == 45
 
     residuals, squared_errors = y - model.start, []
@@ -168,13 +168,21 @@ def test_boosting_in_blocks_is_about_as_accurate_as_searching_every_split_on_all
     assert brute_force.metrics(y_test, blocks)["r2"] > brute_force.metrics(y_test, exhaustive)["r2"] - 0.005
 
 
+def test_settings_fitted_together_give_the_models_that_they_give_alone(examples):
+    shards = Shards.of(examples(*planted(300, 11)))
+    learners = [BoostedTrees(2, 0.5, n_trees=4, block_size=5), BoostedTrees(3, 0.1, n_trees=15, block_size=6)]
+    for learner, together in zip(learners, fit_together(learners, shards), strict=True):
+        (alone,) = fit_together([learner], shards)
+        assert [tree.tobytes() for tree in together.trees] == [tree.tobytes() for tree in alone.trees]
+
+
 def test_boosting_survives_losing_its_cached_residuals(spark, examples, monkeypatch):
     rows, learner = examples(*planted(300, 10)), BoostedTrees(max_depth=2, n_trees=12, block_size=4)
     expected = predictions(learner.fit(rows), rows)
     collect_proposals = boosting._collect_proposals
 
-    def collect_and_lose(state):
-        proposals = collect_proposals(state)
+    def collect_and_lose(*arguments):
+        proposals = collect_proposals(*arguments)
         spark.catalog.clearCache()
         return proposals
 
