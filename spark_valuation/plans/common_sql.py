@@ -66,6 +66,7 @@ def trims(source: str) -> str:
 
 # The table `history`. It keeps the near-empty columns; `trim_0` is where their null shares are taken.
 HISTORY = trims(f"SELECT DISTINCT {WITHOUT_LEAKAGE} FROM {SALES} WHERE {SINGLE_FAMILY}") + ", history AS (FROM trim_8)"
+NOT_SPARSE = "(SELECT 20 * count({0}) > count(*) FROM trim_0)"
 
 
 def containment(name: str, layer: str = "districts") -> str:

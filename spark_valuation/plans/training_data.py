@@ -36,7 +36,8 @@ def history_and_districts(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def store_model_table(history: DataFrame, districts: PolygonIndex, output: OutputFolder) -> DataFrame:
     """Write `model_table` and the report `district_coverage`."""
-    table = output.write("model_table", model_table(history, districts))
+    # Sales that differed only in a near-empty column became repeats when that column was dropped.
+    table = output.write("model_table", model_table(history.distinct(), districts))
     write_report(output, "district_coverage", unmatched_share(table))
     return table
 

@@ -1,13 +1,22 @@
 """What the model table and the training sets hold, in DuckDB SQL."""
 
 from spark_valuation import schema
-from spark_valuation.plans.common_sql import DERIVED_FEATURES, HISTORY, containment, first_district, joined
+from spark_valuation.plans.common_sql import (
+    DERIVED_FEATURES,
+    HISTORY,
+    NOT_SPARSE,
+    containment,
+    each,
+    first_district,
+    joined,
+)
 from spark_valuation.plans.features_sql import preprocessed
 
+_WITHOUT_SPARSE = each(f"if({NOT_SPARSE}, {{0}}, NULL) AS {{0}}", schema.RARE)
 _MODEL_TABLE = f"""
 {HISTORY}, {containment("contained")},
 model_table AS MATERIALIZED (
-    SELECT *, {DERIVED_FEATURES} FROM history
+    SELECT *, {DERIVED_FEATURES} FROM (SELECT DISTINCT * REPLACE ({_WITHOUT_SPARSE}) FROM history)
     LEFT JOIN {first_district("contained", "Unified", "unified_district")} USING (longitude, latitude)
     WHERE state_or_province = 'CA')"""
 

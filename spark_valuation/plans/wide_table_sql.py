@@ -5,6 +5,7 @@ from spark_valuation.plans.common_sql import (
     HAS_REQUIRED,
     HISTORY,
     IS_POSITIVE,
+    NOT_SPARSE,
     each,
     joined,
     multi_hot,
@@ -15,9 +16,8 @@ from spark_valuation.plans.features_sql import STANDARD_SCORE
 
 _BOOLEANS = [name for name, data_type in schema.HISTORY_TYPES.items() if data_type == "boolean"]
 _DOUBLES = [name for name, kind in schema.HISTORY_TYPES.items() if kind == "double" and name not in schema.LEAKAGE]
-_NOT_SPARSE = "(SELECT 20 * count({0}) > count(*) FROM trim_0)"
-_TRUE = f"SELECT row_id, '{{0}}' FROM kept WHERE {{0}} AND {_NOT_SPARSE}"
-_MISSING = f"SELECT row_id, '{{0}}_was_missing' FROM kept WHERE {{0}} IS NULL AND {_NOT_SPARSE}"
+_TRUE = f"SELECT row_id, '{{0}}' FROM kept WHERE {{0}} AND {NOT_SPARSE}"
+_MISSING = f"SELECT row_id, '{{0}}_was_missing' FROM kept WHERE {{0}} IS NULL AND {NOT_SPARSE}"
 
 ENCODE_WHOLE_TABLE = f"""
 WITH {HISTORY},

@@ -37,7 +37,10 @@ def with_column(table: pa.Table, name: str, values) -> pa.Table:
 
 
 def write_awkward(data_dir: str, folder: Path) -> str:
-    """Gaps in every column, NaN and negative zero, and one sale repeated until it is a third of all rows."""
+    """Gaps in every column, NaN and negative zero, and one sale repeated until it is a third of all rows.
+
+    Some more sales come again with a change in nothing but a near-empty column.
+    """
     rng = np.random.default_rng(7)
 
     def scatter(table: pa.Table, name: str, value, share: float) -> pa.Table:
@@ -51,7 +54,8 @@ def write_awkward(data_dir: str, folder: Path) -> str:
             table = scatter(table, name, None, 0.01)
             if pa.types.is_floating(table[name].type):
                 table = scatter(scatter(table, name, float("nan"), 0.005), name, -0.0, 0.002)
-        table = pa.concat_tables([table, repeated])
+        resent = with_column(table.slice(0, 60), "builder_name", pa.array(["Made-up Builders"] * 60))
+        table = pa.concat_tables([table, repeated, resent])
         return table.take(rng.permutation(len(table)))
 
     return write_copy(data_dir, folder, listings=roughen, holdout_listings=roughen)
