@@ -119,7 +119,10 @@ def as_vector(rows: DataFrame, numbers: Sequence[str], names: Sequence[str]) ->
     if names:
         rows = CountVectorizerModel.from_vocabulary(list(names), INDICATORS, "_indicators", binary=True).transform(rows)
         inputs.append("_indicators")
-    assembled = VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep").transform(rows)
+    if numbers:
+        assembled = VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep").transform(rows)
+    else:
+        assembled = rows.withColumnRenamed("_indicators", FEATURES)
     slots = [{"idx": i, "name": name} for i, name in enumerate([*numbers, *names])]
     metadata = {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}}
     return assembled.drop("_indicators").withMetadata(FEATURES, metadata)

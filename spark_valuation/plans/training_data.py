@@ -13,7 +13,7 @@ from spark_valuation.operators.districts import index_unified_districts, unmatch
 from spark_valuation.operators.encoding import INDICATORS
 from spark_valuation.operators.history import clean_history, conform_month, history_template, model_table
 from spark_valuation.operators.preprocessing import Preprocessing
-from spark_valuation.operators.shaping import align_columns, union_by_name
+from spark_valuation.operators.shaping import align_columns, select_present, union_by_name
 from spark_valuation.operators.spatial import PolygonIndex
 from spark_valuation.operators.splits import TEST, TRAIN, VALIDATION, in_split, split_at_random, split_by_time
 from spark_valuation.session import run_together
@@ -56,12 +56,9 @@ def encode_for_tuning(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pr
     """The history, split at random into train and validation, and the untrimmed next month as test."""
     history, districts = history_and_districts(spark, data_dir)
     next_month = conform_month(read_holdout(spark, data_dir), history_template(read_listings(spark, data_dir)))
-    sales = union_by_name(
-        [
-            split_at_random(model_table(history, districts).distinct()),
-            model_table(next_month, districts).distinct().withColumn("split", F.lit(TEST)),
-        ]
-    )
+    known, unseen = (model_table(sales, districts).distinct() for sales in (history, next_month))
+    tested = select_present(unseen, known.columns).withColumn("split", F.lit(TEST))
+    sales = union_by_name([split_at_random(known), tested])
     return encode_splits(scratch_table(sales.where(meets_price_floor())), TUNING, flag_any_split=True)
 
 

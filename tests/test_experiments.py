@@ -103,6 +103,18 @@ def test_tuning_sets(spark, data_dir, tuning, tmp_path):
     assert_same_rows(training_data.build_tuning_sets(spark, reversed_dir), result)
 
 
+def test_optional_columns_that_the_history_never_fills_are_left_out(spark, small_dir, output, tmp_path):
+    def emptied(listings: pa.Table) -> pa.Table:
+        for name in ("flooring", "view_yn", "county_or_parish"):
+            listings = variants.with_column(listings, name, pa.nulls(len(listings), listings[name].type))
+        return listings
+
+    sparse_dir = variants.write_copy(small_dir, tmp_path / "data", listings=emptied)
+    assert training_data.build_tuning_sets(spark, sparse_dir, output.root).count() > 0
+    features = Datasets.load(output.subfolder("tuning_sets")).preprocessing.feature_names
+    assert not [name for name in features if name.startswith(("flooring", "view_yn", "county_or_parish"))]
+
+
 def test_a_search_resumes_and_its_winner_can_be_refitted(spark, data_dir, tuning):
     output, _ = tuning
     experiments.tune_boosted_trees(spark, data_dir, output.root, grid=Grid((2,), GRID.learning_rates, GRID.tree_counts))
