@@ -47,6 +47,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for tasks to write files to, and return its URI. A folder that holds anything is refused."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} is not empty")
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
