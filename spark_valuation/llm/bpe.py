@@ -62,7 +62,9 @@ class Codec:
         hashes = arrays.hash_texts(pa.array(list(ranks), pa.binary()))
         self._hash, self._id_in_slot = PerfectHash(hashes), np.empty(len(ranks), dtype=np.int32)
         self._id_in_slot[self._hash.slots(hashes)] = list(ranks.values())
-        self._encode = WordCache(self._split_and_merge) if pattern == SPLIT_PATTERN else self._split_and_merge
+        self._encode = self._split_and_merge
+        if pattern == SPLIT_PATTERN:
+            self._encode = WordCache(self._split_and_merge, {rank: len(token) for rank, token in by_id.items()})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._encode(texts.fill_null(""))

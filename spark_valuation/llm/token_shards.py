@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from spark_valuation.llm import arrays, files
 from spark_valuation.llm.frames import as_lookup
@@ -29,7 +30,7 @@ from spark_valuation.llm.word_cache import ID_LISTS, Encode, WordCache
 from spark_valuation.storage import materialize, new_folder, qualified
 
 SHARD_TOKENS = 1 << 22
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL = 16
 _SHARDS_PER_TASK = 16
 # Positions are matched with shards, and dealt to tasks, in stretches of this many tokens.
 _STRETCH = 1 << 20
@@ -80,16 +81,21 @@ def _load_encoder(definition: str) -> Encode:
         encodings = (tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
         return pa.array([each.ids for each in itertools.chain.from_iterable(encodings)], ID_LISTS)
 
-    return WordCache(encode) if _encodes_word_by_word(json.loads(definition)) else encode
+    if not _encodes_word_by_word(json.loads(definition)):
+        return encode
+    # A byte-level vocabulary spells each byte as one character.
+    return WordCache(encode, {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()})
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether the tokenizer splits by the usual byte-level pattern, and nothing else looks across words."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether the tokenizer splits by the usual pattern, keeps every byte as it is, and never looks across words."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or definition["normalizer"] or definition["model"].get("dropout"))
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition["added_tokens"])
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ Encode = Callable[[pa.Array], pa.ListArray]
 
 _CACHED_WORDS = 1 << 20
 _SLOTS = 1 << 22
+_WORDS_PER_TEXT = 64
 
 
 def _safe_cuts() -> np.ndarray:
@@ -38,10 +39,13 @@ class WordCache:
     """Gives the same ids as an encoder that splits by `SPLIT_PATTERN`, but passes it only words it has not met.
 
     Words are found by hash and then compared in full. The cache starts afresh at a million words.
+    `token_bytes` gives the number of bytes that each id stands for.
     """
 
-    def __init__(self, encode: Encode):
+    def __init__(self, encode: Encode, token_bytes: Mapping[int, int]):
         self._encode, self._cuts = encode, _safe_cuts()
+        self._token_bytes = np.zeros(max(token_bytes) + 1, dtype=np.int32)
+        self._token_bytes[list(token_bytes)] = list(token_bytes.values())
         self._clear()
 
     def _clear(self) -> None:
@@ -50,8 +54,7 @@ class WordCache:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = arrays.text_bytes(texts)
-        is_bound = np.zeros(len(data) + 1, dtype=bool)
-        is_bound[1:-1] = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_bound = self._can_cut(data)
         is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
 
@@ -59,6 +62,11 @@ class WordCache:
         ids, id_bounds = arrays.list_values(self._look_up(words.dictionary).take(words.indices))
         return arrays.list_array(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
+    def _can_cut(self, data: np.ndarray) -> np.ndarray:
+        can_cut = np.zeros(len(data) + 1, dtype=bool)
+        can_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return can_cut
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _CACHED_WORDS:
             self._clear()
@@ -67,6 +75,14 @@ class WordCache:
         missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         entries[missed] = self._slots[slots[missed]] = len(self._words) + np.arange(len(missed))
         fresh = words.take(missed)
-        self._ids = pa.concat_arrays([self._ids, self._encode(fresh.cast(pa.string()))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_together(fresh)])
         self._words = pa.concat_arrays([self._words, fresh])
         return self._ids.take(entries)
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """A text costs an encoder as much as a word does, so words are joined wherever it will split them again."""
+        data, word_bounds = arrays.text_bytes(words)
+        ends_text = ~self._can_cut(data)[word_bounds]
+        ends_text[::_WORDS_PER_TEXT] = True
+        ids, _ = arrays.list_values(self._encode(arrays.binary_array(data, word_bounds[ends_text]).cast(pa.string())))
+        return arrays.list_array(ids, np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), word_bounds))
