@@ -35,7 +35,7 @@ def all_present(names: Iterable[str]) -> Column:
 
 def all_positive(names: Iterable[str]) -> Column:
     """True if every column is above zero. NaN fails, although Spark orders it above all numbers."""
-    return F.expr(" AND ".join(f"nanvl({quoted(name)}, 0) > 0" for name in names) or "true")
+    return F.expr(" AND ".join(f"{name} > 0 AND NOT isnan({name})" for name in map(quoted, names)) or "true")
 
 
 def count_true(conditions: Iterable[Column]) -> Column:

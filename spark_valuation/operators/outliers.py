@@ -13,6 +13,7 @@ from spark_valuation.functions.columns import count_true, quoted
 from spark_valuation.operators.bounded import in_few_tasks
 from spark_valuation.operators.profiling import per_column
 from spark_valuation.operators.quantiles import Quantile, summarize
+from spark_valuation.operators.shaping import nan_to_null
 from spark_valuation.operators.sketches import approx_quantile
 
 LOWER_LEVEL = 0.01
@@ -33,7 +34,7 @@ def mask_outside_band(
 class UpperTrim:
     """Upper bounds on several columns, each of which was taken over the survivors of those before it.
 
-    A row that is null in one of the columns is removed too, unless `keep_nulls`.
+    A row that is null or NaN in one of the columns is removed too, unless `keep_nulls`.
     """
 
     bounds: Mapping[str, float | None]
@@ -58,7 +59,7 @@ class UpperTrim:
         bounds = {}
         for name in columns:
             bound = Quantile(name, level) if rank_error is None else approx_quantile(name, level, rank_error)
-            survivors = in_few_tasks(cls(bounds, keep_nulls).apply(rows).select(quoted(name)))
+            survivors = in_few_tasks(nan_to_null(cls(bounds, keep_nulls).apply(rows).select(quoted(name))))
             ((bounds[name],),) = summarize(survivors, [], {name: bound}, group_size=n_rows).collect()
         return cls(bounds, keep_nulls)
 
@@ -80,12 +81,13 @@ class UpperTrim:
             for step, (name, bound) in enumerate(self.bounds.items())
         ]
         n_passed = count_true(F.expr(self._survives(step + 1)) for step in range(len(steps)))
-        return rows.withColumn("_passed", n_passed).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+        counted = nan_to_null(rows).withColumn("_passed", n_passed)
+        return counted.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
     def _survives(self, n_steps: int) -> str:
         """SQL for a row being within the first so many bounds."""
         tests = ["true"]
         for name, bound in itertools.islice(self.bounds.items(), n_steps):
             within = "false" if bound is None else f"{quoted(name)} <= double('{bound!r}')"
-            tests.append(f"({within} OR {quoted(name)} IS NULL)" if self.keep_nulls else within)
+            tests.append(f"({within} OR nanvl({quoted(name)}, NULL) IS NULL)" if self.keep_nulls else within)
         return " AND ".join(tests)

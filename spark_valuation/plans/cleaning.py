@@ -13,7 +13,7 @@ from spark_valuation.operators.splits import TEST, TRAIN
 from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, KEY, LABEL
 from spark_valuation.session import run_together
 from spark_valuation.sources.csv_files import write_csv, write_report
-from spark_valuation.sources.tables import read_holdout, read_listings, read_train_and_test
+from spark_valuation.sources.tables import read_holdout, read_listings, read_raw, read_train_and_test
 from spark_valuation.storage import OutputFolder
 
 
@@ -52,7 +52,7 @@ def mask_quantile_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_trim_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight upper outlier bounds, each taken on the survivors of the last, and every row that they remove."""
-    measures = read_listings(spark, data_dir).select(*schema.TRIM_ORDER)
+    measures = read_raw(spark, data_dir, "listings").select(*schema.TRIM_ORDER)
     return outliers.UpperTrim.learn(measures, schema.TRIM_ORDER).report(measures)
 
 

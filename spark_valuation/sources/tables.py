@@ -2,39 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spark_valuation.operators.shaping import nan_to_null, stack
+from spark_valuation.storage import files_digest
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with null as its only kind of missing value."""
-    return nan_to_null(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as it is stored, where a missing number may also be NaN."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """A table with null as its only kind of missing value.
+
+    Turning NaN into null hides a number from the scan's filters. So `where`, which must not select for
+    nulls, is applied to the stored values as well, where it can skip row groups.
+    """
+    stored = read_raw(spark, data_dir, name)
+    return nan_to_null(stored) if where is None else nan_to_null(stored.where(where)).where(where)
+
+
+def table_digests(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
+    """For each table, a text that changes whenever its files do."""
+    return {name: files_digest(spark, f"{data_dir}/{name}.parquet") for name in names}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files, including files that are added later."""
-    reader = spark.readStream.schema(spark.read.parquet(f"{data_dir}/{name}.parquet").schema)
+    reader = spark.readStream.schema(read_raw(spark, data_dir, name).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may also match a single file.
     return nan_to_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_listings(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """The sales history: the monthly exports, stacked and typed but not cleaned."""
-    return read_table(spark, data_dir, "listings")
+    return read_table(spark, data_dir, "listings", where)
 
 
-def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_holdout(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """The raw export of the month after the history."""
-    return read_table(spark, data_dir, "holdout_listings")
+    return read_table(spark, data_dir, "holdout_listings", where)
 
 
 def read_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "districts")
 
 
-def read_train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_train_and_test(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """The history as split 'train' and the next month as split 'test', in one table."""
-    return stack({"train": read_listings(spark, data_dir), "test": read_holdout(spark, data_dir)}, "split")
+    splits = {"train": read_listings(spark, data_dir, where), "test": read_holdout(spark, data_dir, where)}
+    return stack(splits, "split")

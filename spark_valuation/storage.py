@@ -83,6 +83,12 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def files_digest(spark: SparkSession, *paths: str) -> str:
+    """A checksum of the names, sizes and change times of all files at or under some paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -139,6 +145,21 @@ class OutputFolder:
         """The stored table if an earlier run finished it; otherwise build and store it now."""
         return self.read(name) if self.has(name) else self.write(name, build())
 
+    def mark_finished(self, path: str) -> None:
+        """Finish a version from `next_path` that was filled in several steps."""
+        file_system, marker = _locate(self.spark, f"{path}/_SUCCESS")
+        file_system.create(marker).close()
+
+    def bind(self, **origin: Any) -> OutputFolder:
+        """Record what the work in this folder is made from, and refuse to go on with work made from anything else."""
+        origin = json.loads(json.dumps(origin))
+        if not self.has("origin"):
+            self.write_settings("origin", origin)
+        elif (recorded := self.read_settings("origin")) != origin:
+            changed = [name for name in recorded | origin if recorded.get(name) != origin.get(name)]
+            raise ValueError(f"{self.root} was begun with other {', '.join(changed)}; use a new output folder")
+        return self
+
     def write_settings(self, name: str, settings: Mapping[str, Any]) -> None:
         """Store a few values as one line of JSON."""
         line = self.spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(settings)))

@@ -104,7 +104,7 @@ def stream_price_scoring(
     output = OutputFolder(spark, output_dir)
     saved = output.subfolder("scoring_model")
     if not saved.has("medians"):
-        train = read_listings(spark, data_dir).where(rules.is_in_market() & rules.meets_price_floor())
+        train = read_listings(spark, data_dir, rules.is_in_market() & rules.meets_price_floor())
         medians = learn_medians(train, SIZE_AND_ROOMS)
         fit_columns(fill_values(train, medians).dropna(subset=SIZE_AND_ROOMS), SIZE_AND_ROOMS).save(saved)
         saved.write_settings("medians", medians)
