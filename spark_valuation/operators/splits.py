@@ -9,17 +9,21 @@ from datetime import date
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_valuation.functions.columns import fingerprint
+from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.operators.ordering import number_rows
 from spark_valuation.schema import CLOSE_DATE
+from spark_valuation.storage import materialize
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAINING_MONTHS = 13
 VALIDATION_SHARE = Fraction(1, 5)
 SEED = 42
+# Up to this many copies of a row go to the same side of a random split.
+_FEW_COPIES = 4
 
 
 def in_split(*names: str) -> Column:
@@ -86,14 +90,60 @@ def window_summary(rows: DataFrame, training_months: Sequence[int], column: str
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def split_at_random(rows: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = SEED) -> DataFrame:
+def split_at_random(
+    rows: DataFrame, share: Fraction = VALIDATION_SHARE, seed: int = SEED, strata: Sequence[str] = ()
+) -> DataFrame:
     """Add `split`: 'validation' for exactly ceil(n * share) rows and 'train' for the others.
 
-    The rows are shuffled by a seeded hash of their content and then dealt out at even steps. The
-    choice therefore does not depend on row order or file layout, and the copies of a much repeated
-    row are divided in the same proportion as everything else.
+    Each much repeated row gets that share to within one row, and so does the rest of each of the `strata`.
+    The rows with the lowest seeded hashes of their content validate, so the choice does not depend on
+    row order or file layout. The cut-offs come from counts of hashes, and the rows stay in place; only
+    copies that must be divided are numbered. The rows are read again, so they should be stored.
     """
-    shuffled = number_rows(rows.withColumn("_draw", fingerprint(rows.columns, seed)), ["_draw"], "_place")
-    # True where ceil(place * share) is about to rise.
-    is_dealt = F.pmod(-F.col("_place") * share.numerator, F.lit(share.denominator)) < share.numerator
-    return shuffled.select(F.when(is_dealt, VALIDATION).otherwise(TRAIN).alias("split"), *rows.columns)
+    content = fingerprint(rows.columns, seed)
+    # A constant would not do as a join key, so rows without strata fall into two at random.
+    stratum = fingerprint(strata, seed)["high"] if strata else content["low"].bitwiseAND(1)
+    drawn = rows.withColumns({"_stratum": stratum, "_draw": content["high"]})
+    cuts = materialize(_cut_offs(materialize(drawn.groupBy("_stratum", "_draw").count()), share))
+    n_cuts, n_divided = cuts.selectExpr("count(*)", "count_if(_is_repeated OR _chosen > 0)").first()
+
+    def labelled(part: DataFrame, validates: str) -> DataFrame:
+        return part.select(F.when(F.expr(validates), VALIDATION).otherwise(TRAIN).alias("split"), *rows.columns)
+
+    def by_cut_off(part: DataFrame) -> DataFrame:
+        of_strata = broadcast_if_small(cuts.where("NOT _is_repeated").selectExpr("_stratum", "_draw AS _cut"), n_cuts)
+        return labelled(part.join(of_strata, "_stratum", "left"), "_cut IS NULL OR _draw < _cut")
+
+    if not n_divided:
+        return by_cut_off(drawn)
+    divided, key = broadcast_if_small(cuts.where("_is_repeated OR _chosen > 0"), n_divided), ["_stratum", "_draw"]
+    numbered = number_rows(drawn.join(divided, key), key, "_place")
+    return by_cut_off(drawn.join(divided, key, "anti")).union(labelled(numbered, "_place % _copies < _chosen"))
+
+
+def _cut_offs(counts: DataFrame, share: Fraction) -> DataFrame:
+    """For each stratum and much repeated row, the first `_draw` of whose `_copies` only some are `_chosen`."""
+    is_repeated = F.col("count") > _FEW_COPIES
+    grouped = counts.withColumn("group", F.when(is_repeated, F.col("_draw")).otherwise(F.col("_stratum")))
+    sizes = _with_count_before(grouped.groupBy("group").agg(F.sum("count").alias("count")), [], "group")
+
+    def due(n_rows: str) -> str:
+        return f"(({n_rows}) * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+
+    # Rounding the running total, instead of each size, makes the quotas add up exactly.
+    quotas = sizes.selectExpr("group", f"{due('before + count')} - {due('before')} AS quota")
+    placed = _with_count_before(grouped, ["group"], "_draw").join(quotas, "group")
+    at_cut = placed.where("quota BETWEEN before AND before + count - 1").withColumn("_is_repeated", is_repeated)
+    return at_cut.selectExpr("_stratum", "_draw", "_is_repeated", "count AS _copies", "quota - before AS _chosen")
+
+
+def _with_count_before(counts: DataFrame, keys: list[str], hashed: str) -> DataFrame:
+    """Add `before`: the `count` of the key's rows with smaller hashes. A key's rows are summed in 4,096 buckets."""
+
+    def before(partition: list[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*partition).orderBy(order)) - F.col("count")
+
+    bucketed, bucket = counts.withColumn("bucket", F.shiftright(hashed, 52)), [*keys, "bucket"]
+    totals = bucketed.groupBy(*bucket).agg(F.sum("count").alias("count"))
+    offsets = totals.select(*bucket, before(keys, "bucket").alias("offset"))
+    return bucketed.join(offsets, bucket).withColumn("before", F.col("offset") + before(bucket, hashed))

@@ -36,8 +36,9 @@ def split_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_validation_split(spark: SparkSession, data_dir: str, *, seed: int = splits.SEED) -> DataFrame:
-    """Set exactly a fifth of the sales aside for validation, at random but the same on every run."""
-    return splits.split_at_random(read_listings(spark, data_dir).select(KEY, EXPORT_MONTH, "city", LABEL), seed=seed)
+    """Set exactly a fifth of the sales aside for validation, at random within each city but the same on every run."""
+    sales = read_listings(spark, data_dir).select(KEY, EXPORT_MONTH, "city", LABEL)
+    return splits.split_at_random(sales, seed=seed, strata=["city"])
 
 
 def split_alignment_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -72,3 +72,11 @@ def test_large_groups_and_repeated_rows_are_split_evenly(spark, awkward_dir):
     chosen = Counter(row.city for row in rows if row["split"] == "validation")
     for city, size in sizes.most_common(2):
         assert 0.15 < chosen[city] / size < 0.25
+
+
+def test_every_stratum_gets_its_share_to_within_one_row(spark):
+    rows = spark.range(3001).selectExpr("id div 3 AS key", "nullif(int(sqrt(id)), 7) AS city")
+    labelled = split_at_random(rows, strata=["city"]).collect()
+    chosen = Counter(row.city for row in labelled if row["split"] == "validation")
+    assert chosen.total() == 601
+    assert all(abs(chosen[city] - size / 5) < 1 for city, size in Counter(row.city for row in labelled).items())
