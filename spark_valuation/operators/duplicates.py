@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_valuation.functions.columns import fingerprint, quoted
+from spark_valuation.operators.bounded import broadcast_if_small
+from spark_valuation.storage import materialize
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -15,6 +17,16 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("n_copies"))
 
 
+def drop_rare_repeats(rows: DataFrame) -> DataFrame:
+    """`rows.distinct()` for a stored table with few repeats: only rows that share a hash are shuffled and compared."""
+    hashed = rows.withColumn("_hash", fingerprint(rows.columns)["high"])
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if not (n_shared := shared.count()):
+        return rows
+    alone, suspects = (hashed.join(broadcast_if_small(shared, n_shared), "_hash", how) for how in ("anti", "semi"))
+    return alone.union(suspects.distinct()).drop("_hash")
+
+
 def project_distinct(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """`rows.distinct().select(*columns)`, shuffling a fingerprint in place of all the other columns."""
     return rows.select(fingerprint(rows.columns).alias("_row"), *columns).distinct().drop("_row")
@@ -33,12 +45,16 @@ def rows_under_several_keys(rows: DataFrame, key: str, shown: Sequence[str]) ->
     return groups.where(F.col("n_keys") > 1).select("first_key", "last_key", "n_keys", "n_rows", *shown)
 
 
-def latest_per_key(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
-    """For each key the row that is greatest in the `precedence` columns, null losing.
+def standing(rows: DataFrame, precedence: Sequence[str]) -> Column:
+    """A value that orders rows by the `precedence` columns, null first.
 
-    Further ties go by a hash of the non-null content, so the winner depends neither on the order
+    Further ties go by a hash of the non-null content, so the order depends neither on the order
     of the rows nor on empty columns that other rows brought along.
     """
-    content = F.xxhash64(*map(quoted, sorted(rows.columns)))
-    newest_first = Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, precedence), content)
+    return F.struct(*precedence, F.xxhash64(*map(quoted, sorted(rows.columns))).alias("content"))
+
+
+def latest_per_key(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+    """For each key the row of the highest `standing`."""
+    newest_first = Window.partitionBy(key).orderBy(standing(rows, precedence).desc())
     return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.operators.duplicates import latest_per_key
-from spark_valuation.operators.shaping import union_by_name
+from spark_valuation.operators.bounded import broadcast_if_small
+from spark_valuation.operators.duplicates import latest_per_key, standing
+from spark_valuation.operators.shaping import align_columns, union_by_name
 from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, KEY, LABEL
 from spark_valuation.session import run_together
 from spark_valuation.storage import OutputFolder
@@ -14,6 +15,8 @@ from spark_valuation.storage import OutputFolder
 CURRENT, WITHOUT_KEY = "current_listings", "listings_without_key"
 # Among the rows of one listing, the greatest in these columns is the current one.
 PRECEDENCE = (EXPORT_MONTH, LABEL, "living_area", CLOSE_DATE)
+# A key takes eight bytes.
+_BROADCAST_KEYS = 5_000_000
 
 
 def store_months(table: OutputFolder, delivery: DataFrame) -> None:
@@ -36,20 +39,38 @@ def read_months(table: OutputFolder) -> DataFrame:
 def merge_listings(output: OutputFolder, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into `current_listings`, and its rows without a key into `listings_without_key`.
 
-    The rows that are set aside replace those of the same export months.
+    Each version of `current_listings` holds only the rows that one delivery inserted or updated;
+    `read_current` puts them together. A merge reads just the key and standing of the stored rows,
+    and shuffles only those that the delivery names, as long as its keys can be broadcast.
+    A row without a key is kept as often as any one delivery held it.
     """
 
-    def merge() -> DataFrame:
-        stored = [output.read(CURRENT)] if output.has(CURRENT) else []
-        rows = union_by_name([*stored, delivery.where(F.isnotnull(KEY))])
-        return output.write(CURRENT, latest_per_key(rows, KEY, PRECEDENCE))
+    def merge() -> None:
+        ranked = latest_per_key(delivery.where(F.isnotnull(KEY)), KEY, PRECEDENCE)
+        changes = ranked.withColumn("_standing", standing(ranked, PRECEDENCE))
+        if versions := output.finished_paths(CURRENT):
+            named = broadcast_if_small(delivery.select(KEY), delivery.count(), _BROADCAST_KEYS)
+            stored = output.spark.read.parquet(*versions).join(named, KEY, "semi")
+            rivals = stored.groupBy(KEY).agg(F.max("_standing").alias("_rival"))
+            changes = changes.join(rivals, KEY, "left").where("_rival IS NULL OR _standing > _rival")
+        is_update = F.isnotnull("_rival") if versions else F.lit(False)
+        output.write(CURRENT, changes.withColumn("_is_update", is_update).drop("_rival"))
 
     def set_aside() -> None:
         keyless = delivery.where(F.isnull(KEY))
         if output.has(WITHOUT_KEY):
-            months = [month for (month,) in keyless.select(EXPORT_MONTH).distinct().collect()]
-            keyless = union_by_name([output.read(WITHOUT_KEY).where(~F.col(EXPORT_MONTH).isin(months)), keyless])
+            stored = union_by_name([output.read(WITHOUT_KEY), keyless.limit(0)])
+            keyless = stored.union(align_columns(keyless, stored.schema).exceptAll(stored))
         output.write(WITHOUT_KEY, keyless)
 
-    current, _ = run_together(output.spark, [merge, set_aside])
-    return current
+    run_together(output.spark, [merge, set_aside])
+    return read_current(output)
+
+
+def read_current(output: OutputFolder) -> DataFrame:
+    """The current row of every listing: all stored rows but those that a later update has beaten."""
+    stored = union_by_name(map(output.spark.read.parquet, output.finished_paths(CURRENT)))
+    updates = stored.where("_is_update")
+    best = broadcast_if_small(updates.groupBy(KEY).agg(F.max("_standing").alias("_best")), updates.count())
+    current = stored.join(best, KEY, "left").where("_best IS NULL OR _standing = _best")
+    return current.drop("_standing", "_is_update", "_best")

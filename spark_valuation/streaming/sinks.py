@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from spark_valuation.functions.columns import fingerprint
-from spark_valuation.storage import OutputFolder
+from spark_valuation.operators.bounded import broadcast_if_small
+from spark_valuation.storage import OutputFolder, materialize
 
 
 def append_rows(rows: DataFrame, output: OutputFolder, name: str, *partition_by: str) -> DataFrame:
@@ -31,8 +32,9 @@ def append_first_appearances(rows: DataFrame, output: OutputFolder, name: str) -
 
     A streaming `dropDuplicates` would keep every row ever seen in the state store, and would send
     all copies of a row to one task. Here copies are combined before the shuffle, and the table is
-    its own state: a batch reads just the fingerprint column of the batches before it. A batch that
-    is replayed after it was stored finds all of its rows there, and adds none.
+    its own state: a batch reads just the fingerprint column of the batches before it, and does not
+    shuffle it if its own fingerprints can be broadcast. A batch that is replayed after it was stored
+    finds all of its rows there, and adds none.
     """
     identity = fingerprint(rows.columns)
     schema = rows.withColumn("fingerprint", identity).schema
@@ -41,9 +43,12 @@ def append_first_appearances(rows: DataFrame, output: OutputFolder, name: str) -
         return spark.read.schema(schema).parquet(*output.finished_paths(f"{name}/batch_*"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        seen = stored(batch.sparkSession).select("fingerprint")
-        fresh = batch.distinct().withColumn("fingerprint", identity).join(seen, "fingerprint", "left_anti")
-        output.write(f"{name}/batch_{batch_id}", fresh)
+        arrived = batch.withColumn("fingerprint", identity)
+        own = materialize(arrived.select("fingerprint").distinct())
+        size = own.count()
+        seen = stored(batch.sparkSession).join(broadcast_if_small(own, size), "fingerprint", "semi")
+        fresh = arrived.join(broadcast_if_small(seen.select("fingerprint"), size), "fingerprint", "anti")
+        output.write(f"{name}/batch_{batch_id}", fresh.distinct())
 
     _drain(rows.writeStream.foreachBatch(append), output, name)
     return stored(output.spark).drop("fingerprint")

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
-from spark_valuation.plans import cleaning, exploration, features, geography, ingestion, splitting
-from tests.comparing import physical_plan
+from spark_valuation.functions.rules import is_plausible
+from spark_valuation.operators.duplicates import drop_rare_repeats
+from spark_valuation.operators.outliers import UpperTrim
+from spark_valuation.operators.splits import split_at_random
+from spark_valuation.plans import cleaning, exploration, features, geography, ingestion, price_models, splitting
+from spark_valuation.sources.tables import read_listings, read_raw
+from spark_valuation.storage import scratch_table
+from tests.comparing import assert_same_rows, physical_plan
 
 
 def final_plan(rows) -> str:
@@ -54,3 +60,30 @@ def test_records_are_cut_into_cells_once(spark, small_dir):
 
 def test_each_boundary_file_is_parsed_once(spark, small_dir):
     assert final_plan(geography.reproject_boundary_vertices(spark, small_dir)).count('{"collection":') == 1
+
+
+@pytest.fixture
+def pushed(spark):
+    """The filters that reach a table's first scan, written out in full."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    yield lambda rows: re.search(r"PushedFilters: \[(.*?)\]", physical_plan(rows))[1]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_numeric_rules_and_trim_bounds_reach_the_scan(spark, small_dir, pushed):
+    assert "GreaterThanOrEqual(close_price,100000.0)" in pushed(price_models.linear_price_model(spark, small_dir))
+    plausible = pushed(read_listings(spark, small_dir, is_plausible()))
+    assert "IsNotNull(parking_total)" in plausible and "GreaterThan(living_area,0.0)" in plausible
+    trimmed = UpperTrim({"living_area": 5000.0}).apply(read_raw(spark, small_dir, "listings"))
+    assert "LessThanOrEqual(living_area,5000.0)" in pushed(trimmed)
+
+
+def test_a_random_split_of_distinct_rows_neither_shuffles_nor_sorts_them(spark):
+    plan = final_plan(split_at_random(spark.range(1001)))
+    assert not shuffles(plan) and "Sort" not in plan
+
+
+def test_only_suspected_repeats_are_shuffled(spark):
+    rows = scratch_table(spark.range(100).selectExpr("id", "if(id % 2 = 0, 'even', NULL) AS text"))
+    assert not shuffles(final_plan(drop_rare_repeats(rows)))
+    assert_same_rows(drop_rare_repeats(scratch_table(rows.union(rows.where("id < 4")))), rows)

@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_valuation.operators.bounded import collect_at_most
-from spark_valuation.sources.deliveries import CURRENT, WITHOUT_KEY, merge_listings, read_months, store_months
+from spark_valuation.sources.deliveries import (
+    CURRENT,
+    WITHOUT_KEY,
+    merge_listings,
+    read_current,
+    read_months,
+    store_months,
+)
 from spark_valuation.storage import scratch_table, shared_folder
 from tests.comparing import assert_same_rows, sorted_rows
 
@@ -75,12 +82,22 @@ def test_merging_does_not_depend_on_order_repeats_or_stops(table, output):
     merge_listings(forwards, older)
     with pytest.raises(Exception, match="stopped on purpose"):
         merge_listings(forwards, failing(newer))
-    assert forwards.read(CURRENT).count() == 2
+    assert read_current(forwards).count() == 2
     current = merge_listings(forwards, newer)
     winners = [(1, "202502", 100, None), (2, "202502", 5, 10), (3, "202502", 7, 7)]
     assert [row[:4] for row in sorted_rows(current)] == winners
 
     for delivery in (newer, older, older):
         merge_listings(backwards, delivery)
-    assert_same_rows(backwards.read(CURRENT), current)
+    assert_same_rows(read_current(backwards), current)
+    assert [forwards.read(CURRENT).count(), backwards.read(CURRENT).count()] == [2, 0]
     assert backwards.read(WITHOUT_KEY).count() == 1
+
+
+def test_deliveries_for_one_month_keep_all_their_keyless_rows_in_either_order(table, output):
+    cheap, dear = (None, "202501", 1.0, 1.0, None), (None, "202501", 2.0, 1.0, None)
+    deliveries = [table([cheap, cheap], LISTINGS), table([cheap, dear], LISTINGS)]
+    for name, ordered in {"forwards": deliveries, "backwards": deliveries[::-1]}.items():
+        for delivery in ordered:
+            merge_listings(output.subfolder(name), delivery)
+        assert sorted_rows(output.subfolder(name).read(WITHOUT_KEY)) == [cheap, cheap, dear]
