@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_valuation.functions import cells
-from spark_valuation.operators.bounded import collect_at_most, small_table
+from spark_valuation.functions.columns import text_array
+from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.schema import EXPORT_TYPES
 from spark_valuation.sources.exports import TOO_MANY_CELLS, export_month, typed_columns
+from spark_valuation.storage import materialize
 
-MAX_FILES = 20_000
+# A header takes a few kilobytes.
+_BROADCAST_HEADERS = 20_000
 _CELL_PROBLEMS = {"bigint": "bad_number", "double": "bad_number", "boolean": "bad_boolean", "date": "bad_date"}
-_HEADERS_SCHEMA = "file_id bigint, file_name string, names array<string>, types array<string>, places array<int>"
 
 
 class Headers:
@@ -25,18 +27,20 @@ class Headers:
     """
 
     def __init__(self, files: DataFrame):
-        rows = collect_at_most(files.select("file_id", "file_name", "header_text"), MAX_FILES, "export files")
-        headers = [(file_id, file_name, text.split(",")) for file_id, file_name, text in sorted(rows)]
-        self.column_names = list(dict.fromkeys(name for _, _, names in headers for name in names))
-        records = []
-        for file_id, file_name, names in headers:
-            places = {name: place for place, name in enumerate(names)}
-            types = [EXPORT_TYPES.get(name, "string") for name in names]
-            records.append((file_id, file_name, names, types, [places.get(name) for name in self.column_names]))
-        self.table = small_table(files.sparkSession, records, _HEADERS_SCHEMA)
+        headers = materialize(files.select("file_id", "file_name", F.split("header_text", ",").alias("names")))
+        mentions = headers.select("file_id", F.posexplode("names").alias("place", "name"))
+        first_seen = mentions.groupBy("name").agg(F.min(F.struct("file_id", "place"))).collect()
+        self.column_names = [name for name, _ in sorted(first_seen, key=lambda row: row[1])]
+        self._n_files = headers.count()
+        declared = F.map_from_arrays(text_array(EXPORT_TYPES), text_array(EXPORT_TYPES.values()))
+        types = F.transform("names", lambda name: F.coalesce(declared[name], F.lit("string")))
+        places = F.transform(
+            text_array(self.column_names), lambda name: F.nullifzero(F.array_position("names", name)).cast("int") - 1
+        )
+        self.table = headers.withColumns({"types": types, "places": places})
 
     def _with_cells(self, records: DataFrame) -> DataFrame:
-        known = records.join(F.broadcast(self.table), "file_id")
+        known = records.join(broadcast_if_small(self.table, self._n_files, _BROADCAST_HEADERS), "file_id")
         # As a generator's output, the cells are cut once and not again for each filter on them.
         return known.selectExpr("*", f"explode(array({cells.raw_cells('record_text')})) AS cells")
 
