@@ -48,12 +48,16 @@ def approx_distinct_counts(rows: DataFrame, columns: Sequence[str], scope: str)
     # The sketch would skip null and empty text, so it is fed hashes.
     sketches = [F.hll_sketch_agg(F.xxhash64(quoted(name)), _HLL_LOG2_REGISTERS).alias(name) for name in columns]
     by_scope = in_few_tasks(rows).groupBy(F.col(scope).alias("scope")).agg(F.count("*").alias("n_rows"), *sketches)
-    return (
+    estimates = (
         to_long(by_scope, columns, "sketch", keep=["scope", "n_rows"])
         .withColumn("scope", F.explode(F.array("scope", F.lit("all"))))
         .groupBy("column_name", "scope")
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
     )
+    # Zeros make an empty table report its whole as well.
+    zeros = small_table(rows.sparkSession, [(name, "all", 0, 0) for name in columns], estimates.schema.toDDL())
+    totals = [F.sum(name).alias(name) for name in ("n_rows", "estimate")]
+    return estimates.union(zeros).groupBy("column_name", "scope").agg(*totals)
 
 
 def approx_top_values(rows: DataFrame, columns: Sequence[str], k: int, count_error: float) -> DataFrame:
