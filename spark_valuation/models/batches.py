@@ -1,13 +1,7 @@
-"""Moving feature vectors and partial results between Spark columns and NumPy arrays inside tasks."""
+"""Moving feature vectors from Spark columns to NumPy arrays inside tasks."""
 
 from __future__ import annotations
 
-import itertools
-import math
-import pickle
-from collections.abc import Callable, Sequence
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,20 +10,10 @@ from pyspark.sql import functions as F
 
 from spark_valuation.operators.encoding import FEATURES
 
-Arrays = Sequence[np.ndarray]
-
-# Tasks hold their rows, and least squares its scatter matrix, in dense form.
-MAX_FEATURES = 4096
-PARTIALS_SCHEMA = "key int, part int, payload binary"
-_FAN_IN = 32
-
 
 def feature_count(rows: DataFrame) -> int:
     declared = rows.schema[FEATURES].metadata.get("ml_attr", {}).get("num_attrs")
-    width = declared or rows.select(FEATURES).first()[0].size
-    if width > MAX_FEATURES:
-        raise ValueError(f"{width} features do not fit a task; the limit is {MAX_FEATURES}")
-    return width
+    return declared or rows.select(FEATURES).first()[0].size
 
 
 def sparse_features() -> tuple[Column, Column]:
@@ -51,66 +35,7 @@ def weighted_examples(rows: DataFrame, label: str, seed: int) -> DataFrame:
     return counted.withColumn("key", F.xxhash64(F.lit(seed), *examples.columns))
 
 
-def uniform(*inputs: Column | str) -> Column:
-    """A number in [0, 1) that looks random, but is fixed by the inputs."""
-    return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / float(1 << 53)
-
-
-def sparse_arrays(indices: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray) -> Arrays:
+def sparse_arrays(indices: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """The number of entries of each row, and the indices and values of all rows end to end."""
     lengths = pc.list_value_length(indices)
     return [np.asarray(part) for part in (lengths, pc.list_flatten(indices), pc.list_flatten(values))]
-
-
-def dense_matrix(sparse: Arrays, width: int, dtype: type = np.float32) -> np.ndarray:
-    """A column-major matrix of the rows. Trees compare features in single precision."""
-    lengths, indices, values = sparse
-    matrix = np.zeros((len(lengths), width), dtype=dtype, order="F")
-    limits = np.finfo(dtype)
-    matrix[np.repeat(np.arange(len(lengths)), lengths), indices] = values.clip(limits.min, limits.max)
-    return matrix
-
-
-def feature_matrix(batch: pa.Table | pa.RecordBatch, width: int, dtype: type = np.float32) -> np.ndarray:
-    return dense_matrix(sparse_arrays(batch["indices"], batch["values"]), width, dtype)
-
-
-def pack(arrays: Arrays) -> bytes:
-    """Arrays as one binary cell, for passing between the tasks of a fit. Saved models do not use this."""
-    return pickle.dumps(list(arrays), pickle.HIGHEST_PROTOCOL)
-
-
-def unpack(payload: bytes) -> list[np.ndarray]:
-    return pickle.loads(payload)
-
-
-def partials_batch(part: int, partials: Sequence[Arrays]) -> pa.RecordBatch:
-    """One task's partial results, keyed by their position, in the layout that `gather_partials` reads."""
-    return pa.record_batch(
-        {
-            "key": pa.array(range(len(partials)), pa.int32()),
-            "part": pa.array([part] * len(partials), pa.int32()),
-            "payload": pa.array(map(pack, partials), pa.binary()),
-        }
-    )
-
-
-def gather_partials(
-    partials: DataFrame, n_parts: int, combine: Callable[[list[Arrays]], Arrays], at_most: int
-) -> list[list[Arrays]]:
-    """Collect the tasks' partial results by key, after combining them down to `at_most` per key.
-
-    Partials meet a few dozen at a time and in a fixed order: no task receives them all, and
-    floating-point sums come out the same on every run.
-    """
-
-    def merge(group: pa.Table) -> pa.Table:
-        group = group.sort_by("part")
-        merged = combine([unpack(payload) for payload in group["payload"].to_pylist()])
-        return pa.table({"key": group["key"][:1], "part": group["merged_part"][:1], "payload": [pack(merged)]})
-
-    while n_parts > at_most:
-        grouped = partials.withColumn("merged_part", F.expr(f"int(part div {_FAN_IN})")).groupBy("key", "merged_part")
-        partials, n_parts = grouped.applyInArrow(merge, PARTIALS_SCHEMA), math.ceil(n_parts / _FAN_IN)
-    collected = partials.toArrow().sort_by([("key", "ascending"), ("part", "ascending")]).to_pylist()
-    return [[unpack(row["payload"]) for row in rows] for _, rows in itertools.groupby(collected, itemgetter("key"))]

@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_valuation.models.boosting import BoostedModel, BoostedTrees
 from spark_valuation.models.forest import ForestModel, RandomForest
 from spark_valuation.models.linear import LeastSquares, LinearModel
+from spark_valuation.models.mllib import MllibModel
 from spark_valuation.models.tree import DecisionTree, TreeModel
 from spark_valuation.operators.metrics import PREDICTION
 from spark_valuation.operators.preprocessing import Preprocessing
@@ -32,14 +34,23 @@ REGRESSORS: dict[str, Regressor] = {
     FOREST: RandomForest(),
     BOOSTED: BoostedTrees(),
 }
-_MODEL_TYPES = {kind.__name__: kind for kind in (LinearModel, TreeModel, ForestModel, BoostedModel)}
+_MODEL_TYPES = {kind.__name__: kind for kind in (LinearModel, TreeModel, ForestModel, BoostedModel, MllibModel)}
+
+
+def settings_of(regressor: Regressor) -> str:
+    """A text that is the same for equally configured regressors."""
+    if not isinstance(regressor, Estimator):
+        return repr(regressor)
+    # MLlib's default seeds differ from process to process, so only what was set counts.
+    chosen = {param.name: regressor.getOrDefault(param) for param in regressor.params if regressor.isSet(param)}
+    return f"{type(regressor).__name__}({chosen})"
 
 
 @dataclass(frozen=True)
 class PriceModel:
     name: str
     preprocessing: Preprocessing
-    model: LinearModel | TreeModel | ForestModel | BoostedModel
+    model: Fitted
 
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add `prediction` to enriched but unencoded homes, leaving their own columns as they are."""
@@ -47,9 +58,10 @@ class PriceModel:
         return self.model.transform(encoded).select("_home.*", PREDICTION)
 
     def save(self, folder: OutputFolder) -> None:
+        model = MllibModel(self.model) if isinstance(self.model, Model) else self.model
         self.preprocessing.save(folder.subfolder("preprocessing"))
-        self.model.save(folder.subfolder("model"))
-        folder.write_settings("manifest", {"name": self.name, "type": type(self.model).__name__})
+        model.save(folder.subfolder("model"))
+        folder.write_settings("manifest", {"name": self.name, "type": type(model).__name__})
 
     @staticmethod
     def is_saved(folder: OutputFolder) -> bool:

@@ -7,7 +7,7 @@ tells whether it is unique, where MLlib's solver would fall back to iterating wi
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -29,6 +29,8 @@ from spark_valuation.storage import OutputFolder
 _CONSTANT_TOLERANCE = 1e-13
 _RANK_TOLERANCE = 1e-11
 _COLLECTED_CELLS = 8_000_000
+_FAN_IN = 8
+_MOMENTS_SCHEMA = "part bigint, n bigint, mean array<double>, scatter array<double>"
 
 
 class Moments(NamedTuple):
@@ -121,28 +123,49 @@ def fit_columns(rows: DataFrame, features: Sequence[str], label: str = LABEL) ->
 
 @dataclass(frozen=True)
 class LeastSquares:
-    """Least squares with an intercept on a feature vector. Each task reduces its rows to one scatter matrix."""
+    """Least squares with an intercept on a feature vector. Each task reduces its rows to one scatter matrix.
+
+    That matrix takes 8 bytes for each pair of features, so more than `max_features` are refused before any work.
+    """
 
     label: str = LABEL
+    max_features: int = 4096
 
     def fit(self, rows: DataFrame) -> LinearModel:
         width = batches.feature_count(rows)
+        if width > self.max_features:
+            raise ValueError(f"{width} features are more than max_features, which is {self.max_features}")
 
-        def batch_moments(batch: pa.RecordBatch) -> Moments:
-            matrix = batches.feature_matrix(batch, width + 1, np.float64)
-            matrix[:, -1] = batch["label"]
+        def of_examples(batch: pa.RecordBatch) -> Moments:
+            lengths, indices, values = batches.sparse_arrays(batch["indices"], batch["values"])
+            matrix = np.zeros((len(batch), width + 1), order="F")
+            matrix[np.repeat(np.arange(len(batch)), lengths), indices], matrix[:, -1] = values, batch["label"]
             mean = matrix.mean(axis=0)
             matrix -= mean
             return Moments(len(matrix), mean, matrix.T @ matrix)
 
-        def total(parts: Iterable[Sequence]) -> Moments:
-            return Moments.empty(width).plus(parts)
+        def of_parts(parts: pa.Table) -> Moments:
+            """In a fixed order, so that the sums come out the same on every run."""
+            _, *columns = parts.select(["part", *Moments._fields]).sort_by("part").columns
+            return Moments.empty(width).plus(
+                (n.as_py(), mean.values.to_numpy(), scatter.values.to_numpy().reshape(width + 1, -1))
+                for n, mean, scatter in zip(*columns, strict=True)
+            )
+
+        def sum_task(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _as_row(TaskContext.get().partitionId(), Moments.empty(width).plus(map(of_examples, task_batches)))
 
-        def task_moments(task_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield batches.partials_batch(TaskContext.get().partitionId(), [total(map(batch_moments, task_batches))])
+        def merge(parts: pa.Table) -> pa.Table:
+            return pa.table(_as_row(parts["part"][0].as_py() // _FAN_IN, of_parts(parts)))
 
         examples = in_few_tasks(rows).select(*batches.sparse_features(), F.col(self.label).alias("label"))
-        partials = examples.mapInArrow(task_moments, batches.PARTIALS_SCHEMA)
-        affordable = max(1, _COLLECTED_CELLS // (width + 1) ** 2)
-        gathered = batches.gather_partials(partials, examples.rdd.getNumPartitions(), total, affordable)
-        return LinearModel.solve(total(itertools.chain(*gathered)))
+        partial, n_parts = examples.mapInArrow(sum_task, _MOMENTS_SCHEMA), examples.rdd.getNumPartitions()
+        while n_parts > max(1, _COLLECTED_CELLS // (width + 1) ** 2):
+            partial = partial.groupBy(F.expr(f"part div {_FAN_IN}")).applyInArrow(merge, _MOMENTS_SCHEMA)
+            n_parts = math.ceil(n_parts / _FAN_IN)
+        return LinearModel.solve(of_parts(partial.toArrow()))
+
+
+def _as_row(part: int, moments: Moments) -> pa.RecordBatch:
+    n, mean, scatter = moments
+    return pa.record_batch({"part": [part], "n": [n], "mean": [mean], "scatter": [scatter.ravel()]})

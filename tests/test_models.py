@@ -4,14 +4,18 @@ import math
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.regression import GBTRegressor
 
-from spark_valuation.models import boosting, cart, forest_parts
-from spark_valuation.models.boosting import BoostedTrees, Shards, fit_together
+from spark_valuation.models import boosting, boosting_passes, forest_parts, trees
+from spark_valuation.models.boosting import BoostedModel, BoostedTrees, fit_together
 from spark_valuation.models.forest import RandomForest
+from spark_valuation.models.forest_splits import Subtree
 from spark_valuation.models.linear import LeastSquares, fit_columns
+from spark_valuation.models.mllib import MllibModel
 from spark_valuation.models.tree import DecisionTree
 from spark_valuation.operators.encoding import as_vector
 from spark_valuation.session import run_together
@@ -44,9 +48,23 @@ def predictions(model, rows) -> np.ndarray:
     return np.array([value for _, value in sorted(model.transform(rows).select("row", "prediction").collect())])
 
 
+def as_lists(x: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    return pa.array([np.arange(x.shape[1], dtype=np.int32)] * len(x)), pa.array(list(x))
+
+
+def leaves_of(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
+    (matrix,) = trees.ray_matrices(*as_lists(x), x.shape[1])
+    return trees.find_leaves(tree, matrix)
+
+
 def grown(x, y, weights, depth) -> np.ndarray:
-    tree = cart.TreeGrower(x, np.random.default_rng(0)).grow(y, weights, depth)
-    return tree["value"][cart.find_leaves(tree, x)]
+    unit = trees.exact_unit(weights @ np.abs(y))
+    tree = Subtree(*trees.ray_entries(*as_lists(x)), 7).grow(np.rint(y / unit).astype(int), weights.astype(int), depth)
+    return unit * tree["value"][leaves_of(tree, x)]
+
+
+def packed(model: BoostedModel) -> list[bytes]:
+    return [tree.tobytes() for tree in model.trees]
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -106,91 +124,119 @@ def test_a_fit_knows_whether_it_is_unique(table, records, is_unique):
     assert fit_columns(table(records, "a double, b double, close_price double"), ["a", "b"]).is_unique == is_unique
 
 
-def test_a_forest_grown_in_parts_is_as_good_and_alike_whatever_is_broadcast(examples, monkeypatch):
+def test_a_forest_is_the_same_for_any_task_size_and_whatever_is_broadcast(examples, monkeypatch):
     (x, y), (x_test, y_test) = planted(4000, 4), planted(500, 5)
     train, test = examples(x, y), examples(x_test, y_test)
-    fits = [partial(RandomForest(n_trees=6, rows_per_task=size).fit, train) for size in (4000, 150)]
+    fits = [partial(RandomForest(n_trees=6, rows_per_task=size).fit, train) for size in (4000, 700)]
     whole, in_parts = run_together(train.sparkSession, fits)
     assert whole.parts.count() == 6
     assert in_parts.parts.selectExpr("max(stage)").first()[0] >= 2
 
-    in_place = predictions(in_parts, test)
-    whole_error = brute_force.metrics(y_test, predictions(whole, test))["rmse"]
-    assert whole_error < 0.15 * y_test.std()
-    assert brute_force.metrics(y_test, in_place)["rmse"] < 1.3 * whole_error
-    assert y.min() <= in_place.min() and in_place.max() <= y.max()
+    expected = predictions(whole, test)
+    assert brute_force.metrics(y_test, expected)["rmse"] < 0.15 * y_test.std()
+    assert y.min() <= expected.min() and expected.max() <= y.max()
+    assert predictions(in_parts, test).tolist() == expected.tolist()
 
-    crowns_only = in_parts.parts.where("is_crown").selectExpr("sum(n_bytes)").first()[0]
-    monkeypatch.setattr(forest_parts, "BROADCAST_BYTES", crowns_only)
-    assert predictions(in_parts, test) == pytest.approx(in_place, rel=1e-12)
+    sizes = in_parts.parts.selectExpr("sum(n_bytes) div 2", "sum(if(is_crown, n_bytes, 0))").first()
+    for affordable in sizes:
+        monkeypatch.setattr(forest_parts, "BROADCAST_BYTES", affordable)
+        assert predictions(in_parts, test) == pytest.approx(expected, rel=1e-12)
     monkeypatch.setattr(forest_parts, "BROADCAST_BYTES", 0)
-    by_shuffles = RandomForest(n_trees=6, rows_per_task=150).fit(train)
-    assert predictions(by_shuffles, test) == pytest.approx(in_place, rel=1e-12)
+    by_shuffles = RandomForest(n_trees=6, rows_per_task=700).fit(train)
+    assert predictions(by_shuffles, test) == pytest.approx(expected, rel=1e-12)
 
 
-def test_a_forest_copes_with_a_third_of_all_rows_sharing_their_features(examples):
+@pytest.mark.parametrize("price_range", [0, 100])
+def test_a_forest_gives_a_third_of_all_rows_sharing_their_features_their_price(examples, price_range):
     x, y = planted(3000, 6)
-    x[:1000], y[:1000] = x[0], 2000 + np.linspace(-100, 100, 1000)
-    rows = examples(x, y)
-    assert predictions(RandomForest(n_trees=3, rows_per_task=300).fit(rows), rows)[0] == pytest.approx(2000, abs=10)
+    x[:1000], y[:1000] = x[0], 2000 + np.linspace(-price_range, price_range, 1000)
+    rows, forest = examples(x, y), RandomForest(n_trees=8, rows_per_task=500 if price_range else 3000)
+    assert predictions(forest.fit(rows), rows)[0] == pytest.approx(2000, abs=price_range / 10)
+
 
+def test_every_boosted_split_is_its_trees_best_candidate_on_all_rows(examples, monkeypatch):
+    offered, grow = [], boosting._grow
 
-@pytest.mark.parametrize(("shard_rows", "block_size"), [(65_536, 20), (25, 7)])
-def test_boosted_leaves_have_the_values_of_one_by_one_fitting_on_all_rows(examples, shard_rows, block_size):
+    def recording(histograms, candidates, training, learner):
+        offered.append((training.rays[candidates], training.limits[candidates]))
+        return grow(histograms, candidates, training, learner)
+
+    monkeypatch.setattr(boosting, "_grow", recording)
     x, y = (values[[*range(900), *[0] * 450]] for values in planted(900, 7))
     rows = examples(x, y)
-    learner = BoostedTrees(max_depth=4, learning_rate=0.3, n_trees=45, block_size=block_size)
-    (model,) = fit_together([learner], Shards.of(rows, shard_rows=shard_rows))
-    assert len(model.trees) == 45
+    model = BoostedTrees(max_depth=4, learning_rate=0.3, n_trees=20, leaf_penalty=0).fit(rows)
+
+    (matrix,), residuals = trees.ray_matrices(*as_lists(x), x.shape[1]), y - model.start
+    for tree, (rays, limits) in zip(model.trees, offered, strict=True):
+        steps = 0.3 * brute_force.greedy_tree((matrix[:, rays] > limits).astype(float), residuals, 4)
+        assert tree["value"][leaves_of(tree, x)] == pytest.approx(steps, abs=1e-6)
+        residuals = residuals - steps
+    assert predictions(model, rows) == pytest.approx(y - residuals)
 
-    residuals, squared_errors = y - model.start, []
-    for tree in model.trees:
-        assert cart.is_leaf(tree).sum() <= 2**4
-        leaves = cart.find_leaves(tree, x)
-        steps = 0.3 * np.bincount(leaves, residuals) / (np.bincount(leaves) + learner.leaf_penalty)
-        assert tree["value"][leaves] == pytest.approx(steps[leaves], abs=1e-8)
-        residuals = residuals - steps[leaves]
-        squared_errors.append(np.mean(residuals**2))
-    assert squared_errors == sorted(squared_errors, reverse=True)
 
-    staged = np.array([values for _, values in sorted(rows.select("row", model.staged_predictions([3, 45])).collect())])
-    assert np.mean((staged - y[:, None]) ** 2, axis=0) == pytest.approx([squared_errors[2], squared_errors[44]])
+def test_a_signal_in_three_rows_shapes_the_very_next_tree(examples):
+    x, y = planted(3000, 12)
+    marked = [5, 1500, 2999]
+    x[marked, -1], y[marked] = 1, 50_000
+    (tree,) = BoostedTrees(n_trees=1).fit(examples(x, y)).trees
+    assert tree["ray"][0] == 2 * (x.shape[1] - 1)
 
 
-def test_boosting_in_blocks_is_about_as_accurate_as_searching_every_split_on_all_rows(examples):
+def test_boosting_is_about_as_accurate_as_searching_every_threshold_at_every_node(examples):
     (x, y), (x_test, y_test) = planted(3000, 8), planted(1000, 9)
-    grower, residuals, exhaustive = cart.TreeGrower(x, np.random.default_rng(0)), y - y.mean(), y.mean()
+    grower, residuals, exhaustive = Subtree(*trees.ray_entries(*as_lists(x)), 7), y - y.mean(), y.mean()
     for _ in range(150):
-        tree = grower.grow(residuals, np.ones(len(y)), 4)
-        residuals = residuals - 0.1 * tree["value"][cart.find_leaves(tree, x)]
-        exhaustive = exhaustive + 0.1 * tree["value"][cart.find_leaves(tree, x_test)]
-    blocks = predictions(BoostedTrees(max_depth=4, n_trees=150).fit(examples(x, y)), examples(x_test, y_test))
-    assert brute_force.metrics(y_test, blocks)["r2"] > brute_force.metrics(y_test, exhaustive)["r2"] - 0.005
+        tree = grower.grow(np.rint(1e6 * residuals).astype(int), np.ones(len(y), dtype=int), 4)
+        residuals = residuals - 1e-7 * tree["value"][leaves_of(tree, x)]
+        exhaustive = exhaustive + 1e-7 * tree["value"][leaves_of(tree, x_test)]
+    found = predictions(BoostedTrees(max_depth=4, n_trees=150).fit(examples(x, y)), examples(x_test, y_test))
+    assert brute_force.metrics(y_test, found)["r2"] > brute_force.metrics(y_test, exhaustive)["r2"] - 0.005
+
+
+def test_fitting_together_resuming_and_partitioning_change_no_tree(examples, monkeypatch):
+    rows, learners = examples(*planted(300, 11)), [BoostedTrees(2, 0.5, n_trees=4), BoostedTrees(12, 0.1, n_trees=15)]
+    short, halfway, long = fit_together(dict.fromkeys(learners), rows, stops=[8])
+    assert packed(long[learners[1]]) == packed(learners[1].fit(rows))
+    (resumed,) = fit_together(halfway, rows)
+    assert packed(resumed[learners[1]]) == packed(long[learners[1]])
 
+    monkeypatch.setattr(boosting_passes, "_MOST_TASK_ROWS", 15)
+    monkeypatch.setattr(boosting_passes, "_BLOCK_ROWS", 7)
+    assert packed(learners[0].fit(rows.orderBy("x1"))) == packed(short[learners[0]])
 
-def test_settings_fitted_together_give_the_models_that_they_give_alone(examples):
-    shards = Shards.of(examples(*planted(300, 11)))
-    learners = [BoostedTrees(2, 0.5, n_trees=4, block_size=5), BoostedTrees(3, 0.1, n_trees=15, block_size=6)]
-    for learner, together in zip(learners, fit_together(learners, shards), strict=True):
-        (alone,) = fit_together([learner], shards)
-        assert [tree.tobytes() for tree in together.trees] == [tree.tobytes() for tree in alone.trees]
 
+def test_boosting_survives_losing_its_cached_residuals(examples, monkeypatch):
+    rows, learner = examples(*planted(300, 10)), BoostedTrees(max_depth=2, n_trees=20)
+    expected, histograms = packed(learner.fit(rows)), boosting_passes.TrainingRows.histograms
 
-def test_boosting_survives_losing_its_cached_residuals(spark, examples, monkeypatch):
-    rows, learner = examples(*planted(300, 10)), BoostedTrees(max_depth=2, n_trees=12, block_size=4)
-    expected = predictions(learner.fit(rows), rows)
-    collect_proposals = boosting._collect_proposals
+    def sum_and_lose(training, requests):
+        found = histograms(training, requests)
+        training._blocks._jrdd.unpersist(True)
+        return found
 
-    def collect_and_lose(*arguments):
-        proposals = collect_proposals(*arguments)
-        spark.catalog.clearCache()
-        return proposals
+    monkeypatch.setattr(boosting_passes, "_UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting_passes.TrainingRows, "histograms", sum_and_lose)
+    assert packed(learner.fit(rows)) == expected
 
-    monkeypatch.setattr(boosting, "_collect_proposals", collect_and_lose)
-    assert predictions(learner.fit(rows), rows).tolist() == expected.tolist()
+
+def test_tree_models_take_thousands_of_sparse_features_and_least_squares_says_why_not(table):
+    names = [f"token{n}" for n in range(5000)]
+    records = [(n, 900.0 if n % 2 else 100.0, [names[n], *names[-1:] * (n % 2)]) for n in range(2500)]
+    rows = materialize(as_vector(table(records, "row int, close_price double, indicators array<string>"), [], names))
+    for regressor in (DecisionTree(), RandomForest(n_trees=2), BoostedTrees(learning_rate=1, n_trees=3)):
+        assert predictions(regressor.fit(rows), rows) == pytest.approx([price for _, price, _ in records], rel=1e-3)
+    with pytest.raises(ValueError, match="max_features"):
+        LeastSquares().fit(rows)
+
+
+def test_an_mllib_model_survives_saving(examples, output):
+    rows = examples(*planted(200, 13))
+    model = MllibModel(GBTRegressor(labelCol="close_price", maxIter=2, maxDepth=2).fit(rows))
+    model.save(output)
+    assert predictions(MllibModel.load(output), rows).tolist() == predictions(model, rows).tolist()
 
 
-@pytest.mark.parametrize("setting", [{"max_depth": 0}, {"max_depth": 11}, {"learning_rate": 1.5}])
+@pytest.mark.parametrize("setting", [{"max_depth": 0}, {"n_candidates": 31}, {"learning_rate": 1.5}])
 def test_unworkable_boosting_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         BoostedTrees(**setting)
