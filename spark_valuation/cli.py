@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from spark_valuation.operators.metrics import score_predictions
 from spark_valuation.plans import (
     accuracy,
     cleaning,
@@ -19,6 +20,7 @@ from spark_valuation.plans import (
     geography,
     ingestion,
     market,
+    new_month,
     price_models,
     splitting,
     training_data,
@@ -26,6 +28,7 @@ from spark_valuation.plans import (
     wide_table,
 )
 from spark_valuation.session import get_session
+from spark_valuation.sources.boundaries import read_boundary_files, store_boundaries
 from spark_valuation.storage import OutputFolder
 from spark_valuation.streaming import jobs as streams
 
@@ -45,6 +48,7 @@ _MODULES = (
     experiments,
     diagnostics,
     valuation,
+    new_month,
     streams,
 )
 
@@ -77,9 +81,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=30, metavar="N", help="rows to print (default: %(default)s)")
 
     train = commands.add_parser("train", help="train and compare the four price models from delivered files")
-    train.add_argument("--exports", required=True, help="a folder of monthly CSV exports")
-    train.add_argument("--boundaries", required=True, help="a GeoJSON file of school districts, or a folder of them")
-    train.add_argument("--output", required=True, help="where stages and models are stored, and resumed from")
+    sales = train.add_mutually_exclusive_group(required=True)
+    sales.add_argument("--exports", help="a folder of monthly CSV exports")
+    sales.add_argument("--cleaned", help="a CSV file of sales that are cleaned already, or a folder of them")
+
+    holdout = commands.add_parser("holdout", help="train boosted trees on some months' files and test on another's")
+    holdout.add_argument("--exports", required=True, help="a folder of monthly CSV exports")
+    holdout.add_argument("--history", required=True, nargs="+", metavar="YYYYMM", help="the months to train on")
+    holdout.add_argument("--month", required=True, metavar="YYYYMM", help="the month to test on")
+    for command in (train, holdout):
+        command.add_argument("--boundaries", required=True, help="a GeoJSON file of school districts, or a folder")
+        command.add_argument("--output", required=True, help="where stages and models are stored, and resumed from")
     return parser
 
 
@@ -89,11 +101,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "train":
-        valuation.train_price_models(get_session(), args.exports, args.boundaries, args.output).show(truncate=False)
+        _train(args).show(truncate=False)
+    elif args.command == "holdout":
+        paths = args.exports, args.boundaries, args.output
+        predictions = new_month.score_holdout_file(get_session(), *paths, args.history, args.month)
+        score_predictions(predictions, ["origin"]).show()
     else:
         _run(args.job, args.data_dir, args.output).show(args.show, truncate=60)
 
 
+def _train(args: argparse.Namespace) -> DataFrame:
+    spark = get_session()
+    if args.exports:
+        return valuation.train_price_models(spark, args.exports, args.boundaries, args.output)
+    scratch = OutputFolder(spark)
+    store_boundaries(read_boundary_files(spark, args.boundaries), scratch)
+    return valuation.train_on_cleaned_sales(args.cleaned, scratch.read("districts"), args.output)
+
+
 def _run(name: str, data_dir: str, output_dir: str | None) -> DataFrame:
     spark, job = get_session(), jobs()[name]
     stores_tables = "output_dir" in inspect.signature(job).parameters

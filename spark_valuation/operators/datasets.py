@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -37,15 +37,18 @@ TUNING = replace(ENGINEERED, withheld=())
 ALL_SEGMENTS = replace(BASE, nominal=schema.NOMINAL)
 
 
-def encode_splits(sales: DataFrame, recipe: Recipe, *, flag_any_split: bool = False) -> tuple[DataFrame, Preprocessing]:
+def encode_splits(
+    sales: DataFrame, recipe: Recipe, *, flag_any_split: bool = False, shown: Sequence[str] = ()
+) -> tuple[DataFrame, Preprocessing]:
     """Keep the plausible sales, learn from those whose `split` is 'train', and encode them all alike.
 
-    Learning takes a few narrow passes, so the sales should come from a stored table.
+    Learning takes a few narrow passes, so the sales should come from a stored table. The columns
+    `shown` are passed on unchanged, like the split, key and label.
     """
     require_columns(sales, [*schema.REQUIRED, *schema.POSITIVE])
     recipe = recipe.limited_to(sales.columns)
-    carried = ["split", schema.KEY, schema.LABEL]
-    kept = select_present(sales.where(is_plausible()), [*carried, *recipe.input_types])
+    carried = ["split", schema.KEY, schema.LABEL, *shown]
+    kept = select_present(sales.where(is_plausible()), dict.fromkeys([*carried, *recipe.input_types]))
     preprocessing = recipe.fit(kept.where(in_split(TRAIN)), kept if flag_any_split else None)
     return select_present(preprocessing.encode(kept), [*carried, *recipe.numbers, INDICATORS]), preprocessing
 

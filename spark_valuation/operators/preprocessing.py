@@ -107,6 +107,12 @@ class Preprocessing:
     def feature_names(self) -> list[str]:
         return [*self.number_names, *self.indicator_names]
 
+    @property
+    def feature_sources(self) -> list[str]:
+        """The input column behind each of `feature_names`."""
+        encoded = [each.column for each in (*self.tokens, *self.categories) for _ in each.indicator_names]
+        return [*self.number_names, *self.recipe.booleans, *sorted(self.flagged), *encoded]
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add `indicators`, then fill and scale the numbers in place. An absent input column counts as null."""
         absent = {name: kind for name, kind in self.recipe.input_types.items() if name not in rows.columns}

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_valuation.models.boosting import BoostedTrees
 from spark_valuation.models.catalog import BOOSTED, REGRESSORS, Regressor
+from spark_valuation.models.importance import permutation_errors
 from spark_valuation.operators.audits import describe_features
+from spark_valuation.operators.bounded import small_table
 from spark_valuation.operators.metrics import PREDICTION, score_by_price_band
+from spark_valuation.operators.ordering import report_rank
 from spark_valuation.operators.splits import TEST, TRAIN
 from spark_valuation.plans.training_data import prepare_training_sets
 from spark_valuation.schema import LABEL
@@ -36,3 +42,25 @@ def model_errors_by_price_band(
     else:
         tested = sets.examples(TEST).withColumn(PREDICTION, F.lit(None).cast("double"))
     return score_by_price_band(materialize(tested.select(LABEL, PREDICTION)))
+
+
+def rank_price_drivers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, learner: BoostedTrees = REGRESSORS[BOOSTED]
+) -> DataFrame:
+    """Rank the home characteristics by how much the selected model's test error grows when each is scrambled.
+
+    All features of a column move together. Writes `model_table` and `training_sets`.
+    """
+    sets = prepare_training_sets(data_dir, OutputFolder(spark, output_dir))
+    sources, measured = sets.preprocessing.feature_sources, []
+    if sets.size(TRAIN) and sets.size(TEST):
+        measured = sorted(permutation_errors(learner.fit(sets.examples(TRAIN)), sets.examples(TEST), sources).collect())
+    base_mae = measured[0].base_mae if measured else None
+    errors = {name: (base_mae + increase, increase) for name, _, increase in measured}
+    report = small_table(
+        spark,
+        [(name, n, sets.size(TEST), base_mae, *errors.get(name, (None, None))) for name, n in Counter(sources).items()],
+        "source_column string, n_features int, test_rows bigint, "
+        "base_mae double, permuted_mae double, mae_increase double",
+    )
+    return report.withColumn("driver_rank", report_rank(F.desc_nulls_last("mae_increase"), "source_column"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,17 @@ from spark_valuation.functions.rules import meets_price_floor
 from spark_valuation.operators.audits import price_floor_report
 from spark_valuation.operators.datasets import ENGINEERED, TUNING, Datasets, encode_splits
 from spark_valuation.operators.districts import index_unified_districts, unmatched_share
+from spark_valuation.operators.duplicates import drop_rare_repeats
 from spark_valuation.operators.encoding import INDICATORS
 from spark_valuation.operators.history import clean_history, conform_month, history_template, model_table
 from spark_valuation.operators.preprocessing import Preprocessing
 from spark_valuation.operators.shaping import align_columns, select_present, union_by_name
 from spark_valuation.operators.spatial import PolygonIndex
 from spark_valuation.operators.splits import TEST, TRAIN, VALIDATION, in_split, split_at_random, split_by_time
+from spark_valuation.schema import KEY, LABEL
 from spark_valuation.session import run_together
 from spark_valuation.sources.csv_files import write_report
-from spark_valuation.sources.tables import read_districts, read_holdout, read_listings
+from spark_valuation.sources.tables import read_districts, read_holdout, read_listings, table_digests
 from spark_valuation.storage import OutputFolder, scratch_table
 
 
@@ -37,7 +42,7 @@ def history_and_districts(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 def store_model_table(history: DataFrame, districts: PolygonIndex, output: OutputFolder) -> DataFrame:
     """Write `model_table` and the report `district_coverage`."""
     # Sales that differed only in a near-empty column became repeats when that column was dropped.
-    table = output.write("model_table", model_table(history.distinct(), districts))
+    table = output.write("model_table", model_table(drop_rare_repeats(history), districts))
     write_report(output, "district_coverage", unmatched_share(table))
     return table
 
@@ -52,14 +57,22 @@ def prepare_training_sets(data_dir: str, output: OutputFolder) -> Datasets:
     return store_training_sets(store_model_table(*history_and_districts(output.spark, data_dir), output), output)
 
 
-def encode_for_tuning(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Preprocessing]:
+def bound_to_tables(output: OutputFolder, data_dir: str) -> OutputFolder:
+    """The folder, provided that all work in it comes from these listings, this next month and these districts."""
+    return output.bind(**table_digests(output.spark, data_dir, "listings", "holdout_listings", "districts"))
+
+
+def encode_for_tuning(spark: SparkSession, data_dir: str, shown: Sequence[str] = ()) -> tuple[DataFrame, Preprocessing]:
     """The history, split at random into train and validation, and the untrimmed next month as test."""
     history, districts = history_and_districts(spark, data_dir)
     next_month = conform_month(read_holdout(spark, data_dir), history_template(read_listings(spark, data_dir)))
-    known, unseen = (model_table(sales, districts).distinct() for sales in (history, next_month))
+    tables = (model_table(sales, districts).distinct() for sales in (history, next_month))
+    known, unseen = run_together(spark, [partial(scratch_table, table) for table in tables])
     tested = select_present(unseen, known.columns).withColumn("split", F.lit(TEST))
-    sales = union_by_name([split_at_random(known), tested])
-    return encode_splits(scratch_table(sales.where(meets_price_floor())), TUNING, flag_any_split=True)
+    sales = union_by_name([split_at_random(known), tested]).where(meets_price_floor())
+    # The split hashes every column, so it is stored with the few that the passes of learning read.
+    needed = dict.fromkeys(["split", KEY, LABEL, *shown, *TUNING.input_types])
+    return encode_splits(scratch_table(select_present(sales, needed)), TUNING, flag_any_split=True, shown=shown)
 
 
 def build_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +107,7 @@ def build_tuning_sets(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes the merged sets to `tuning_sets`, and their sizes and lowest prices to the report `set_audit`.
     """
-    output = OutputFolder(spark, output_dir)
+    output = bound_to_tables(OutputFolder(spark, output_dir), data_dir)
     encoded, preprocessing = encode_for_tuning(spark, data_dir)
     sets = Datasets.store(encoded, preprocessing, output.subfolder("tuning_sets"))
     write_report(output, "set_audit", price_floor_report(sets.rows, [TRAIN, VALIDATION, TEST]), ["split"])

@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
 
+from spark_valuation.models.boosting import BoostedTrees
+from spark_valuation.models.importance import permutation_errors
 from spark_valuation.models.tree import DecisionTree
 from spark_valuation.operators.datasets import Datasets
+from spark_valuation.operators.encoding import as_vector
 from spark_valuation.operators.metrics import score_by_price_band
 from spark_valuation.plans import diagnostics
 from tests import brute_force
@@ -35,3 +38,23 @@ def test_price_bands_cover_the_test_month(spark, small_dir, output):
     assert [band.price_band for band in bands] == [1, 2, 3, 4, 5]
     assert sum(band.n_rows for band in bands) == Datasets.load(output.subfolder("training_sets")).size("test")
     assert bands[0].bias > 0 > bands[-1].bias
+
+
+def test_a_columns_features_are_scrambled_together(table):
+    def examples(records):
+        return as_vector(table(records, "a double, b double, c double, close_price double"), ["a", "b", "c"], [])
+
+    train = examples([(a, 1 - a, c, 100 * a + 10 * c) for a in (0, 1) for c in (0, 1)])
+    model = BoostedTrees(learning_rate=1, n_trees=1, leaf_penalty=0).fit(train)
+    errors = permutation_errors(model, examples([(0, 1, 1, 10), (1, 0, 1, 110)]), ["pair", "pair", "constant"])
+    assert sorted(errors.collect()) == [("constant", 0, 0), ("pair", 0, 100)]
+
+
+def test_price_drivers_account_for_every_feature(spark, small_dir, output):
+    rows = diagnostics.rank_price_drivers(spark, small_dir, output.root, learner=BoostedTrees(4, 0.3, 20)).collect()
+    sets = Datasets.load(output.subfolder("training_sets"))
+    assert sum(row.n_features for row in rows) == sets.n_features
+    assert all(map(str.startswith, sets.preprocessing.feature_names, sets.preprocessing.feature_sources))
+    ranked = sorted(rows, key=lambda row: (-row.mae_increase, row.source_column))
+    assert [row.driver_rank for row in ranked] == list(range(1, len(rows) + 1))
+    assert "living_area" in [row.source_column for row in ranked[:5]]

@@ -1,6 +1,6 @@
 """The modelling workflows end to end, with short ensembles; `test_price_models` covers the full ones."""
 
-from dataclasses import dataclass
+import csv
 from functools import partial
 from pathlib import Path
 
@@ -9,26 +9,34 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
+from spark_valuation.models import boosting
 from spark_valuation.models.boosting import BoostedTrees
 from spark_valuation.models.catalog import BOOSTED, FOREST, LINEAR, REGRESSORS, TREE, PriceModel
 from spark_valuation.models.forest import RandomForest
 from spark_valuation.models.tuning import Grid, best_setting
-from spark_valuation.operators.datasets import Datasets
+from spark_valuation.operators.datasets import BASELINE, Datasets
+from spark_valuation.operators.history import clean_history
+from spark_valuation.operators.splits import split_by_time
 from spark_valuation.plans import experiments, training_data, valuation
+from spark_valuation.session import run_together
+from spark_valuation.sources.tables import read_districts, read_listings
 from spark_valuation.storage import OutputFolder
 from tests import brute_force, variants
 from tests.comparing import assert_same_rows, csv_parts, read_csv_folder
 
 SHORT = {**REGRESSORS, FOREST: RandomForest(n_trees=8), BOOSTED: BoostedTrees(n_trees=48)}
 GRID = Grid(max_depths=(2, 4), learning_rates=(0.1,), tree_counts=(10, 40))
+LINEAR_ONLY = {LINEAR: REGRESSORS[LINEAR]}
 
 
-@dataclass
-class Stopping:
-    """A regressor that stands for a run being stopped."""
+def stop(*_):
+    """Stands for a run being stopped."""
+    raise InterruptedError
 
-    def fit(self, rows):
-        raise InterruptedError
+
+def arrays_of(sets: Datasets, split: str) -> tuple[np.ndarray, np.ndarray]:
+    rows = sets.examples(split).collect()
+    return np.array([row.features.toArray() for row in rows]), np.array([row.close_price for row in rows])
 
 
 def modified_at(folder: str) -> dict[Path, int]:
@@ -54,11 +62,19 @@ def test_evaluation_ranks_the_models_and_writes_the_summary(spark, data_dir, out
     assert [list(row.values())[:2] for row in summary] == [[str(i), name] for i, name in enumerate(SHORT)]
 
 
-def test_longer_windows_train_on_more_rows_and_test_on_the_same(spark, small_dir):
-    rows = sorted(experiments.sweep_training_windows(spark, small_dir, windows=(3, 12)).collect())
-    assert rows[0].train_rows < rows[1].train_rows and rows[0].n_features < rows[1].n_features
-    assert rows[0].test_rows == rows[1].test_rows
-    assert [row.mae_rank for row in sorted(rows, key=lambda row: row.mae)] == [1, 2]
+def test_each_window_has_its_own_sets_and_their_least_squares_optimum(spark, small_dir):
+    rows = sorted(experiments.sweep_training_windows(spark, small_dir).collect())
+    assert [row.training_window_months for row in rows] == [3, 6, 9, 12]
+    assert rows[0].train_rows < rows[-1].train_rows and rows[0].n_features < rows[-1].n_features
+    assert rows[0].test_rows == rows[-1].test_rows
+    assert [row.mae_rank for row in sorted(rows, key=lambda row: row.mae)] == [1, 2, 3, 4]
+
+    history = clean_history(read_listings(spark, small_dir)).rows
+    builds = [partial(Datasets.build, split_by_time(history, row.training_window_months), BASELINE) for row in rows]
+    for row, sets in zip(rows, run_together(spark, builds), strict=True):
+        x, y = arrays_of(sets, "train")
+        assert (row.train_rows, row.n_features, row.test_rows) == (*x.shape, sets.size("test"))
+        assert row.train_r2 == pytest.approx(brute_force.metrics(y, brute_force.least_squares(x, y, x))["r2"])
 
 
 def test_a_sweep_takes_mllib_regressors_too(spark, small_dir):
@@ -115,10 +131,15 @@ def test_optional_columns_that_the_history_never_fills_are_left_out(spark, small
     assert not [name for name in features if name.startswith(("flooring", "view_yn", "county_or_parish"))]
 
 
-def test_a_search_resumes_and_its_winner_can_be_refitted(spark, data_dir, tuning):
+def test_a_stopped_search_goes_on_from_its_trees_and_its_winner_is_refitted(spark, data_dir, tuning, monkeypatch):
     output, _ = tuning
-    experiments.tune_boosted_trees(spark, data_dir, output.root, grid=Grid((2,), GRID.learning_rates, GRID.tree_counts))
-    finished = modified_at(output.root)
+    grow, room = boosting._grow, iter(range(2 * 15))
+    monkeypatch.setattr(boosting, "_grow", lambda *given: stop() if next(room, None) is None else grow(*given))
+    with pytest.raises(InterruptedError):
+        experiments.tune_boosted_trees(spark, data_dir, output.root, grid=GRID)
+    assert len(output.finished_paths("search/*/scores_10")) == 2 and not output.has("search/*/scores_40")
+
+    finished, room = modified_at(output.root), iter(range(2 * 30))
     ranked = experiments.tune_boosted_trees(spark, data_dir, output.root, grid=GRID)
     assert finished.items() <= modified_at(output.root).items()
 
@@ -127,24 +148,39 @@ def test_a_search_resumes_and_its_winner_can_be_refitted(spark, data_dir, tuning
     assert rows[0].train_r2 < rows[1].train_r2 and rows[2].train_r2 < rows[3].train_r2
     assert [row.val_rank for row in sorted(rows, key=lambda row: -row.val_r2)] == [1, 2, 3, 4]
 
+    # There is room for one refit, which the second job finds finished.
+    room = iter(range(40))
+    joined = sorted(experiments.tune_then_refit(spark, data_dir, output.root, grid=GRID).collect())
     (refit,) = experiments.refit_best_on_holdout(spark, data_dir, output.root, **best_setting(ranked)).collect()
     sets = Datasets.load(output.subfolder("tuning_sets"))
     assert refit[:5] == (4, 0.1, 40, sets.size("train", "validation"), sets.size("test"))
     assert refit.test_r2 > 0.5
     saved = PriceModel.load(output.subfolder("refit/depth_4_rate_0.1_trees_40/boosted_trees"))
     assert saved.preprocessing == sets.preprocessing
+    assert [row[:5] for row in joined] == [(*row[:3], row.val_r2, row.val_rank) for row in rows]
+    assert [row[5:] for row in joined] == [(None,) * 8] * 3 + [pytest.approx(refit[3:])]
+    assert [len(read_csv_folder(output.path(name))) for name in ("ranked_settings", "holdout_metrics")] == [4, 1]
 
 
-def test_training_from_files_goes_on_after_a_stop(spark, data_dir, output):
-    paths = valuation.lay_out_exports(data_dir, output), valuation.lay_out_boundaries(data_dir, output)
-    train = partial(valuation.train_price_models, spark, *paths)
-    with pytest.raises(InterruptedError):
-        train(output.location("stopped"), regressors={**SHORT, BOOSTED: Stopping()})
+def test_work_stored_for_other_tables_is_refused(spark, small_dir, tuning):
+    with pytest.raises(ValueError, match="other listings"):
+        experiments.refit_best_on_holdout(spark, small_dir, tuning[0].root)
+
+
+def test_training_from_files_goes_on_after_a_stop(spark, data_dir, output, monkeypatch):
+    train = partial(valuation.price_models_from_files, spark, data_dir, regressors=SHORT)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(BoostedTrees, "fit", stop)
+        train(output.location("stopped"))
     finished = modified_at(output.location("stopped"))
-    only_the_rest = {**dict.fromkeys(SHORT, Stopping()), BOOSTED: SHORT[BOOSTED]}
-    resumed = train(output.location("stopped"), regressors=only_the_rest)
+    with monkeypatch.context() as patched:
+        for name in (LINEAR, TREE, FOREST):
+            patched.setattr(type(SHORT[name]), "fit", stop)
+        resumed = train(output.location("stopped"))
     assert finished.items() <= modified_at(output.location("stopped")).items()
-    assert_same_rows(resumed, train(output.location("unbroken"), regressors=SHORT))
+    assert_same_rows(resumed, train(output.location("unbroken")))
+    with pytest.raises(ValueError, match="other settings"):
+        train(output.location("stopped"), regressors={FOREST: RandomForest(n_trees=9)})
 
     features = PriceModel.load(output.subfolder("stopped/models/random_forest")).preprocessing.feature_names
     assert not [name for name in features if "price" in name or "days_on_market" in name]
@@ -156,6 +192,26 @@ def test_training_from_files_names_absent_columns(spark, small_dir, output, tmp_
         valuation.train_price_models(spark, str(tmp_path), valuation.lay_out_boundaries(small_dir, output), output.root)
 
 
+def test_a_cleaned_csv_gives_the_tables_training_sets_in_any_column_order(spark, small_dir, output, tmp_path):
+    regressors = {"MLlib": GBTRegressor(labelCol="close_price", maxIter=1, maxDepth=2)}
+    (found,) = valuation.train_from_cleaned_csv(spark, small_dir, output.location("a"), regressors=regressors).collect()
+    records = read_csv_folder(output.path("a/files/clean_history"))
+    assert (found.csv_rows, found.model_table_rows) == (len(records), output.read("a/model_table").count())
+
+    single = tmp_path / "any name.csv"
+    with single.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([list(records[0])[::-1], *(list(row.values())[::-1] for row in records)])
+    districts = read_districts(spark, small_dir)
+    valuation.train_on_cleaned_sales(str(single), districts, output.location("b"), regressors=LINEAR_ONLY)
+    expected = training_data.prepare_training_sets(small_dir, output).rows.drop("features")
+    for folder in ("a", "b"):
+        assert_same_rows(output.read(f"{folder}/training_sets/rows").drop("features"), expected)
+
+    single.write_text("close_date,longitude\n2026-01-01,1\n")
+    with pytest.raises(ValueError, match="close_price.*parking_total, latitude"):
+        valuation.train_on_cleaned_sales(str(single), districts, output.location("c"))
+
+
 def test_new_homes_are_valued_without_their_prices_or_days_on_market(spark, data_dir, output, tmp_path):
     valued = valuation.score_new_month(spark, data_dir, output.root).toArrow()
     sold = valued.to_pandas().query("close_price > 0")
