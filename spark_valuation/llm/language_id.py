@@ -38,8 +38,9 @@ class LanguageModel:
     def predict(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of `lang_pred`, its `score` and its cross entropy `bits_per_byte`, from the whole text.
 
-        The score is the winner's share of 2^-bits among all languages, and ties go to the first. A null
-        text, one without a letter, and any text if no language is known, get `und` and the score 0.
+        The score is the winner's share of e^-z among all languages, z being the bits that one needs more,
+        in units of the square root of the winner's. Ties go to the first language. A null text, one
+        without a letter, and any text if no language is known, get `und` and the score 0.
         """
         shared = spark.sparkContext.broadcast(self.automata)
 
@@ -108,6 +109,6 @@ def _identify(texts: pa.Array, automata: dict[str, tuple[int, np.ndarray]]) -> p
         bits = np.array([stretches.count_phrases(moves) * np.log2(n + 256) for n, moves in automata.values()])
         fewest = bits.min(axis=0)
         winners[lettered], entropies[lettered] = bits.argmin(axis=0), fewest / np.diff(bounds)
-        scores[lettered] = 1 / np.exp2(fewest - bits).sum(axis=0)
+        scores[lettered] = 1 / np.exp((fewest - bits) / np.sqrt(fewest)).sum(axis=0)
     columns = [pa.array([*automata, UNDETERMINED]).take(winners), scores, pa.array(entropies, from_pandas=True)]
     return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
