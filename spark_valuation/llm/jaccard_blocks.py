@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from spark_valuation.llm import arrays
 from spark_valuation.llm.shingles import shingle_sets
+from spark_valuation.storage import materialize
 
 _PART_ENTRIES = 1 << 21
 # A column is reported as hot if it has this many entries in a slice of a few megabytes of text.
@@ -77,7 +78,12 @@ def _hot_columns(survey: DataFrame) -> Broadcast:
     """The sorted keys of the hot columns, with a frequency and a leader for each."""
     reports = survey.select("doc_id", F.inline("hot"))
     totals = reports.groupBy("key").agg(F.sum("n").alias("n"), F.min("doc_id").alias("leader"))
-    keys, counts, leaders = totals.orderBy(F.desc("n"), "key").limit(_HOT_COLUMNS).toArrow().sort_by("key").columns
+    totals = materialize(totals.withColumn("heat", F.floor(4 * F.log2("n"))))
+    # Whole classes of heat are taken while they fit. A sort with a limit would send all columns to one task.
+    classes = sorted(totals.groupBy("heat").count().collect(), reverse=True)
+    n_fitting = np.searchsorted(np.cumsum([size for _, size in classes]), _HOT_COLUMNS, side="right")
+    hottest = totals.where(F.col("heat").isin([heat for heat, _ in classes[:n_fitting]])).drop("heat")
+    keys, counts, leaders = hottest.toArrow().sort_by("key").columns
     hot = (keys.to_numpy(), _AFTER_ORDINARY + counts.to_numpy(), leaders.to_numpy())
     return survey.sparkSession.sparkContext.broadcast(hot)
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spark_valuation.llm import jaccard_tiles
+from spark_valuation.llm import jaccard_blocks, jaccard_tiles
 from spark_valuation.llm.components import connected_components
 from spark_valuation.llm.jaccard_join import drop_near_copies, jaccard_join
 from tests.llm.samples import ODD_TEXTS, bag, fold, prose, words
@@ -65,9 +65,24 @@ def test_components_and_link_counts_equal_all_pairs(documents, corpus, width, th
     assert bag(joined) == brute_force(corpus, width, Fraction(threshold))
 
 
-def test_a_tight_group_is_counted_without_multiplying_it(documents, monkeypatch):
-    dealt, deal = [], jaccard_tiles._deal_to_tiles
-    monkeypatch.setattr(jaccard_tiles, "_deal_to_tiles", lambda *given: dealt.append(deal(*given)) or dealt[0])
+@pytest.fixture
+def dealt(monkeypatch) -> list:
+    """Receives the rows that a join deals to its tiles."""
+    seen, deal = [], jaccard_tiles._deal_to_tiles
+    monkeypatch.setattr(jaccard_tiles, "_deal_to_tiles", lambda *given: seen.append(deal(*given)) or seen[0])
+    return seen
+
+
+def test_a_large_loose_group_is_split_into_bounded_tiles_however_few_columns_are_hot(documents, dealt, monkeypatch):
+    monkeypatch.setattr(jaccard_blocks, "_HOT_COLUMNS", 30)
+    rng = random.Random(20)
+    base = prose(rng, 80)
+    records = [(doc_id, edited(rng, base, rng.randint(1, 4))) for doc_id in range(600)]
+    assert bag(jaccard_join(documents(records), panel_rows=50)) == brute_force(records)
+    assert max(bag(dealt[0], "block", "low_panel", "high_panel").values()) < 3 * 50
+
+
+def test_a_tight_group_is_counted_without_multiplying_it(documents, dealt):
     base = prose(random.Random(6), 100)
     joined = jaccard_join(documents([(n, f"{base} visitor{n}") for n in range(3000)]), panel_rows=100)
     assert bag(joined, "component_id", "n_links") == {(0, 2999): 3000}
