@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ import corpus_pipeline
 from spark_valuation.llm import jobs, jobs_sql
 from spark_valuation.llm.bpe import read_ranks
 from spark_valuation.llm.word_cache import SPLIT_PATTERN
+from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.sources.tables import read_table
 from spark_valuation.storage import OutputFolder
 from tests.llm.samples import ODD_TEXTS, bag, fold
@@ -82,11 +84,24 @@ def test_held_out_quality_labels_are_predicted(spark, data_dir, sql):
     assert np.mean([kept[doc_id] == quality for doc_id, quality in held_out]) > 0.97
 
 
+def test_all_documents_are_scored_and_planned(spark, small_dir):
+    scores, plan = jobs.score_quality(spark, small_dir), jobs.plan_source_mix(spark, small_dir)
+    assert bag(scores, "doc_id") == bag(plan, "doc_id") == bag(read_table(spark, small_dir, "documents"), "doc_id")
+    assert plan.selectExpr("sum(taken) / sum(size)").first()[0] == pytest.approx(1, abs=0.03)
+
+
 def test_every_reply_becomes_an_example(spark, data_dir, sql):
     expected = sql("SELECT conv_id, length(text) FROM conversations WHERE role = 'assistant'")
     assert bag(jobs.format_conversations(spark, data_dir), "conv_id", "loss_chars") == Counter(expected)
 
 
+def test_jobs_that_store_or_learn_take_empty_tables(spark, small_dir, tmp_path):
+    for name in ("documents", "labels", "pages"):
+        pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    for job in (jobs.shard_token_ids, jobs.archive_pages, jobs.identify_languages, jobs.plan_source_mix):
+        assert job(spark, str(tmp_path)).collect() == []
+
+
 def test_weights_cycle_in_code_point_order_with_null_last(table):
     sources = table([(source,) for source in ("b", None, "é", "B", "a", "b")], "source string")
     assert dict(jobs.cycling_weights(sources).collect()) == {"B": 1, "a": 2, "b": 3, "é": 1, None: 2}
@@ -108,6 +123,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, sql, multiling
     assert decoded == Counter((row.doc_id, row.text) for row in mixed)
 
 
+def test_the_pipeline_gives_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark, small_dir, monkeypatch):
+    expected = bag(corpus_pipeline.run(spark, small_dir), "doc_id", "n_tokens")
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (-1,))
+    assert bag(corpus_pipeline.run(spark, small_dir), "doc_id", "n_tokens") == expected
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_stages_pass_odd_rows_and_clashing_columns_on(spark, small_dir, table, output, texts):
     records = [(doc_id, text, None, None, None) for n, text in enumerate(texts) for doc_id in (n, n, None)]
