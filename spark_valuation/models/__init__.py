@@ -8,6 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# This package holds the library's only Python code that runs in tasks. Sending that code along
-# with the tasks means that nothing has to be installed on the executors.
+# Some of this package's code runs in tasks. Sending it along with them means that nothing has to be
+# installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
