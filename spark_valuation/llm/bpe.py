@@ -95,6 +95,7 @@ class Codec:
 class BytePairEncoding:
     """Column expressions for one vocabulary. They work row by row and shuffle nothing.
 
+    They read no other column, and leave an empty table empty. Of equally ranked pairs, the leftmost merges.
     There are no special tokens. A null or empty text has no ids, and null ids decode to no bytes.
     Texts of any length are encoded whole, and repeated rows each get their result. Which characters
     are letters follows the Unicode version of the installed `regex` package.

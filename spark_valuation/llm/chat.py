@@ -38,7 +38,8 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
 
     Turns are ordered by `turn`, nulls last, and ties by role and text; a repeated row is a further turn.
     A null role or text is empty, and rows without a `conv_id` form one conversation. Nothing is cut, so
-    a conversation must fit a row, and its examples grow with the square of its length.
+    a conversation must fit a row, and its examples grow with the square of its length. Other columns
+    are ignored, and an empty table gives no examples.
     """
     role, text = or_empty("role"), or_empty("text")
     opening = F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"))

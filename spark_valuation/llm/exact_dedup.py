@@ -32,7 +32,8 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", slice_rows: int = SLIC
 
     Texts are equal if all their bytes are, after lower-casing A to Z; null is empty. Of equal texts
     exactly one row is kept, also if rows repeat: that with the smallest or the largest id. A row
-    without an id is kept only if no equal text has one.
+    without an id is kept only if no equal text has one. Texts of any length are compared whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     runs = _sorted_runs(docs.select("doc_id", "text"), keep, slice_rows)
     runs = scratch_table(runs.select("doc_id", "is_first", "keep_id", "group_size", "text_sha256", "to_merge"))

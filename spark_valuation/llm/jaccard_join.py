@@ -45,7 +45,8 @@ def jaccard_join(
 
     Whole texts count, with A to Z lower-cased. A text of fewer words is one shingle; a null text or one
     without words has none and links with nothing. Of rows that share an id, the one with the largest
-    set stands for the document. Rows without an id are left out.
+    set stands for the document. Rows without an id are left out. A similarity exactly at the threshold
+    links. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")

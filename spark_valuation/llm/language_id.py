@@ -40,7 +40,8 @@ class LanguageModel:
 
         The score is the winner's share of e^-z among all languages, z being the bits that one needs more,
         in units of the square root of the winner's. Ties go to the first language. A null text, one
-        without a letter, and any text if no language is known, get `und` and the score 0.
+        without a letter, and any text if no language is known, get `und` and the score 0. No other column
+        is read, so repeated texts get the same answer, and an empty table stays empty.
         """
         shared = spark.sparkContext.broadcast(self.automata)
 

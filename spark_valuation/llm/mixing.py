@@ -33,7 +33,8 @@ class Mixture:
 
     Weights are rows of `source` and `weight`. The null source is one like any other. A source without a
     positive weight is left out, and so is a null or wordless text. Rows that repeat are rounded together
-    and get the same copies; ids may be null. The outcome depends only on the rows and the seed.
+    and get the same copies; ids may be null. The outcome depends only on the rows and the seed. A
+    document of any length is taken whole or not at all. Other columns are ignored, and no rows give no mix.
 
     Attributes:
         scale: the size of the mix, as a multiple of the size of all documents.

@@ -50,6 +50,8 @@ class QualityClassifier:
         `labels` gives `quality`, 1 or 0, for some `doc_id`s. They only train the text model, and null labels
         are ignored. Without examples of both kinds there is no evidence, and every score is 0.5. A null text,
         host or path is empty. Repeated rows and rows without an id are scored and counted like any other.
+        Texts of any length are measured whole, and a score exactly at `min_score` is kept. Other columns are
+        ignored, and an empty table gives no rows.
         """
         return self._score(docs, labels).drop("key")
 

@@ -91,6 +91,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     original text `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`; `base_failed`
     and `kept`; `n_RULE_lines` for each rule, `lost_share` and `clean_text`. A null text is empty, and so
     fails for its length. A value exactly at a limit passes. A text of n words takes O(n log n) steps.
+    Other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     # Generators keep Spark from copying these costly expressions into every filter and column that uses them.

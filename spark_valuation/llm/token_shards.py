@@ -44,7 +44,7 @@ def write_token_shards(
     A null or empty text gives the end id alone. Repeated rows are all written, rows that share an id are
     ordered by a hash of their text, and rows without an id come last. The name of a special token in
     a text is ordinary text. A shard ends with the document that brings it to `shard_tokens`, so even
-    the longest is never divided.
+    the longest is never divided. Other columns are ignored, and an empty table gives no shards.
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, folder)
     encoder = arrays.PerWorker(spark, _load_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -46,6 +46,7 @@ def write_archives(
     a response, and the others are revisits that refer to it and carry no payload. Rows that tie for
     that id are all responses, and a null id is the smallest. Null html is empty, a null url is
     `about:blank`, and other characters than a URI allows are percent-encoded. Payloads are never cut.
+    Other columns are ignored, and an empty table gives no files.
     """
     folder = new_folder(pages.sparkSession, folder)
     rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload"))

@@ -16,6 +16,7 @@ def sha256(parts) -> str:
 
 
 def test_each_reply_is_trained_once_with_everything_before_it(table):
+    # These turns are made up for the test.
     said = [("system", "Be brief."), ("user", "Hé?"), ("assistant", "Yes 👍"), ("user", "And?"), ("assistant", "No.")]
     records = [(1, turn, *each) for turn, each in enumerate([*said, ("user", "Unanswered")])]
     records.append((2, 0, "user", "Alone"))
