@@ -122,28 +122,43 @@ def split_at_random(
 
 
 def _cut_offs(counts: DataFrame, share: Fraction) -> DataFrame:
-    """For each stratum and much repeated row, the first `_draw` of whose `_copies` only some are `_chosen`."""
-    is_repeated = F.col("count") > _FEW_COPIES
-    grouped = counts.withColumn("group", F.when(is_repeated, F.col("_draw")).otherwise(F.col("_stratum")))
-    sizes = _with_count_before(grouped.groupBy("group").agg(F.sum("count").alias("count")), [], "group")
+    """For each stratum and much repeated row, the first `_draw` of whose `_copies` only some are `_chosen`.
+
+    A group's hashes are counted in 4,096 buckets, and only those in the bucket of its cut-off are sorted.
+    """
+    is_repeated, holds_cut = F.col("count") > _FEW_COPIES, "quota BETWEEN before AND before + count - 1"
+    group = F.when(is_repeated, F.col("_draw")).otherwise(F.col("_stratum"))
+    grouped = counts.withColumns({"_is_repeated": is_repeated, "group": group, "bucket": _bucket("_draw")})
+    buckets = _summed(grouped, "group", "bucket")
+    placed = buckets.withColumn("before", _count_before("bucket", "group")).join(_quotas(buckets, share), "group")
+    cut_buckets = materialize(placed.where(holds_cut).selectExpr("group", "bucket", "quota - before AS quota"))
+    return (
+        grouped.join(broadcast_if_small(cut_buckets, cut_buckets.count()), ["group", "bucket"])
+        .withColumn("before", _count_before("_draw", "group"))
+        .where(holds_cut)
+        .selectExpr("_stratum", "_draw", "_is_repeated", "count AS _copies", "quota - before AS _chosen")
+    )
+
+
+def _quotas(counts: DataFrame, share: Fraction) -> DataFrame:
+    """Each group's validation rows. Rounding the running total, instead of each size, makes them add up exactly."""
 
     def due(n_rows: str) -> str:
         return f"(({n_rows}) * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
 
-    # Rounding the running total, instead of each size, makes the quotas add up exactly.
-    quotas = sizes.selectExpr("group", f"{due('before + count')} - {due('before')} AS quota")
-    placed = _with_count_before(grouped, ["group"], "_draw").join(quotas, "group")
-    at_cut = placed.where("quota BETWEEN before AND before + count - 1").withColumn("_is_repeated", is_repeated)
-    return at_cut.selectExpr("_stratum", "_draw", "_is_repeated", "count AS _copies", "quota - before AS _chosen")
+    sizes = _summed(counts, "group").withColumn("bucket", _bucket("group"))
+    offsets = _summed(sizes, "bucket").select("bucket", _count_before("bucket").alias("offset"))
+    placed = sizes.join(offsets, "bucket").withColumn("before", F.col("offset") + _count_before("group", "bucket"))
+    return placed.selectExpr("group", f"{due('before + count')} - {due('before')} AS quota")
+
+
+def _bucket(hashed: str) -> Column:
+    return F.shiftright(hashed, 52)
 
 
-def _with_count_before(counts: DataFrame, keys: list[str], hashed: str) -> DataFrame:
-    """Add `before`: the `count` of the key's rows with smaller hashes. A key's rows are summed in 4,096 buckets."""
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
-    def before(partition: list[str], order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*partition).orderBy(order)) - F.col("count")
 
-    bucketed, bucket = counts.withColumn("bucket", F.shiftright(hashed, 52)), [*keys, "bucket"]
-    totals = bucketed.groupBy(*bucket).agg(F.sum("count").alias("count"))
-    offsets = totals.select(*bucket, before(keys, "bucket").alias("offset"))
-    return bucketed.join(offsets, bucket).withColumn("before", F.col("offset") + before(bucket, hashed))
+def _count_before(order: str, *within: str) -> Column:
+    return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
