@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.operators.duplicates import latest_per_key, standing
 from spark_valuation.operators.shaping import align_columns, union_by_name
-from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, KEY, LABEL
+from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, EXPORT_TYPES, KEY, LABEL
 from spark_valuation.session import run_together
 from spark_valuation.storage import OutputFolder
 
@@ -46,7 +46,8 @@ def merge_listings(output: OutputFolder, delivery: DataFrame) -> DataFrame:
     """
 
     def merge() -> None:
-        ranked = latest_per_key(delivery.where(F.isnotnull(KEY)), KEY, PRECEDENCE)
+        absent = {name: F.lit(None).cast(EXPORT_TYPES[name]) for name in PRECEDENCE if name not in delivery.columns}
+        ranked = latest_per_key(delivery.where(F.isnotnull(KEY)).withColumns(absent), KEY, PRECEDENCE)
         changes = ranked.withColumn("_standing", standing(ranked, PRECEDENCE))
         if versions := output.finished_paths(CURRENT):
             named = broadcast_if_small(delivery.select(KEY), delivery.count(), _BROADCAST_KEYS)

@@ -1,6 +1,7 @@
 import pytest
 
 from spark_valuation import cli
+from spark_valuation.plans.geography import lay_out_boundaries
 
 
 def test_list_says_what_every_job_does(capsys):
@@ -19,3 +20,13 @@ def test_run_prints_and_stores_the_result(small_dir, output, capsys):
 def test_an_unknown_job_is_refused(small_dir):
     with pytest.raises(SystemExit):
         cli.main(["run", "history_and_districts", small_dir])
+
+
+def test_the_training_commands_name_what_is_wrong_with_their_files(small_dir, output, tmp_path):
+    cleaned = tmp_path / "closed_202501.csv"
+    cleaned.write_text("longitude\n1\n")
+    common = ["--boundaries", lay_out_boundaries(small_dir, output), "--output", output.root]
+    with pytest.raises(ValueError, match="close_price"):
+        cli.main(["train", "--cleaned", str(cleaned), *common])
+    with pytest.raises(ValueError, match="no export for 202502"):
+        cli.main(["holdout", "--exports", str(tmp_path), "--history", "202501", "--month", "202502", *common])

@@ -101,3 +101,9 @@ def test_deliveries_for_one_month_keep_all_their_keyless_rows_in_either_order(ta
         for delivery in ordered:
             merge_listings(output.subfolder(name), delivery)
         assert sorted_rows(output.subfolder(name).read(WITHOUT_KEY)) == [cheap, cheap, dear]
+
+
+def test_a_delivery_may_lack_columns_and_replaces_a_row_whole(table, output):
+    merge_listings(output, table([(1, "202501", 900.0, 10.0, None)], LISTINGS))
+    current = merge_listings(output, table([("202502", 1, "x")], "export_month string, listing_key bigint, b string"))
+    assert sorted_rows(current) == [(1, "202502", None, None, None, "x")]
