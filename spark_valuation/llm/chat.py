@@ -35,6 +35,7 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
     mask: `loss_chars` code points from the zero-based `loss_start`, which cover that reply's text alone.
     `is_whole` marks an example that reaches the end of its conversation. With `keep_unanswered`, a
     conversation that does not end on a reply adds such an example with an empty mask, so no turn is lost.
+    `is_spread` marks the examples of a long conversation, which are made by several tasks.
 
     Turns are ordered by `turn`, nulls last, and ties by role and text; a repeated row is a further turn.
     A null role or text is empty, and rows without a `conv_id` form one conversation. Nothing is cut, so
@@ -66,21 +67,27 @@ def expand_replies(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame
     )
     return (
         _deal_out_long(conversations)
-        .select("conv_id", "transcript", F.inline("cuts"))
-        .select("conv_id", "n_turns", "is_whole", F.left("transcript", "end").alias("text"), "loss_start", "loss_chars")
+        .select("conv_id", "transcript", "is_spread", F.inline("cuts"))
+        .withColumn("text", F.left("transcript", "end"))
+        .select("conv_id", "n_turns", "is_whole", "text", "loss_start", "loss_chars", "is_spread")
     )
 
 
 def _deal_out_long(conversations: DataFrame) -> DataFrame:
-    """Spread the examples of long conversations over tasks in bundles, before their texts are made."""
+    """Spread the examples of long conversations over tasks in bundles, before their texts are made.
+
+    A bundle takes the transcript along only as far as its last example reaches.
+    """
     is_long = F.size("cuts") > EXAMPLES_PER_BUNDLE
     bundles = (
         conversations.where(is_long)
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("cuts"), F.lit(EXAMPLES_PER_BUNDLE))))
         .withColumn("cuts", F.slice("cuts", "first", EXAMPLES_PER_BUNDLE))
+        .withColumn("transcript", F.left("transcript", F.array_max("cuts.end")))
         .repartition("conv_id", "first")
+        .withColumn("is_spread", F.lit(True))
     )
-    return conversations.where(~is_long).unionByName(bundles.drop("first"))
+    return conversations.where(~is_long).withColumn("is_spread", F.lit(False)).unionByName(bundles.drop("first"))
 
 
 def _joined_in_order(text: Column) -> Column:
@@ -101,6 +108,11 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     `turns_sha256` covers `ROLE\\nTEXT\\n` of each turn of the whole example, and `loss_sha256` the
     unescaped text under the masks, in order. `formatted_chars` adds up all examples.
     """
+    # Examples that were not spread still lie together by conversation, so taken alone they need no shuffle.
+    return _audit(examples.where("NOT is_spread")).unionByName(_audit(examples.where("is_spread")))
+
+
+def _audit(examples: DataFrame) -> DataFrame:
     read_back = examples.select(
         "conv_id",
         "n_turns",

@@ -56,5 +56,14 @@ def test_odd_conversations_are_read_back_whole(table):
         assert audit[conv_id][1:5] == (len(own), whole, sum(map(len, replies)), sha256(replies))
 
 
+def test_stored_examples_read_back_like_fresh_ones(table, output):
+    sizes = {1: 4, 2: 200}
+    records = [(conv, n, ("user", "assistant")[n % 2], f"turn {n}") for conv in sizes for n in range(sizes[conv])]
+    examples = expand_replies(table(records, TURNS))
+    stored = output.write("examples", examples.repartition(3))
+    assert set(stored.select("conv_id", "is_spread").collect()) == {(1, False), (2, True)}
+    assert sorted(audit_examples(stored).collect()) == sorted(audit_examples(examples).collect())
+
+
 def test_no_turns_give_no_examples(table):
     assert audit_examples(expand_replies(table([], TURNS), keep_unanswered=True)).count() == 0
