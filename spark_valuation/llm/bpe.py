@@ -15,9 +15,10 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from spark_valuation.llm import arrays
 from spark_valuation.llm.perfect_hash import PerfectHash
@@ -56,7 +57,8 @@ class Codec:
     """Encodes and decodes the Arrow arrays of one task."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        # Python's pattern engines follow other Unicode versions than tokenizers do, and so know other letters.
+        self._ranks, self._splitter = ranks, Split(Regex(pattern), "removed", invert=True)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         hashes = arrays.hash_texts(pa.array(list(ranks), pa.binary()))
@@ -70,7 +72,7 @@ class Codec:
         return self._encode(texts.fill_null(""))
 
     def _split_and_merge(self, texts: pa.Array) -> pa.ListArray:
-        matches = [[match[0] for match in self._pattern.finditer(text)] for text in np.asarray(texts)]
+        matches = [[piece for piece, _ in self._splitter.pre_tokenize_str(text)] for text in np.asarray(texts)]
         pieces = pa.array(itertools.chain.from_iterable(matches), pa.binary())
         found = self._id_in_slot[self._hash.slots(arrays.hash_texts(pieces))]
         missed = np.flatnonzero(pc.not_equal(self._tokens.take(found), pieces))
@@ -98,7 +100,7 @@ class BytePairEncoding:
     They read no other column, and leave an empty table empty. Of equally ranked pairs, the leftmost merges.
     There are no special tokens. A null or empty text has no ids, and null ids decode to no bytes.
     Texts of any length are encoded whole, and repeated rows each get their result. Which characters
-    are letters follows the Unicode version of the installed `regex` package.
+    are letters follows the Unicode version of the installed `tokenizers` package, which matches the pattern.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):

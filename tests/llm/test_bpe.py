@@ -45,6 +45,18 @@ def test_cutting_at_words_never_changes_the_ids(codec, expected, texts):
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == [expected(text) for text in texts]
 
 
+def test_letters_and_digits_of_every_unicode_block_are_split_alike(codec, expected):
+    characters = (chr(code) for code in range(0, 0x40000, 7) if not 0xD800 <= code < 0xE000)
+    # The contraction stays whole only after a letter, a digit or white space.
+    texts = [f"{character}'s" for character in characters]
+    assert codec.encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
+
+
+def test_a_very_long_run_of_white_space_loses_no_byte(codec):
+    text = "a" + " " * 300_000 + "b\n\n"
+    assert codec.decode(codec.encode(pa.array([text]))).to_pylist() == [text.encode()]
+
+
 def test_a_full_cache_and_colliding_slots_give_the_same_ids(ranks, expected, monkeypatch):
     monkeypatch.setattr(word_cache, "_CACHED_WORDS", 150)
     monkeypatch.setattr(word_cache, "_SLOTS", 16)
