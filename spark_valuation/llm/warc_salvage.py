@@ -2,7 +2,9 @@
 
 A record is intact if its gzip member, if any, passes its checksum, its header parses, its block has
 the stated length and the closing blank lines, and its block digest matches. After a failed check the
-reader searches on for the next gzip member or version line that starts an intact record.
+reader searches on for the next gzip member or version line that starts an intact record. Where a member
+is cut off before its checksum, as in a half-copied file that was gzipped whole, the records before the
+cut are recovered if they pass the other checks, and the member is reported as a gap all the same.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _CANDIDATE = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _CANDIDATE_BYTES = 11
+_CUT_OFF = "gzip member is cut off"
 _MAX_HEADER_BYTES = 1 << 20
 _WINDOW_BYTES = 4 << 20
 _STEP_BYTES = 8 << 10
@@ -74,11 +77,17 @@ class Salvager:
                 offset = self._next_candidate(damage.end or offset + 1)
                 continue
             if problem:
-                yield Gap(intact_until, offset - intact_until, problem)
+                yield from self._gap(intact_until, offset, problem)
             yield from found
             offset, intact_until, problem = end, end, None
         if problem:
-            yield Gap(intact_until, self._size - intact_until, problem)
+            yield from self._gap(intact_until, self._size, problem)
+
+    def _gap(self, offset: int, end: int, problem: str) -> Iterator[Record | Gap]:
+        if problem == _CUT_OFF:
+            content = zlib.decompressobj(wbits=31).decompress(self._read(offset, end - offset))
+            yield from (each for each in self._inside(content, offset, end) if isinstance(each, Record))
+        yield Gap(offset, end - offset, problem)
 
     def _read(self, offset: int, length: int) -> bytes:
         end = min(offset + length, self._size)
@@ -99,7 +108,7 @@ class Salvager:
         inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), offset
         while not inflater.eof:
             if not (packed := self._read(end, _STEP_BYTES)):
-                raise _Damage("gzip member is cut off")
+                raise _Damage(_CUT_OFF)
             try:
                 content += inflater.decompress(packed)
             except zlib.error:
@@ -107,8 +116,11 @@ class Salvager:
             if len(content) > self._max_record_bytes:
                 raise _Damage("gzip member is too large")
             end += len(packed) - len(inflater.unused_data)
+        return self._inside(content, offset, end), end
+
+    def _inside(self, content: bytes, offset: int, end: int) -> Iterator[Record | Gap]:
         inside = Salvager(pa.BufferReader(content), self._max_record_bytes, in_member=True)
-        return (each._replace(offset=offset, length=end - offset) for each in inside), end
+        return (each._replace(offset=offset, length=end - offset) for each in inside)
 
     def _record(self, offset: int) -> tuple[list[Record], int]:
         header = self._header(offset)

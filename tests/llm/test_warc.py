@@ -115,6 +115,14 @@ def test_records_are_salvaged_within_one_member_too():
     assert salvage(member) == ([b"one", b"two"], [Gap(0, len(member), "no record starts here")])
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_file_gzipped_whole_and_cut_off_gives_each_record_before_the_cut_once(level):
+    blocks = [random.Random(n).randbytes(1000) for n in range(10)]
+    whole = gzip.compress(b"".join(map(record, blocks)), level)
+    recovered, gaps = salvage(whole[: len(whole) * 3 // 4])
+    assert recovered == blocks[:7] and gaps[0].problem == "gzip member is cut off"
+
+
 def test_a_member_that_unpacks_beyond_the_bound_is_reported():
     bomb = gzip.compress(record(bytes(100_000)))
     found = salvage(bomb + gzip.compress(record(b"next")), max_record_bytes=1000)
