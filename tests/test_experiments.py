@@ -1,6 +1,7 @@
 """The modelling workflows end to end, with short ensembles; `test_price_models` covers the full ones."""
 
 import csv
+import itertools
 from functools import partial
 from pathlib import Path
 
@@ -77,6 +78,30 @@ def test_each_window_has_its_own_sets_and_their_least_squares_optimum(spark, sma
         assert row.train_r2 == pytest.approx(brute_force.metrics(y, brute_force.least_squares(x, y, x))["r2"])
 
 
+def test_three_models_are_compared_on_the_same_sets_in_each_window_and_feature_set(spark, small_dir):
+    jobs = (experiments.sweep_windows_and_models, experiments.compare_feature_sets)
+    swept, compared = (rows.collect() for rows in run_together(spark, [partial(job, spark, small_dir) for job in jobs]))
+    assert (len(swept), len(compared)) == (12, 6)
+    assert [row.r2_rank for row in sorted(swept, key=lambda row: (-row.test_r2, row.month_split))] == [*range(1, 13)]
+
+    trials = [[row for row in swept if row.month_split == months] for months in (3, 6, 9, 12)]
+    trials += [[row for row in compared if row.feature_set == name] for name in ("base", "engineered")]
+    for rows in trials:
+        assert sorted(row.model for row in rows) == sorted([LINEAR, TREE, FOREST])
+        assert len({(row.train_rows, row.test_rows, row.n_features) for row in rows}) == 1
+        assert all(0 < row.train_r2 <= 1 and row.mae <= row.rmse for row in rows)
+
+
+def test_the_full_search_ranks_27_settings_and_more_trees_never_fit_worse(spark, small_dir):
+    rows = {row[:3]: row for row in experiments.tune_boosted_trees(spark, small_dir).collect()}
+    depths, rates, tree_counts = (4, 6, 8), (0.01, 0.05, 0.1), (300, 500, 700)
+    assert sorted(rows) == list(itertools.product(depths, rates, tree_counts))
+    assert [row.val_rank for row in sorted(rows.values(), key=lambda row: (-row.val_r2, row[:3]))] == [*range(1, 28)]
+    for depth, rate in itertools.product(depths, rates):
+        fits = [rows[depth, rate, n_trees].train_r2 for n_trees in tree_counts]
+        assert fits == sorted(fits)
+
+
 def test_a_sweep_takes_mllib_regressors_too(spark, small_dir):
     regressors = {LINEAR: REGRESSORS[LINEAR], "MLlib": GBTRegressor(labelCol="close_price", maxIter=2, maxDepth=2)}
     rows = experiments.sweep_windows_and_models(spark, small_dir, windows=(6,), regressors=regressors).collect()
