@@ -27,12 +27,6 @@ def write_csv(output: OutputFolder, name: str, rows: DataFrame) -> str:
     return path
 
 
-def publish_csv(output: OutputFolder, name: str, rows: DataFrame) -> str:
-    """Like `write_csv`, for another program that reads a fixed folder: its content is replaced, without versions."""
-    rows.write.mode("overwrite").options(**_WRITING).csv(output.location(name))
-    return output.location(name)
-
-
 def write_report(output: OutputFolder, name: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> str:
     """Write a short table for people to read as a single CSV file, and return the path of its folder."""
     single = rows.repartition(1)

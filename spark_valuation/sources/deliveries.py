@@ -5,43 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.operators.duplicates import latest_per_key, standing
 from spark_valuation.operators.shaping import align_columns, union_by_name
 from spark_valuation.schema import CLOSE_DATE, EXPORT_MONTH, EXPORT_TYPES, KEY, LABEL
 from spark_valuation.session import run_together
-from spark_valuation.storage import OutputFolder
+from spark_valuation.sources.buckets import BucketedTable
+from spark_valuation.storage import OutputFolder, matching_paths
 
 CURRENT, WITHOUT_KEY = "current_listings", "listings_without_key"
 # Among the rows of one listing, the greatest in these columns is the current one.
 PRECEDENCE = (EXPORT_MONTH, LABEL, "living_area", CLOSE_DATE)
-# A key takes eight bytes.
-_BROADCAST_KEYS = 5_000_000
 
 
 def store_months(table: OutputFolder, delivery: DataFrame) -> None:
     """Put the delivery in place of the export months that it holds; other months are not touched.
 
-    Each delivery also leaves an empty file with its columns. Reading merges those few schemas
-    instead of opening every data file.
+    It becomes a new version of `months`, so all of its months take effect at once and no file is removed.
+    It also leaves an empty file with its columns. Reading merges those few schemas instead of opening every data file.
     """
     delivery.limit(0).write.mode("append").parquet(table.location("columns"))
-    writer = delivery.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(EXPORT_MONTH).parquet(table.location("months"))
+    delivery.write.partitionBy(EXPORT_MONTH).parquet(table.next_path("months"))
 
 
 def read_months(table: OutputFolder) -> DataFrame:
-    """All stored months, with every column that any delivery had."""
-    schema = table.spark.read.option("mergeSchema", True).parquet(table.location("columns")).schema
-    return table.spark.read.schema(schema).parquet(table.location("months"))
+    """Every month from the last delivery that held it, with every column that any delivery had."""
+    spark = table.spark
+    empty = spark.read.option("mergeSchema", True).parquet(table.location("columns"))
+    parts, taken = [empty.limit(0)], set()
+    for version in reversed(table.finished_paths("months")):
+        held = {path.rpartition("/")[2] for path in matching_paths(spark, f"{version}/{EXPORT_MONTH}=*")}
+        if folders := [f"{version}/{month}" for month in sorted(held - taken)]:
+            parts.append(spark.read.schema(empty.schema).option("basePath", version).parquet(*folders))
+        taken |= held
+    return union_by_name(parts)
 
 
 def merge_listings(output: OutputFolder, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into `current_listings`, and its rows without a key into `listings_without_key`.
 
     Each version of `current_listings` holds only the rows that one delivery inserted or updated;
-    `read_current` puts them together. A merge reads just the key and standing of the stored rows,
-    and shuffles only those that the delivery names, as long as its keys can be broadcast.
+    `read_current` puts them together. They are stored in buckets of the key, so a merge shuffles only
+    the delivery, however large, and reads just the key and standing of the stored rows.
     A row without a key is kept as often as any one delivery held it.
     """
 
@@ -49,13 +53,12 @@ def merge_listings(output: OutputFolder, delivery: DataFrame) -> DataFrame:
         absent = {name: F.lit(None).cast(EXPORT_TYPES[name]) for name in PRECEDENCE if name not in delivery.columns}
         ranked = latest_per_key(delivery.where(F.isnotnull(KEY)).withColumns(absent), KEY, PRECEDENCE)
         changes = ranked.withColumn("_standing", standing(ranked, PRECEDENCE))
-        if versions := output.finished_paths(CURRENT):
-            named = broadcast_if_small(delivery.select(KEY), delivery.count(), _BROADCAST_KEYS)
-            stored = output.spark.read.parquet(*versions).join(named, KEY, "semi")
-            rivals = stored.groupBy(KEY).agg(F.max("_standing").alias("_rival"))
-            changes = changes.join(rivals, KEY, "left").where("_rival IS NULL OR _standing > _rival")
-        is_update = F.isnotnull("_rival") if versions else F.lit(False)
-        output.write(CURRENT, changes.withColumn("_is_update", is_update).drop("_rival"))
+        table, is_update = BucketedTable(output, CURRENT, KEY), F.lit(False)
+        if output.has(CURRENT):
+            rivals = table.matching(delivery).groupBy(KEY).agg(F.max("_standing").alias("_rival"))
+            compared = table.align(changes).join(rivals.hint("merge"), KEY, "left")
+            changes, is_update = compared.where("_rival IS NULL OR _standing > _rival"), F.isnotnull("_rival")
+        table.append(changes.withColumn("_is_update", is_update).drop("_rival"))
 
     def set_aside() -> None:
         keyless = delivery.where(F.isnull(KEY))
@@ -70,8 +73,7 @@ def merge_listings(output: OutputFolder, delivery: DataFrame) -> DataFrame:
 
 def read_current(output: OutputFolder) -> DataFrame:
     """The current row of every listing: all stored rows but those that a later update has beaten."""
-    stored = union_by_name(map(output.spark.read.parquet, output.finished_paths(CURRENT)))
-    updates = stored.where("_is_update")
-    best = broadcast_if_small(updates.groupBy(KEY).agg(F.max("_standing").alias("_best")), updates.count())
-    current = stored.join(best, KEY, "left").where("_best IS NULL OR _standing = _best")
+    stored = BucketedTable(output, CURRENT, KEY).read()
+    best = stored.where("_is_update").groupBy(KEY).agg(F.max("_standing").alias("_best"))
+    current = stored.join(best.hint("merge"), KEY, "left").where("_best IS NULL OR _standing = _best")
     return current.drop("_standing", "_is_update", "_best")

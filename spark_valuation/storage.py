@@ -113,9 +113,9 @@ class OutputFolder:
         return OutputFolder(self.spark, self.location(name))
 
     def finished_paths(self, name: str) -> list[str]:
-        """The folders of all finished versions of a table, or of all tables that a pattern matches."""
+        """The folders of all finished versions of a table, or of all tables that a pattern matches, oldest first."""
         markers = matching_paths(self.spark, f"{self.location(name)}/version_*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_version)
 
     def has(self, name: str) -> bool:
         return bool(self.finished_paths(name))
@@ -123,7 +123,7 @@ class OutputFolder:
     def path(self, name: str) -> str:
         """The folder that holds the table now."""
         if finished := self.finished_paths(name):
-            return max(finished, key=_version)
+            return finished[-1]
         raise FileNotFoundError(f"{self.location(name)} has no finished version")
 
     def next_path(self, name: str) -> str:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from spark_valuation.functions.columns import fingerprint
-from spark_valuation.operators.bounded import broadcast_if_small
-from spark_valuation.storage import OutputFolder, materialize
+from spark_valuation.operators.bounded import small_table
+from spark_valuation.sources.buckets import BucketedTable
+from spark_valuation.storage import OutputFolder
 
 
 def append_rows(rows: DataFrame, output: OutputFolder, name: str, *partition_by: str) -> DataFrame:
@@ -32,26 +33,25 @@ def append_first_appearances(rows: DataFrame, output: OutputFolder, name: str) -
 
     A streaming `dropDuplicates` would keep every row ever seen in the state store, and would send
     all copies of a row to one task. Here copies are combined before the shuffle, and the table is
-    its own state: a batch reads just the fingerprint column of the batches before it, and does not
-    shuffle it if its own fingerprints can be broadcast. A batch that is replayed after it was stored
-    finds all of its rows there, and adds none.
+    its own state. It is stored in buckets of the rows' fingerprint, so a batch reads just that column
+    of the batches before it and shuffles only its own rows. A batch that is replayed after it was
+    stored finds all of its rows there, and adds none.
     """
-    identity = fingerprint(rows.columns)
-    schema = rows.withColumn("fingerprint", identity).schema
+    table = BucketedTable(output, name, "fingerprint")
+    # Stored fields are nullable. A key of any other type would be cast in the join, and shuffled again for it.
+    identity = fingerprint(rows.columns).cast("struct<high: long, low: long>")
 
-    def stored(spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schema).parquet(*output.finished_paths(f"{name}/batch_*"))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, _batch_id: int) -> None:
         arrived = batch.withColumn("fingerprint", identity)
-        own = materialize(arrived.select("fingerprint").distinct())
-        size = own.count()
-        seen = stored(batch.sparkSession).join(broadcast_if_small(own, size), "fingerprint", "semi")
-        fresh = arrived.join(broadcast_if_small(seen.select("fingerprint"), size), "fingerprint", "anti")
-        output.write(f"{name}/batch_{batch_id}", fresh.distinct())
+        fresh = table.align(arrived.dropDuplicates(["fingerprint"]))
+        if output.has(name):
+            seen = table.matching(arrived).selectExpr("fingerprint", "true AS _seen")
+            # Spark would run an anti join first, before the copies of a row are combined.
+            fresh = fresh.join(seen.hint("merge"), "fingerprint", "left").where("_seen IS NULL").drop("_seen")
+        table.append(fresh)
 
     _drain(rows.writeStream.foreachBatch(append), output, name)
-    return stored(output.spark).drop("fingerprint")
+    return table.read().drop("fingerprint") if output.has(name) else small_table(output.spark, [], rows.schema.toDDL())
 
 
 def _drain(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spark_valuation.functions import cells
 from spark_valuation.plans.ingestion import store_sales, write_sample_extract
 from spark_valuation.sources import boundaries
-from spark_valuation.sources.csv_files import publish_csv, read_csv, write_csv
+from spark_valuation.sources.csv_files import read_csv, write_csv
 from spark_valuation.sources.exports import read_exports, write_export_files
 from spark_valuation.sources.records import Headers
 from tests.comparing import assert_same_rows, csv_parts, read_csv_folder
@@ -59,9 +59,11 @@ def test_csv_comes_back_unchanged(spark, table, output):
 
 
 def test_rewriting_a_csv_folder_leaves_its_neighbours_alone(table, output):
-    publish_csv(output, "rows", table([(1,), (2,)], "x int"))
+    earlier = write_csv(output, "rows", table([(1,), (2,)], "x int"))
     Path(output.root, "notes.txt").write_text("kept")
-    assert read_csv_folder(publish_csv(output, "rows", table([(3,)], "x int"))) == [{"x": "3"}]
+    write_csv(output, "rows", table([(3,)], "x int"))
+    assert read_csv_folder(output.path("rows")) == [{"x": "3"}]
+    assert len(read_csv_folder(earlier)) == 2
     assert Path(output.root, "notes.txt").read_text() == "kept"
 
 

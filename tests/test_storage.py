@@ -62,7 +62,7 @@ def test_a_delivered_month_replaces_only_itself(table, output):
     history = table([("202501", 1), ("202501", 1), ("202502", 2)], "export_month string, a int")
     delivery = table([("x", "202502")], "b string, export_month string")
     store_months(output, history)
-    untouched = sorted(Path(output.location("months/export_month=202501")).iterdir())
+    untouched = sorted(Path(output.location("months")).glob("*/export_month=202501/*"))
     with pytest.raises(Exception, match="stopped on purpose"):
         store_months(output, failing(delivery))
     assert read_months(output).count() == 3
@@ -70,7 +70,7 @@ def test_a_delivered_month_replaces_only_itself(table, output):
         store_months(output, delivery)
         stored = read_months(output).select("export_month", "a", "b")
         assert sorted_rows(stored) == [("202501", 1, None), ("202501", 1, None), ("202502", None, "x")]
-    assert sorted(Path(output.location("months/export_month=202501")).iterdir()) == untouched
+    assert untouched and sorted(Path(output.location("months")).glob("*/export_month=202501/*")) == untouched
 
 
 def test_merging_does_not_depend_on_order_repeats_or_stops(table, output):
@@ -90,7 +90,7 @@ def test_merging_does_not_depend_on_order_repeats_or_stops(table, output):
     for delivery in (newer, older, older):
         merge_listings(backwards, delivery)
     assert_same_rows(read_current(backwards), current)
-    assert [forwards.read(CURRENT).count(), backwards.read(CURRENT).count()] == [2, 0]
+    assert [folder.read(CURRENT, LISTINGS).count() for folder in (forwards, backwards)] == [2, 0]
     assert backwards.read(WITHOUT_KEY).count() == 1
 
 
