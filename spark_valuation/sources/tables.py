@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from spark_valuation.operators.shaping import nan_to_null, stack
-from spark_valuation.storage import files_digest
+from spark_valuation.storage import files_digest, stored_bytes
+
+# Spark makes no split smaller than twice this, so a table with fewer bytes for each core leaves half of them idle.
+_BYTES_PER_CORE = 2 << 20
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, where: Column | No
     return nan_to_null(stored) if where is None else nan_to_null(stored.where(where)).where(where)
 
 
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for costly work on each row. A few small files are dealt to all cores; any more are not shuffled."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    has_few_files = 2 * len(rows.inputFiles()) <= cores
+    is_small = has_few_files and stored_bytes(spark, f"{data_dir}/{name}.parquet") <= cores * _BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
 def table_digests(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
     """For each table, a text that changes whenever its files do."""
     return {name: files_digest(spark, f"{data_dir}/{name}.parquet") for name in names}

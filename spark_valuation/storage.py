@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame, *amounts: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """The materialized rows, their number, and the sum of each whole or boolean amount, all from one pass."""
+    observation = Observation()
+    totals = [F.count("*"), *[F.sum(amount.cast("long")) for amount in amounts]]
+    stored = materialize(rows.observe(observation, *[total.alias(f"n{at}") for at, total in enumerate(totals)]))
+    return stored, *[total or 0 for total in observation.get.values()]
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet, so that later passes read only the columns they need.
 
@@ -67,6 +75,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a file, or of the first data file found under a folder."""
     file_system, location = _locate(spark, path)
@@ -115,7 +129,7 @@ class OutputFolder:
     def finished_paths(self, name: str) -> list[str]:
         """The folders of all finished versions of a table, or of all tables that a pattern matches, oldest first."""
         markers = matching_paths(self.spark, f"{self.location(name)}/version_*/_SUCCESS")
-        return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=_version)
+        return sorted((marker.removesuffix("/_SUCCESS") for marker in markers), key=version_of)
 
     def has(self, name: str) -> bool:
         return bool(self.finished_paths(name))
@@ -129,7 +143,7 @@ class OutputFolder:
     def next_path(self, name: str) -> str:
         """The folder to write the table's next version to."""
         begun = matching_paths(self.spark, f"{self.location(name)}/version_*")
-        return f"{self.location(name)}/version_{max(map(_version, begun), default=0) + 1}"
+        return f"{self.location(name)}/version_{max(map(version_of, begun), default=0) + 1}"
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -169,5 +183,6 @@ class OutputFolder:
         return json.loads(first_line(self.spark, self.path(name)))
 
 
-def _version(path: str) -> int:
+def version_of(path: str) -> int:
+    """The number that a folder's name ends in."""
     return int(path.rpartition("_")[2])

@@ -13,8 +13,9 @@ from spark_valuation.sources.deliveries import (
     read_months,
     store_months,
 )
-from spark_valuation.storage import scratch_table, shared_folder
-from tests.comparing import assert_same_rows, sorted_rows
+from spark_valuation.sources.tables import read_on_all_cores
+from spark_valuation.storage import materialize_counted, scratch_table, shared_folder
+from tests.comparing import assert_same_rows, physical_plan, sorted_rows
 
 LISTINGS = "listing_key bigint, export_month string, close_price double, living_area double, close_date date"
 
@@ -107,3 +108,21 @@ def test_a_delivery_may_lack_columns_and_replaces_a_row_whole(table, output):
     merge_listings(output, table([(1, "202501", 900.0, 10.0, None)], LISTINGS))
     current = merge_listings(output, table([("202502", 1, "x")], "export_month string, listing_key bigint, b string"))
     assert sorted_rows(current) == [(1, "202502", None, None, None, "x")]
+
+
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_rows_are_counted_while_they_are_materialized(spark, n_rows):
+    rows = spark.range(200).distinct().join(spark.range(200).where(F.col("id") < n_rows), "id")
+    stored, *totals = materialize_counted(rows, F.col("id"), F.col("id") % 2 == 0)
+    assert totals == [n_rows, sum(range(n_rows)), n_rows // 2]
+    assert sorted_rows(stored) == [(n,) for n in range(n_rows)]
+    assert materialize_counted(rows.limit(0))[1] == 0
+
+
+@pytest.mark.parametrize("is_split", [False, True])
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(spark, tmp_path, is_split):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000, numPartitions=cores if is_split else 1).write.parquet(str(tmp_path / "numbers.parquet"))
+    rows = read_on_all_cores(spark, str(tmp_path), "numbers")
+    assert ("Exchange" in physical_plan(rows)) == (cores > 1 and not is_split)
+    assert rows.count() == 1000
