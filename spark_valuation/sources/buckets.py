@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from spark_valuation.functions.columns import quoted
 from spark_valuation.operators.bounded import broadcast_if_small
-from spark_valuation.storage import OutputFolder, materialize, qualified
+from spark_valuation.storage import OutputFolder, materialize_counted, qualified, version_of
 
 
 class BucketedTable:
@@ -20,6 +20,7 @@ class BucketedTable:
 
     The first delivery fixes the number of buckets at `spark.sql.shuffle.partitions`. Later ones may add or
     lack columns. Both are recorded in `name/layout`, so the folder is all that another session needs.
+    Every delivery adds a file to each bucket, until `compact` puts one in place of them all.
     """
 
     def __init__(self, output: OutputFolder, name: str, key: str):
@@ -38,30 +39,55 @@ class BucketedTable:
             self._schema = StructType([*self._schema, *added])
             layout = {"n_buckets": self._n_buckets, "schema": self._schema.jsonValue()}
             self._output.write_settings(self._layout, layout)
+        self._write(self._name, rows)
+
+    def compact(self, still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the versions up to the last, N, as `name/through_N`, which readers then take in their place.
+
+        A write that stops changes nothing, and versions added meanwhile stay part of the table. The replaced
+        files are left for readers that have begun. Their owner may then remove all versions before the last.
+        """
+        last = self._last_version()
+        self._write(f"{self._name}/through_{last}", still_needed(self._read_through(last)))
+
+    def read(self) -> DataFrame:
+        """The rows stored so far, as a scan that Spark knows to be partitioned by the key."""
+        return self._read_through(self._last_version())
+
+    def matching(self, delivery: DataFrame) -> DataFrame:
+        """The stored rows whose key is in the delivery. Few keys are broadcast, and many go to their buckets."""
+        keys, n_keys = materialize_counted(delivery.select(self._key).distinct())
+        return self.read().join(broadcast_if_small(self.align(keys), n_keys), self._key, "semi")
+
+    def _last_version(self) -> int:
+        return version_of(self._output.path(self._name))
+
+    def _write(self, folder: str, rows: DataFrame) -> None:
         typed = rows.select([F.col(quoted(name)).cast(self._schema[name].dataType) for name in rows.columns])
-        path = qualified(rows.sparkSession, self._output.next_path(self._name))
+        path = qualified(rows.sparkSession, self._output.next_path(folder))
         with _catalog_entry(rows.sparkSession) as entry:
             writer = self.align(typed).write.bucketBy(self._n_buckets, self._key)
             writer.saveAsTable(entry, format="parquet", path=path)
 
-    def read(self) -> DataFrame:
-        """The rows stored so far, as a scan that Spark knows to be partitioned by the key."""
-        spark = self._output.spark
-        versions = ",".join(path.rpartition("/")[2] for path in self._output.finished_paths(self._name))
-        if not versions:
-            raise FileNotFoundError(f"{self._output.location(self._name)} has no finished version")
+    def _read_through(self, last: int) -> DataFrame:
+        spark, folders = self._output.spark, ",".join(self._folders_through(last))
         with _catalog_entry(spark) as entry:
             spark.sql(
                 f"CREATE TABLE {entry} ({self._schema.toDDL()}) USING parquet "
                 f"CLUSTERED BY ({quoted(self._key)}) INTO {self._n_buckets} BUCKETS LOCATION :folders",
-                {"folders": f"{qualified(spark, self._output.location(self._name))}/{{{versions}}}"},
+                {"folders": f"{qualified(spark, self._output.location(self._name))}/{{{folders}}}"},
             )
             return spark.table(entry)
 
-    def matching(self, delivery: DataFrame) -> DataFrame:
-        """The stored rows whose key is in the delivery. Few keys are broadcast, and many go to their buckets."""
-        keys = materialize(delivery.select(self._key).distinct())
-        return self.read().join(broadcast_if_small(self.align(keys), keys.count()), self._key, "semi")
+    def _folders_through(self, last: int) -> list[str]:
+        """The compacted folder that reaches furthest, if any, and the versions after it, relative to the table's."""
+        covered, folders = 0, []
+        for path in self._output.finished_paths(f"{self._name}/through_*"):
+            through, version = path.split("/")[-2:]
+            if covered <= version_of(through) <= last:
+                covered, folders = version_of(through), [f"{through}/{version}"]
+        versions = (path.rpartition("/")[2] for path in self._output.finished_paths(self._name))
+        return folders + [version for version in versions if covered < version_of(version) <= last]
 
 
 @contextmanager

@@ -73,7 +73,15 @@ def merge_listings(output: OutputFolder, delivery: DataFrame) -> DataFrame:
 
 def read_current(output: OutputFolder) -> DataFrame:
     """The current row of every listing: all stored rows but those that a later update has beaten."""
-    stored = BucketedTable(output, CURRENT, KEY).read()
+    return _unbeaten(BucketedTable(output, CURRENT, KEY).read()).drop("_standing", "_is_update")
+
+
+def compact_listings(output: OutputFolder) -> None:
+    """Rewrite `current_listings` as one file per bucket, without the beaten rows, to keep reads and merges short."""
+    BucketedTable(output, CURRENT, KEY).compact(_unbeaten)
+
+
+def _unbeaten(stored: DataFrame) -> DataFrame:
     best = stored.where("_is_update").groupBy(KEY).agg(F.max("_standing").alias("_best"))
     current = stored.join(best.hint("merge"), KEY, "left").where("_best IS NULL OR _standing = _best")
-    return current.drop("_standing", "_is_update", "_best")
+    return current.withColumn("_is_update", F.lit(False)).drop("_best")

@@ -3,11 +3,12 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 
 from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.sources import buckets
 from spark_valuation.sources.buckets import BucketedTable
-from spark_valuation.sources.deliveries import merge_listings
+from spark_valuation.sources.deliveries import compact_listings, merge_listings, read_current
 from spark_valuation.streaming.sinks import append_first_appearances
 from tests.comparing import physical_plan, sorted_rows
 
@@ -64,3 +65,38 @@ def test_the_folder_alone_holds_the_table_with_the_columns_of_every_delivery(spa
     assert sorted_rows(stored.read()) == [(1, "x", None), (2, None, 2.5)]
     assert sorted_rows(stored.matching(table([(1,), (1,), (None,)], "k long"))) == [(1, "x", None)]
     assert not spark.catalog.listTables(pattern="buckets_*")
+
+
+def test_compacted_listings_are_read_from_one_file_per_bucket_and_take_further_deliveries(table, output):
+    def deliver(keys: range, month: str) -> list[tuple]:
+        delivery = table([(key, month) for key in keys], "listing_key bigint, export_month string")
+        return sorted_rows(merge_listings(output, delivery))
+
+    deliver(range(100), "202501")
+    before = deliver(range(50, 150), "202503")
+    compact_listings(output)
+    stored = BucketedTable(output, "current_listings", "listing_key").read()
+    assert sorted_rows(read_current(output)) == before
+    assert (stored.count(), len(stored.inputFiles())) == (150, 8)
+
+    after = deliver(range(25, 75), "202502")
+    assert [row[:2] for row in after] == [(key, f"20250{1 + (key >= 25) + (key >= 50)}") for key in range(150)]
+    assert not moves_stored_rows(physical_plan(read_current(output)))
+
+
+def test_a_compaction_that_stops_repeats_or_meets_a_delivery_loses_no_row(table, output):
+    stored = BucketedTable(output, "rows", "k")
+    stored.append(table([(1,), (1,)], "k long"))
+    with pytest.raises(PySparkException, match="stopped"):
+        stored.compact(lambda rows: rows.selectExpr("if(k = 1, raise_error('stopped'), k) AS k"))
+    assert sorted_rows(stored.read()) == [(1,), (1,)]
+
+    def deliver_meanwhile(rows):
+        stored.append(table([(2,)], "k long"))
+        return rows
+
+    stored.compact()
+    stored.compact(deliver_meanwhile)
+    assert sorted_rows(stored.read()) == [(1,), (1,), (2,)]
+    stored.compact()
+    assert sorted_rows(stored.read()) == [(1,), (1,), (2,)]
