@@ -21,9 +21,8 @@ from spark_valuation.llm.mixing import Mixture
 from spark_valuation.llm.quality_classifier import QualityClassifier
 from spark_valuation.llm.quality_rules import clean_lines
 from spark_valuation.llm.token_shards import write_token_shards
-from spark_valuation.operators.bounded import spread
 from spark_valuation.operators.ordering import number_rows
-from spark_valuation.sources.tables import read_table
+from spark_valuation.sources.tables import read_on_all_cores, read_table
 from spark_valuation.storage import OutputFolder, scratch_table
 
 SHARD_TOKENIZER = "byte_bpe_50k.json"
@@ -34,7 +33,7 @@ CLASSIFIER = QualityClassifier(host="source", path="lang")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return read_on_all_cores(spark, data_dir, "documents")
 
 
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
