@@ -5,8 +5,9 @@
 2. An external sort on the whole normalised text puts equal texts side by side, the one to keep first.
 3. Each text is compared in full with the one before it.
 
-A route with many rows is cut into slices by id, so a text that makes up a third of the corpus is sorted
-by many tasks. The first rows of the slices are then merged, again by their whole content.
+A route with many rows is cut into slices by id and input partition, so a text that makes up a third of the
+corpus is sorted by many tasks, even under a single id. The first rows of the slices are then merged, again
+by their whole content.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ Keep = Literal["smallest", "largest"]
 
 SLICE_ROWS = 500
 _ROUTE_CHARS = 64
+_MERGED_BY = ("doc_id", "slice", "text_sha256", "to_merge")
 _PREFERENCE = {"smallest": (F.asc_nulls_last, F.min), "largest": (F.desc_nulls_last, F.max)}
 
 
@@ -36,11 +38,11 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", slice_rows: int = SLIC
     columns are ignored, and an empty table gives no rows.
     """
     runs = _sorted_runs(docs.select("doc_id", "text"), keep, slice_rows)
-    runs = scratch_table(runs.select("doc_id", "is_first", "keep_id", "group_size", "text_sha256", "to_merge"))
+    runs = scratch_table(runs.select("is_first", "keep_id", "group_size", *_MERGED_BY))
     merged = _merge_slices(runs, keep, F.sum("group_size").alias("merged_size"))
     return merged.select(
         "doc_id",
-        F.coalesce("merged_id", "keep_id").alias("keep_id"),
+        F.coalesce("winner.doc_id", "keep_id").alias("keep_id"),
         F.coalesce("merged_size", "group_size").alias("group_size"),
         (F.col("is_first") & _wins_merge()).alias("kept"),
         "text_sha256",
@@ -49,7 +51,7 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest", slice_rows: int = SLIC
 
 def drop_copies(docs: DataFrame, keep: Keep = "smallest", slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The rows that `find_copies` keeps, with all their columns. They ride along in the one sort."""
-    firsts = _sorted_runs(docs, keep, slice_rows).where("is_first").select("row", "doc_id", "text_sha256", "to_merge")
+    firsts = _sorted_runs(docs, keep, slice_rows).where("is_first").select("row", *_MERGED_BY)
     return _merge_slices(scratch_table(firsts), keep).where(_wins_merge()).select("row.*")
 
 
@@ -69,8 +71,9 @@ def _sorted_runs(docs: DataFrame, keep: Keep, slice_rows: int) -> DataFrame:
     in_order = Window.partitionBy(*place).orderBy("content", preferred_first("doc_id"))
     in_run = Window.partitionBy(*place, "run")
     return (
-        routed.join(as_lookup(crowded), "route", "left")
-        .withColumn("slice", F.pmod(F.xxhash64("doc_id"), "n_slices"))
+        routed.withColumn("salt", F.xxhash64("doc_id", F.spark_partition_id()))
+        .join(as_lookup(crowded), "route", "left")
+        .withColumn("slice", F.pmod("salt", "n_slices"))
         .repartitionByRange(*place)
         .withColumn("content", ascii_lower(text))
         .withColumn("is_first", ~F.col("content").eqNullSafe(F.lag("content").over(in_order)))
@@ -91,12 +94,14 @@ def _sorted_runs(docs: DataFrame, keep: Keep, slice_rows: int) -> DataFrame:
 
 
 def _merge_slices(runs: DataFrame, keep: Keep, *totals: Column) -> DataFrame:
-    """Add `merged_id`, and any totals over the slices, to the rows of texts that were sliced."""
+    """Add the id and slice of the `winner`, and any totals over the slices, to the rows of texts that were sliced."""
     _, best = _PREFERENCE[keep]
     by_content = runs.where("to_merge IS NOT NULL").groupBy("text_sha256", "to_merge")
-    merged = by_content.agg(best("doc_id").alias("merged_id"), *totals).drop("to_merge")
+    entrant = F.struct("doc_id", "slice")
+    winner = F.coalesce(best(F.when(F.isnotnull("doc_id"), entrant)), best(entrant))
+    merged = by_content.agg(winner.alias("winner"), *totals).drop("to_merge")
     return runs.join(as_lookup(merged), "text_sha256", "left")
 
 
 def _wins_merge() -> Column:
-    return F.col("merged_id").isNull() | F.col("merged_id").eqNullSafe(F.col("doc_id"))
+    return F.col("winner.slice").eqNullSafe(F.col("slice"))

@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,9 +117,9 @@ def assign_blocks(docs: DataFrame, survey: DataFrame, rows: DataFrame, width: in
         for batch in arrays.text_slices(batches):
             shingles, bounds = shingle_sets(batch["text"], width)
             keys, doc_ids = _keys(shingles), np.repeat(batch["doc_id"].to_numpy(), np.diff(bounds))
-            # A hot column needs no counting, so its entries are salted with their document.
+            # A hot column needs no counting, so its entries are salted: by id, and by partition, as ids may repeat.
             salted, _ = _among(keys, hot.value[0])
-            shingles[salted] = arrays.scramble(doc_ids[salted])
+            shingles[salted] = arrays.scramble(doc_ids[salted] ^ TaskContext.get().partitionId() << 32)
             yield _packed(shingles.astype(np.uint32) % n_parts, keys=keys, doc_ids=doc_ids)
 
     def to_rows(group: pa.Table) -> pa.Table:

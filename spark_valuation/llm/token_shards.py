@@ -62,7 +62,9 @@ def write_token_shards(
             n_before += len(tokens)
 
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # The partition that a row comes from lets a range end among the repeats of a single row.
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
+    ordered = rows.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
     written = ordered.mapInArrow(write, "file string, part long, start long, n_docs long, n_tokens long, n_bytes long")
     _place_in_stream(materialize(written)).write.parquet(f"{folder}/manifest")
     return TokenShards(spark, folder)

@@ -55,5 +55,13 @@ def test_one_native_range_shuffle_splits_a_large_group(documents):
     assert runs.agg(F.max("group_size")).first()[0] < 200
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_repeats_of_one_row_are_split_and_only_one_is_kept(documents, doc_id):
+    docs = documents([(doc_id, "same")] * 3000).repartition(30)
+    assert exact_dedup._sorted_runs(docs, "smallest", 100).agg(F.max("group_size")).first()[0] < 600
+    found = bag(find_copies(docs, slice_rows=100), "keep_id", "group_size", "kept")
+    assert found == {(doc_id, 3000, True): 1, (doc_id, 3000, False): 2999}
+
+
 def test_an_empty_table_has_no_groups(documents):
     assert find_copies(documents([])).count() == drop_copies(documents([])).count() == 0
