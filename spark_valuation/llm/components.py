@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.operators.bounded import broadcast_if_small
-from spark_valuation.storage import materialize
+from spark_valuation.llm.frames import as_lookup
+from spark_valuation.storage import materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,13 +16,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grandparent, and any other edge to the parents of both ends, until only stars are left. Paths halve in
     every round, and the edges never become more. Hubs are only aggregated and joined, never gathered.
     """
-    edges = edges.selectExpr("node AS a", "other AS b")
+    edges = edges.selectExpr("node AS a", "other AS b", "true AS moved")
     while True:
-        pointing_down = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-        edges = materialize(pointing_down.distinct())
-        parents = materialize(edges.groupBy("node").agg(F.min("other").alias("parent")))
-        lookup = broadcast_if_small(parents, parents.count())
-        ends = edges.join(lookup, "node").join(lookup.toDF("other", "other_parent"), "other", "left")
-        if ends.agg(F.count_if(F.expr("other != parent OR other_parent IS NOT NULL"))).first()[0] == 0:
-            return parents.withColumnRenamed("parent", "component")
-        edges = ends.selectExpr("if(other = parent, node, parent) AS a", "coalesce(other_parent, other) AS b")
+        pointing_down = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other", "moved")
+        distinct = pointing_down.groupBy("node", "other").agg(F.max("moved").alias("moved"))
+        edges, n_edges, n_moved = materialize_counted(distinct, F.col("moved"))
+        if not n_moved:
+            return edges.selectExpr("node", "other AS component")
+        parents = as_lookup(edges.groupBy("node").agg(F.min("other").alias("parent")), n_edges)
+        ends = edges.join(parents, "node").join(parents.toDF("other", "other_parent"), "other", "left")
+        edges = ends.selectExpr(
+            "if(other = parent, node, parent) AS a",
+            "coalesce(other_parent, other) AS b",
+            "other != parent OR other_parent IS NOT NULL AS moved",
+        )

@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_valuation.operators.bounded import broadcast_if_small
-from spark_valuation.storage import materialize
+from spark_valuation.operators.bounded import BROADCAST_ROWS, broadcast_if_small
+from spark_valuation.storage import materialize_counted
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,7 +34,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Store the narrow side of a join and count it: a small one is broadcast, a large one shuffled."""
-    stored = materialize(rows)
-    return broadcast_if_small(stored, stored.count())
+def as_lookup(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Store the narrow side of a join and count it: a small one is broadcast, a large one shuffled.
+
+    Where an earlier count proves that it has `at_most` so few rows, it is broadcast without being stored.
+    """
+    if at_most is None or at_most > BROADCAST_ROWS:
+        rows, at_most = materialize_counted(rows)
+    return broadcast_if_small(rows, at_most)

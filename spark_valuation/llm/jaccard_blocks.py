@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from spark_valuation.llm import arrays
 from spark_valuation.llm.shingles import shingle_sets
-from spark_valuation.storage import materialize
+from spark_valuation.storage import materialize_counted
 
 _PART_ENTRIES = 1 << 21
 # A column is reported as hot if it has this many entries in a slice of a few megabytes of text.
@@ -78,11 +78,13 @@ def _hot_columns(survey: DataFrame) -> Broadcast:
     """The sorted keys of the hot columns, with a frequency and a leader for each."""
     reports = survey.select("doc_id", F.inline("hot"))
     totals = reports.groupBy("key").agg(F.sum("n").alias("n"), F.min("doc_id").alias("leader"))
-    totals = materialize(totals.withColumn("heat", F.floor(4 * F.log2("n"))))
-    # Whole classes of heat are taken while they fit. A sort with a limit would send all columns to one task.
-    classes = sorted(totals.groupBy("heat").count().collect(), reverse=True)
-    n_fitting = np.searchsorted(np.cumsum([size for _, size in classes]), _HOT_COLUMNS, side="right")
-    hottest = totals.where(F.col("heat").isin([heat for heat, _ in classes[:n_fitting]])).drop("heat")
+    hottest, n_reported = materialize_counted(totals)
+    if n_reported > _HOT_COLUMNS:
+        # Whole classes of heat are taken while they fit. A sort with a limit would send all columns to one task.
+        heat = F.floor(4 * F.log2("n"))
+        classes = sorted(hottest.groupBy(heat).count().collect(), reverse=True)
+        n_fitting = np.searchsorted(np.cumsum([size for _, size in classes]), _HOT_COLUMNS, side="right")
+        hottest = hottest.where(heat.isin([level for level, _ in classes[:n_fitting]]))
     keys, counts, leaders = hottest.toArrow().sort_by("key").columns
     hot = (keys.to_numpy(), _AFTER_ORDINARY + counts.to_numpy(), leaders.to_numpy())
     return survey.sparkSession.sparkContext.broadcast(hot)
@@ -108,7 +110,7 @@ def _unpacked(group: pa.Table, *names: str) -> list[np.ndarray]:
 
 
 def assign_blocks(docs: DataFrame, survey: DataFrame, rows: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """`doc_id` and `block` for those documents that `rows` lists with their `size`."""
+    """Each of `rows`, which have a `doc_id` and its set's `size`, once for every `block` that it joins."""
     spark, hot = docs.sparkSession, _hot_columns(survey)
     n_entries = survey.agg(F.sum("size")).first()[0] or 0
     n_parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_entries / _PART_ENTRIES))
@@ -127,7 +129,7 @@ def assign_blocks(docs: DataFrame, survey: DataFrame, rows: DataFrame, width: in
         return pa.table(_packed(tallies["doc_ids"] % _DEALING_PRIME % n_parts, **tallies))
 
     def choose(tallies: pa.Table, sizes: pa.Table) -> pa.Table:
-        return _early_leaders(tallies, sizes.sort_by("doc_id"), threshold)
+        return _early_leaders(tallies, sizes.drop_columns("part").sort_by("doc_id"), threshold)
 
     def by_part(table: DataFrame):
         return table.repartitionById(n_parts, "part").groupBy("part")
@@ -135,8 +137,9 @@ def assign_blocks(docs: DataFrame, survey: DataFrame, rows: DataFrame, width: in
     entries = docs.mapInArrow(to_columns, "part int, keys array<int>, doc_ids array<long>")
     lists = ", ".join(f"{name} array<long>" for name in ("doc_ids", "frequencies", "leaders", "counts"))
     tallies = by_part(entries).applyInArrow(to_rows, f"part int, {lists}")
-    sizes = rows.selectExpr(f"int(pmod(doc_id, {_DEALING_PRIME}) % {n_parts}) AS part", "doc_id", "size")
-    return by_part(tallies).cogroup(by_part(sizes)).applyInArrow(choose, "doc_id long, block long")
+    sizes = rows.selectExpr(f"int(pmod(doc_id, {_DEALING_PRIME}) % {n_parts}) AS part", "*")
+    schema = f"{rows.schema.toNullable().toDDL()}, block long"
+    return by_part(tallies).cogroup(by_part(sizes)).applyInArrow(choose, schema)
 
 
 def _tally_shared_columns(
@@ -168,6 +171,7 @@ def _early_leaders(tallies: pa.Table, sizes: pa.Table, threshold: Fraction) -> p
     listed, rows = listed[order], rows[order]
     before, runs = arrays.bounds_of(counts[listed]), arrays.run_bounds(rows)
     remaining = np.repeat(before[runs[1:]], np.diff(runs)) - before[:-1]
-    early = listed[threshold.denominator * remaining >= threshold.numerator * sizes["size"].to_numpy()[rows]]
-    chosen = pa.table({"doc_id": doc_ids[early], "block": leaders[early]})
-    return chosen.group_by(["doc_id", "block"], use_threads=False).aggregate([])
+    is_early = threshold.denominator * remaining >= threshold.numerator * sizes["size"].to_numpy()[rows]
+    chosen = pa.table({"row": rows[is_early], "block": leaders[listed[is_early]]})
+    chosen = chosen.group_by(["row", "block"], use_threads=False).aggregate([])
+    return sizes.take(chosen["row"]).append_column("block", chosen["block"])

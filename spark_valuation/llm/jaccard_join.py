@@ -29,7 +29,7 @@ from spark_valuation.llm.jaccard_blocks import assign_blocks, set_identities, su
 from spark_valuation.llm.jaccard_tiles import PANEL_ROWS, find_links, panel_share
 from spark_valuation.llm.shingles import shingle_sets
 from spark_valuation.operators.bounded import broadcast_if_small
-from spark_valuation.storage import materialize, scratch_table
+from spark_valuation.storage import materialize, materialize_counted, scratch_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -56,10 +56,12 @@ def jaccard_join(
     by_id = survey.groupBy("doc_id").agg(F.max(F.struct("size", "identity")).alias("set"), F.count("*").alias("n_rows"))
     sets = materialize(by_id.select("doc_id", "n_rows", "set.*"))
     equal_sets = sets.where("size > 0").groupBy("identity", "size")
-    rows = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight")))
+    weighted = equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"))
+    rows, _, n_copied = materialize_counted(weighted, F.col("weight") > 1)
 
-    members = materialize(assign_blocks(texts, survey, rows, width, exact_threshold).join(rows, "doc_id"))
-    links = materialize(find_links(_matrix_rows(texts, members, width, panel_rows), exact_threshold, panel_rows))
+    members, n_members = materialize_counted(assign_blocks(texts, survey, rows, width, exact_threshold))
+    matrix = _matrix_rows(texts, members, n_members, width, panel_rows)
+    links, n_reports = materialize_counted(find_links(matrix, n_members, exact_threshold, panel_rows))
     components = connected_components(links.selectExpr("doc_id AS node", "root AS other"))
     linked_sets = (
         rows.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
@@ -67,7 +69,7 @@ def jaccard_join(
         .selectExpr("identity", "coalesce(component, doc_id) component", "weight - 1 + coalesce(n_links, 0) AS n_links")
         .where("n_links > 0")
     )
-    return sets.join(as_lookup(linked_sets), "identity", "left").select(
+    return sets.join(as_lookup(linked_sets, n_copied + n_reports), "identity", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
@@ -76,12 +78,12 @@ def jaccard_join(
     )
 
 
-def _matrix_rows(texts: DataFrame, members: DataFrame, width: int, panel_rows: int) -> DataFrame:
+def _matrix_rows(texts: DataFrame, members: DataFrame, n_members: int, width: int, panel_rows: int) -> DataFrame:
     """The shingles of the rows that share a block with another. They are made anew rather than kept for all."""
     load = F.sum(panel_share(F.col("size"), panel_rows)).alias("load")
     blocks = members.groupBy("block").agg(load, F.count("*").alias("n_members")).where("n_members > 1")
     wanted = materialize(
-        members.join(as_lookup(blocks), "block")
+        members.join(as_lookup(blocks, n_members), "block")
         .groupBy("doc_id", "identity", "weight")
         .agg(F.collect_list("block").alias("blocks"), F.expr("max(if(load > 1, (load, block), NULL)).block AS crowded"))
     )
@@ -92,7 +94,7 @@ def _matrix_rows(texts: DataFrame, members: DataFrame, width: int, panel_rows: i
             made = batch.drop_columns("text").append_column("shingles", arrays.list_array(shingles.view("i8"), bounds))
             yield made.append_column("found", set_identities(shingles, bounds))
 
-    chosen = texts.join(broadcast_if_small(wanted, members.count()), "doc_id")
+    chosen = texts.join(broadcast_if_small(wanted, n_members), "doc_id")
     schema = f"{chosen.drop('text').schema.toNullable().toDDL()}, shingles array<long>, found binary"
     # An id with several rows has joined them all.
     own = chosen.mapInArrow(shingle, schema).where("found = identity").dropDuplicates(["doc_id"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spark_valuation.llm import arrays
 from spark_valuation.llm.frames import as_lookup
 from spark_valuation.operators.bounded import broadcast_if_small
-from spark_valuation.storage import materialize, scratch_table
+from spark_valuation.storage import materialize_counted
 
 PANEL_ROWS = 1024
 _ROW_ENTRIES = 1024
@@ -33,46 +33,48 @@ def panel_share(size: Column, panel_rows: int) -> Column:
     return F.greatest(size, F.lit(_ROW_ENTRIES)) / (_ROW_ENTRIES * panel_rows)
 
 
-def find_links(rows: DataFrame, threshold: Fraction, panel_rows: int) -> DataFrame:
+def find_links(rows: DataFrame, n_members: int, threshold: Fraction, panel_rows: int) -> DataFrame:
     """Rows of `doc_id`, a `root` that it is connected with, and `n_links` that add up to its partners' weight.
 
     Args:
         rows: `doc_id`, `shingles`, `weight` in documents, its `blocks`, and its most `crowded` block, if any.
+        n_members: all blocks together have no more rows than this.
     """
-    cliques = _find_cliques(rows, threshold)
+    cliques, n_close = materialize_counted(_find_cliques(rows, n_members, threshold))
     totals = cliques.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("weight").alias("total"))
-    inside_cliques = cliques.join(as_lookup(totals), "clique").selectExpr("doc_id", "root", "total - weight AS n_links")
+    with_totals = cliques.join(as_lookup(totals, n_close), "clique")
+    inside_cliques = with_totals.selectExpr("doc_id", "root", "total - weight AS n_links")
 
     def multiply(tile: pa.Table) -> pa.Table:
         return link_tile(tile, threshold)
 
-    marked = rows.join(broadcast_if_small(cliques.select("doc_id", "clique"), cliques.count()), "doc_id", "left")
-    tiles = _deal_to_tiles(marked, panel_rows).groupBy("block", "low_panel", "high_panel")
+    marked = rows.join(broadcast_if_small(cliques.select("doc_id", "clique"), n_close), "doc_id", "left")
+    tiles = _deal_to_tiles(marked, n_members, panel_rows).groupBy("block", "low_panel", "high_panel")
     return tiles.applyInArrow(multiply, "doc_id long, root long, n_links long").unionByName(inside_cliques)
 
 
-def _find_cliques(rows: DataFrame, threshold: Fraction) -> DataFrame:
+def _find_cliques(rows: DataFrame, n_members: int, threshold: Fraction) -> DataFrame:
     """`doc_id`, `weight` and `clique` of the rows that are close to their crowded block's consensus C.
 
     Sets that hold a and b shingles of C overlap in at least a + b - |C|. That makes them similar if
     each has (1 + threshold) * (a - |C| / 2) >= threshold * its size.
     """
     crowd = rows.where("crowded IS NOT NULL")
-    sizes = as_lookup(crowd.groupBy("crowded").agg(F.count("*").alias("n_rows")))
+    sizes = as_lookup(crowd.groupBy("crowded").agg(F.count("*").alias("n_rows")), n_members)
     votes = crowd.select("crowded", F.explode("shingles").alias("shingle")).groupBy("crowded", "shingle").count()
     # A majority's shingles are fewer than twice those of the average row.
     majority = votes.join(sizes, "crowded").where("2 * count > n_rows")
-    consensus = materialize(majority.groupBy("crowded").agg(F.collect_list("shingle").alias("consensus")))
-    n_shingles = consensus.agg(F.sum(F.size("consensus"))).first()[0] or 0
+    consensus = majority.groupBy("crowded").agg(F.collect_list("shingle").alias("consensus"))
+    consensus, _, n_shingles = materialize_counted(consensus, F.size("consensus"))
 
     surplus = 2 * F.size(F.array_intersect("shingles", "consensus")).cast("long") - F.size("consensus")
     needed = 2 * threshold.numerator * F.size("shingles").cast("long")
     compared = crowd.join(broadcast_if_small(consensus, n_shingles), "crowded")
     close = compared.where((threshold.numerator + threshold.denominator) * surplus >= needed)
-    return scratch_table(close.select("doc_id", "weight", F.col("crowded").alias("clique")))
+    return close.select("doc_id", "weight", F.col("crowded").alias("clique"))
 
 
-def _deal_to_tiles(rows: DataFrame, panel_rows: int) -> DataFrame:
+def _deal_to_tiles(rows: DataFrame, n_members: int, panel_rows: int) -> DataFrame:
     """Each row once for every tile of its panel, in each of its blocks.
 
     A clique that fills a panel gets panels of its own, which are not paired with each other.
@@ -94,7 +96,7 @@ def _deal_to_tiles(rows: DataFrame, panel_rows: int) -> DataFrame:
     )
     partner = "if(turn < first, turn, turn + n_skipped)"
     return (
-        members.join(as_lookup(layout.where("n_partners > 0")), ["block", "party"])
+        members.join(as_lookup(layout.where("n_partners > 0"), n_members), ["block", "party"])
         .selectExpr("*", "first + pmod(xxhash64(doc_id), n_panels) AS panel")
         .selectExpr("*", "explode(sequence(0, n_partners - 1)) AS turn")
         .selectExpr(

@@ -19,7 +19,7 @@ from spark_valuation.functions.columns import fingerprint, quoted
 from spark_valuation.llm.frames import as_lookup, words_of
 from spark_valuation.operators.bounded import broadcast_if_small
 from spark_valuation.operators.shaping import union_by_name
-from spark_valuation.storage import materialize, scratch_table
+from spark_valuation.storage import materialize_counted, scratch_table
 
 _NODE_SCHEMA = (
     "origin struct<source: string>, node long, n_nodes long, key struct<high: long, low: long>, words long, "
@@ -70,11 +70,11 @@ class Mixture:
     def _plan(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
         size = F.size(words_of("text")).cast("long").alias("size")
         sized = scratch_table(docs.select(self._key(), "doc_id", _origin(), size))
-        rated = sized.join(as_lookup(self._targets(sized, weights)), "origin")
+        rated = sized.join(self._targets(sized, weights), "origin")
         extras = self._round(rated.where("size > 0 AND rate > floor(rate)"))
         copies = F.expr("int(if(size > 0, floor(rate), 0)) + int(extra IS NOT NULL)")
         return (
-            rated.join(broadcast_if_small(extras, extras.count()), "key", "left")
+            rated.join(extras, "key", "left")
             .withColumn("copies", copies)
             .withColumn("taken", F.col("size") * F.col("copies"))
             .select("key", "doc_id", "size", "source_size", "target", "taken", "origin.source", "copies")
@@ -84,7 +84,7 @@ class Mixture:
         """Raise the words per unit of weight until the sources that are not yet full make up the rest."""
         given = weights.where("weight > 0").groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
         sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-        sources = materialize(sources.join(given, "origin", "left").fillna({"weight": 0.0}))
+        sources, n_sources = materialize_counted(sources.join(given, "origin", "left").fillna({"weight": 0.0}))
         room, level, n_full = self.max_copies * F.col("source_size"), 0.0, None
         while True:
             is_full = level * F.col("weight") >= room
@@ -98,7 +98,8 @@ class Mixture:
                 break
             level, n_full = max(level, (self.scale * total - filled) / open_weight), count
         target = F.least(level * F.col("weight"), room.cast("double"))
-        return sources.withColumns({"target": target, "rate": target / F.greatest("source_size", F.lit(1))})
+        targets = sources.withColumns({"target": target, "rate": target / F.greatest("source_size", F.lit(1))})
+        return broadcast_if_small(targets, n_sources)
 
     def _round(self, rated: DataFrame) -> DataFrame:
         """The `key` of every document that gets one copy more than the whole part of its rate."""
@@ -109,14 +110,17 @@ class Mixture:
             .withColumns({"node": F.pmod("key.low", n_nodes), "n_nodes": n_nodes})
             .selectExpr("origin", "node", "n_nodes", "key", "words", "words * (rate - floor(rate)) AS mass")
         )
-        levels = []
+        levels, n_extras = [], 0
         while True:
             nodes = undecided.groupBy(F.to_json("origin"), "node")
-            levels.append(materialize(nodes.applyInArrow(_node_settler(len(levels)), _NODE_SCHEMA)))
+            settled = nodes.applyInArrow(_node_settler(len(levels)), _NODE_SCHEMA).where("extra IS NOT FALSE")
+            level, n_rows, n_undecided = materialize_counted(settled, F.isnull("extra"))
+            levels.append(level)
+            n_extras += n_rows - n_undecided
+            if not n_undecided:
+                return broadcast_if_small(union_by_name(levels).where("extra").select("key", "extra"), n_extras)
             parents = {"node": F.expr(f"node div {self.fan_in}"), "n_nodes": F.ceil(F.col("n_nodes") / self.fan_in)}
-            undecided = levels[-1].where("extra IS NULL").drop("extra").withColumns(parents)
-            if not undecided.count():
-                return union_by_name(levels).where("extra").select("key", "extra")
+            undecided = level.where("extra IS NULL").drop("extra").withColumns(parents)
 
 
 def _origin() -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spark_valuation.functions.columns import fingerprint, quoted
 from spark_valuation.llm.frames import as_lookup, or_empty
 from spark_valuation.llm.text_signals import text_signals
-from spark_valuation.storage import materialize, scratch_table
+from spark_valuation.storage import materialize_counted, scratch_table
 
 # The prior deviation of a weight: a signal that is present in every word may move the log odds by this much.
 _WEIGHT_SCALE = 20.0
@@ -90,11 +90,11 @@ def site_of(url: Column | str) -> dict[str, Column]:
 def _fit_log_odds(measured: DataFrame, labels: DataFrame, max_examples: int) -> Column:
     """The text model's log odds, as an expression over `signals`."""
     known = labels.select("doc_id", F.col("quality").cast("double").alias("label")).where("label IN (0, 1)")
-    examples = materialize(measured.join(known, "doc_id").select("signals", "label", "key"))
+    examples, n_labelled = materialize_counted(measured.join(known, "doc_id").select("signals", "label", "key"))
     draw = F.shiftrightunsigned("key.low", 11) / float(1 << 53)
-    drawn = examples.where(draw * examples.count() < max_examples).orderBy("key", "label").limit(max_examples)
-    sample = materialize(drawn.select(array_to_vector("signals").alias("features"), "label"))
-    n_examples, n_good = sample.selectExpr("count(*)", "count_if(label = 1)").first()
+    drawn = examples.where(draw * n_labelled < max_examples).orderBy("key", "label").limit(max_examples)
+    features = array_to_vector("signals").alias("features")
+    sample, n_examples, n_good = materialize_counted(drawn.select(features, "label"), F.col("label"))
     if not 0 < n_good < n_examples:
         return F.lit(0.0)
     penalty = 1 / (n_examples * _WEIGHT_SCALE**2)
@@ -110,9 +110,9 @@ def add_site_priors(evidence: DataFrame) -> DataFrame:
     a path is, it tells no more about its host than the strength of the path prior.
     """
     sums = ("double(count(*)) AS n", "sum(text_score) AS good", "sum(text_score * text_score) AS squares")
-    paths = materialize(evidence.groupBy("host", "path").agg(*map(F.expr, sums)))
+    paths, n_paths = materialize_counted(evidence.groupBy("host", "path").agg(*map(F.expr, sums)))
     hosts = paths.groupBy("host").agg(*map(F.expr, ("sum(n) host_n", "sum(good) host_good", "count(*) host_paths")))
-    corpus_prior, host_strength, path_strength = _estimate_priors(paths.join(as_lookup(hosts), "host"))
+    corpus_prior, host_strength, path_strength = _estimate_priors(paths.join(as_lookup(hosts, n_paths), "host"))
 
     def for_host(amount: Column, path_size: Column) -> Column:
         return amount * path_strength / (path_size + path_strength)
@@ -123,7 +123,8 @@ def add_site_priors(evidence: DataFrame) -> DataFrame:
     host_n = F.col("all_n") - for_host(n, n) + for_host(others, others)
     host_good = F.col("all_good") - for_host(good, n) + for_host(good_others, others)
     host_prior = (host_good + host_strength * corpus_prior) / (host_n + host_strength)
-    return evidence.join(as_lookup(paths.join(as_lookup(pooled), "host")), ["host", "path"]).select(
+    sites = paths.join(as_lookup(pooled, n_paths), "host")
+    return evidence.join(as_lookup(sites, n_paths), ["host", "path"]).select(
         *evidence.columns,
         F.lit(corpus_prior).alias("corpus_prior"),
         host_prior.alias("host_prior"),

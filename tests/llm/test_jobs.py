@@ -14,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from spark_valuation.llm import jobs, jobs_sql
+from spark_valuation.llm import frames, jobs, jobs_sql
 from spark_valuation.llm.bpe import read_ranks
 from spark_valuation.llm.word_cache import SPLIT_PATTERN
 from spark_valuation.operators.bounded import broadcast_if_small
@@ -126,6 +126,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, sql, multiling
 def test_the_pipeline_gives_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark, small_dir, monkeypatch):
     expected = bag(corpus_pipeline.run(spark, small_dir), "doc_id", "n_tokens")
     monkeypatch.setattr(broadcast_if_small, "__defaults__", (-1,))
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
     assert bag(corpus_pipeline.run(spark, small_dir), "doc_id", "n_tokens") == expected
 
 
