@@ -54,13 +54,14 @@ def jaccard_join(
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     survey = scratch_table(survey_sets(texts, width))
     by_id = survey.groupBy("doc_id").agg(F.max(F.struct("size", "identity")).alias("set"), F.count("*").alias("n_rows"))
-    sets = materialize(by_id.select("doc_id", "n_rows", "set.*"))
+    sets, _, n_repeated = materialize_counted(by_id.select("doc_id", "n_rows", "set.*"), F.col("n_rows") > 1)
     equal_sets = sets.where("size > 0").groupBy("identity", "size")
     weighted = equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight"))
     rows, _, n_copied = materialize_counted(weighted, F.col("weight") > 1)
 
     members, n_members = materialize_counted(assign_blocks(texts, survey, rows, width, exact_threshold))
     matrix = _matrix_rows(texts, members, n_members, width, panel_rows)
+    matrix = scratch_table(matrix.dropDuplicates(["doc_id"]) if n_repeated else matrix)
     links, n_reports = materialize_counted(find_links(matrix, n_members, exact_threshold, panel_rows))
     components = connected_components(links.selectExpr("doc_id AS node", "root AS other"))
     linked_sets = (
@@ -97,8 +98,7 @@ def _matrix_rows(texts: DataFrame, members: DataFrame, n_members: int, width: in
     chosen = texts.join(broadcast_if_small(wanted, n_members), "doc_id")
     schema = f"{chosen.drop('text').schema.toNullable().toDDL()}, shingles array<long>, found binary"
     # An id with several rows has joined them all.
-    own = chosen.mapInArrow(shingle, schema).where("found = identity").dropDuplicates(["doc_id"])
-    return scratch_table(own.drop("identity", "found"))
+    return chosen.mapInArrow(shingle, schema).where("found = identity").drop("identity", "found")
 
 
 def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -107,9 +107,11 @@ def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: flo
     Of several rows with that id, the one with the longest text stays. Rows without an id or without words all stay.
     """
     joined = jaccard_join(docs, width, threshold)
-    special = as_lookup(joined.where("component_id != doc_id OR n_rows > 1").select("doc_id", "component_id"))
+    special = joined.where("component_id != doc_id OR n_rows > 1").select("doc_id", "component_id")
+    special, n_special, n_repeated = materialize_counted(special, F.expr("component_id = doc_id"))
     rows = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
     longest_first = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc(), F.xxhash64(F.to_json("row")))
-    repeated = rows.join(special.where("component_id = doc_id"), "doc_id", "semi")
+    repeated = rows.join(broadcast_if_small(special.where("component_id = doc_id"), n_repeated), "doc_id", "semi")
     one_of_each = repeated.withColumn("place", F.row_number().over(longest_first)).where("place = 1")
-    return rows.join(special, "doc_id", "anti").select("row.*").union(one_of_each.select("row.*"))
+    others = rows.join(broadcast_if_small(special, n_special), "doc_id", "anti")
+    return others.select("row.*").union(one_of_each.select("row.*"))

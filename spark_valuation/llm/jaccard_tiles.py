@@ -26,6 +26,8 @@ from spark_valuation.storage import materialize_counted
 PANEL_ROWS = 1024
 _ROW_ENTRIES = 1024
 _DENSE_CELLS = 1 << 22
+# A column is rare if at most one in so many rows holds it.
+_RARE = 128
 
 
 def panel_share(size: Column, panel_rows: int) -> Column:
@@ -109,47 +111,66 @@ def _deal_to_tiles(rows: DataFrame, n_members: int, panel_rows: int) -> DataFram
 def overlap_counts(sets: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The product of an incidence matrix with its transpose. The diagonal is not meaningful.
 
-    Columns with a single entry are dropped. The others are taken in groups; each is made dense for
-    just the rows that it touches, and its product is added to the counts.
+    Columns with a single entry are dropped, and the few pairs in a rare one are counted directly. The others are
+    taken in groups; each is made dense for just the rows that it touches, and its product is added to the counts.
     """
     values, bounds = arrays.list_values(sets)
-    columns = pa.array(values).dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(columns) > 1
-    entries = np.flatnonzero(is_shared[columns])
+    all_columns, owners = pa.array(values).dictionary_encode().indices.to_numpy(), arrays.owners_of(bounds)
+    frequencies = np.bincount(all_columns)
+    is_shared = frequencies > max(1, len(sets) // _RARE)
+    entries = np.flatnonzero(is_shared[all_columns])
     width = max(1, _DENSE_CELLS // len(sets))
-    groups, columns = np.divmod((np.cumsum(is_shared) - 1)[columns[entries]], width)
-    order, rows = np.argsort(groups, kind="stable"), arrays.owners_of(bounds)[entries]
+    groups, columns = np.divmod((np.cumsum(is_shared) - 1)[all_columns[entries]], width)
+    order, rows = np.argsort(groups, kind="stable"), owners[entries]
 
     counts = np.zeros((len(sets), len(sets)), dtype=np.int32)
+    rare = np.flatnonzero((~is_shared & (frequencies > 1))[all_columns])
+    _count_pairs(counts, owners[rare], all_columns[rare])
     for first, end in itertools.pairwise(arrays.run_bounds(groups[order])):
         own_rows, own_columns = rows[order[first:end]], columns[order[first:end]]
         runs = arrays.run_bounds(own_rows)
         touched = own_rows[runs[:-1]]
         dense = np.zeros((len(touched), own_columns.max() + 1), dtype=np.float32)
         dense[arrays.owners_of(runs), own_columns] = 1
-        counts[np.ix_(touched, touched)] += (dense @ dense.T).astype(np.int32)
+        counts[np.ix_(touched, touched) if len(touched) < len(sets) else ...] += (dense @ dense.T).astype(np.int32)
     return counts
 
 
-def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """The links that this tile answers for: those between its two panels that no clique or earlier block covers."""
-    tile = tile.sort_by("doc_id").combine_chunks()
-    doc_ids, weights, panels = (tile[name].to_numpy() for name in ("doc_id", "weight", "panel"))
-    sizes = tile["shingles"].chunk(0).value_lengths().to_numpy().astype(np.int64)
-    # overlap / union >= threshold, solved for the overlap and rounded up.
-    least_overlap = sizes[:, None] + sizes
-    least_overlap *= -threshold.numerator
-    least_overlap //= threshold.numerator + threshold.denominator
-    linked = overlap_counts(tile["shingles"]) >= np.negative(least_overlap, out=least_overlap)
-    np.fill_diagonal(linked, False)
+def _count_pairs(counts: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+    """Add one for every two entries of a column, by pairing each entry with the next, the one after that, and so on."""
+    order = np.argsort(columns)
+    rows, columns, firsts = rows[order], np.append(columns[order], -1), np.arange(len(order))
+    for distance in itertools.count(1):
+        firsts = firsts[columns[firsts] == columns[firsts + distance]]
+        if not len(firsts):
+            return
+        one, other = rows[firsts], rows[firsts + distance]
+        np.add.at(counts.ravel(), np.concatenate([one * len(counts) + other, other * len(counts) + one]), np.int32(1))
+
+
+def _own_pairs(tile: pa.Table) -> np.ndarray:
+    """The pairs that this tile answers for: those between its two panels that no clique or earlier block covers."""
+    own, panels = overlap_counts(tile["earlier_blocks"]) == 0, tile["panel"].to_numpy()
+    np.fill_diagonal(own, False)
     if tile["low_panel"][0] != tile["high_panel"][0]:
-        linked &= panels[:, None] != panels
+        own &= panels[:, None] != panels
     if tile["clique"].null_count < len(tile):
         cliques = tile["clique"].fill_null(0).to_numpy()
         is_loose = tile["clique"].is_null().to_numpy()
-        linked &= (cliques[:, None] != cliques) | is_loose[:, None] | is_loose
+        own &= (cliques[:, None] != cliques) | is_loose[:, None] | is_loose
+    return own
+
+
+def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The links among this tile's own pairs. A group of near copies meets in many blocks; most have none."""
+    tile = tile.sort_by("doc_id").combine_chunks()
+    doc_ids, weights, linked = tile["doc_id"].to_numpy(), tile["weight"].to_numpy(), _own_pairs(tile)
     if linked.any():
-        linked &= overlap_counts(tile["earlier_blocks"]) == 0
+        # overlap / union >= threshold, solved for the overlap.
+        shares = threshold.numerator * tile["shingles"].chunk(0).value_lengths().to_numpy().astype(np.int64)
+        surplus = overlap_counts(tile["shingles"]) * np.int64(threshold.numerator + threshold.denominator)
+        surplus -= shares
+        linked &= surplus >= shares[:, None]
 
     n_links = np.einsum("ij,j->i", linked, weights)
     found = pa.table({"doc_id": doc_ids, "root": doc_ids[_first_connected(linked)], "n_links": n_links})

@@ -117,3 +117,21 @@ def test_long_shuffled_paths_become_components(table):
     edges = table([edge for path in paths for edge in itertools.pairwise(path)], "node long, other long")
     expected = {node: min(path) for path in paths for node in path if node != min(path)}
     assert dict(connected_components(edges).collect()) == expected
+
+
+def test_rare_and_frequent_columns_add_up_to_the_whole_product():
+    rng = random.Random(10)
+    sets = [{*rng.sample(range(20), 10), *rng.sample(range(20, 2000), rng.randrange(20))} for _ in range(600)]
+    expected = np.array([[len(a & b) for a in sets] for b in sets])
+    found = jaccard_tiles.overlap_counts(pa.array(list(map(sorted, sets))))
+    assert ((found == expected) | np.eye(len(sets), dtype=bool)).all()
+
+
+def test_a_tile_whose_pairs_all_met_in_earlier_blocks_is_not_multiplied(monkeypatch):
+    multiplied, product = [], jaccard_tiles.overlap_counts
+    monkeypatch.setattr(jaccard_tiles, "overlap_counts", lambda sets: multiplied.append(sets) or product(sets))
+    alike = {"weight": 1, "panel": 0, "low_panel": 0, "high_panel": 0, "clique": None, "shingles": [7, 8, 9]}
+    earlier = [[1, 2], [2, 3], [1, 3]]
+    tile = pa.Table.from_pylist([{"doc_id": n, "earlier_blocks": own, **alike} for n, own in enumerate(earlier)])
+    assert not len(jaccard_tiles.link_tile(tile, Fraction(4, 5)))
+    assert [sets.to_pylist() for sets in multiplied] == [earlier]
