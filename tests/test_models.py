@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.regression import GBTRegressor
 
-from spark_valuation.models import boosting, boosting_passes, forest_parts, trees
+from spark_valuation.models import boosting, boosting_passes, forest_crowns, forest_parts, trees
 from spark_valuation.models.boosting import BoostedModel, BoostedTrees, fit_together
 from spark_valuation.models.forest import RandomForest
 from spark_valuation.models.forest_splits import Subtree
@@ -146,6 +146,19 @@ def test_a_forest_is_the_same_for_any_task_size_and_whatever_is_broadcast(exampl
     assert predictions(by_shuffles, test) == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize(("n_points", "opened_share"), [(128, 0.15), (2, 1)])
+def test_large_nodes_get_their_exact_split_from_few_of_their_values(examples, monkeypatch, n_points, opened_share):
+    compared, best_of_sums = [], forest_crowns.best_of_sums
+    monkeypatch.setattr(forest_crowns, "best_of_sums", lambda sums: compared.append(sums) or best_of_sums(sums))
+    monkeypatch.setattr(forest_crowns, "_POINTS_PER_RAY", n_points)
+    x, y = planted(6000, 14)
+    x[:, -1], y[:3] = x[:, 0], 3000
+    train, test = examples(x, y), examples(*planted(2000, 15))
+    whole, in_parts = (RandomForest(n_trees=4, rows_per_task=size).fit(train) for size in (6000, 1500))
+    assert predictions(in_parts, test).tolist() == predictions(whole, test).tolist()
+    assert compared[0].count() < opened_share * 4 * (1 - 1 / math.e) * np.count_nonzero(x)
+
+
 @pytest.mark.parametrize("price_range", [0, 100])
 def test_a_forest_gives_a_third_of_all_rows_sharing_their_features_their_price(examples, price_range):
     x, y = planted(3000, 6)
